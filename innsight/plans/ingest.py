@@ -27,9 +27,12 @@ DATABASE = "innsight"
 DAY = "wthr_date"
 
 
+# Spark SQL types and the Avro primitive types they are stored as.
+_AVRO_TYPES = {"bigint": "long", "int": "int", "string": "string", "double": "double", "boolean": "boolean"}
+
+
 def _avro_type(dt) -> str:
-    return {"long": "long", "int": "int", "string": "string", "double": "double",
-            "boolean": "boolean"}[dt.simpleString()]
+    return _AVRO_TYPES[dt.simpleString()]
 
 
 def avro_reader_schema(schema=BOOKING, name: str = "booking") -> str:

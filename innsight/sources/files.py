@@ -23,14 +23,11 @@ HOTEL_CSV_OPTIONS = {
     "emptyValue": "",
     "mode": "PERMISSIVE",
     "multiLine": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def avro_format(spark: SparkSession) -> str:
-    """``avro`` when the short name resolves in this session, else the format class."""
-    return AVRO
-
-
 def read_avro(spark: SparkSession, path: str, schema: T.StructType | None = None,
               reader_schema_json: str | None = None, base_path: str | None = None) -> DataFrame:
     """Read Avro files; ``schema`` narrows the read to the named columns (a projection),

@@ -38,11 +38,15 @@ def read_avro_stream(spark: SparkSession, path: str, schema, files_per_trigger:
 
 def clean_bookings_stream(spark: SparkSession, clean_folder: str, year: int | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
-    """The clean-bookings folder as a stream; with ``year``, only that year's folders are read."""
+    """The clean-bookings folder as a stream; with ``year``, only that year's rows.
+
+    The year is a partition column, so the filter prunes each micro-batch to the
+    files under ``date_year=<year>``; other years' files are listed, never read.
+    """
+    df = read_avro_stream(spark, clean_folder, CLEAN_BOOKING, files_per_trigger)
     if year is None:
-        return read_avro_stream(spark, clean_folder, CLEAN_BOOKING, files_per_trigger)
-    return read_avro_stream(spark, f"{clean_folder.rstrip('/')}/date_year={int(year)}", CLEAN_BOOKING,
-                            files_per_trigger, base_path=clean_folder)
+        return df
+    return df.where(F.col("date_year") == F.lit(int(year)))
 
 
 def start_enriched(spark: SparkSession, clean: DataFrame, hotel_wx: DataFrame, checkpoint: str, out: str,

@@ -68,7 +68,8 @@ def load_weather_by_day(spark: SparkSession, raw: DataFrame, out: str, dynamic:
     the whole table is. A null day goes to the default partition folder.
     """
     rows = raw.select("lng", "lat", "avg_tmpr_c", DAY)
-    write_partitioned(rows, out, [DAY], fmt="parquet", mode="overwrite", dynamic_overwrite=dynamic)
+    write_partitioned(rows, out, [DAY], fmt="parquet", mode="overwrite", dynamic_overwrite=dynamic,
+                      spread_by=["lng", "lat"])
 
 
 def read_weather_by_day(spark: SparkSession, out: str) -> DataFrame:

@@ -19,7 +19,7 @@ from innsight.operators.weather import decode_hotels
 from innsight.plans.tables import Tables
 from innsight.schemas import CLEAN_BOOKING, NARROW_BOOKING
 from innsight.session import new_work_dir
-from innsight.sources.files import read_avro, write_avro
+from innsight.sources.files import cluster_for_partitioned_write, read_avro, write_avro
 from innsight.sources.topics import read_topic
 
 CLEAN_PARTITIONS = ["date_year", "date_month"]
@@ -84,10 +84,12 @@ def clean_bookings_rows(spark: SparkSession, folder: str) -> DataFrame:
 def write_clean_bookings(clean: DataFrame, out: str) -> None:
     """Overwrite ``out`` with clean bookings as Avro partitioned by year and month.
 
-    Rows are clustered by the partition columns first, so each task writes
-    into few partition folders; a null year and month go to the null partition.
+    Rows are range-partitioned by year, month and booking id first, so a month
+    spreads over several balanced tasks that each write into one or two
+    folders; a null year and month go to the null partition.
     """
-    write_avro(clean.repartition(*CLEAN_PARTITIONS), out, mode="overwrite", partition_by=CLEAN_PARTITIONS)
+    write_avro(cluster_for_partitioned_write(clean, CLEAN_PARTITIONS, ["id"]), out, mode="overwrite",
+               partition_by=CLEAN_PARTITIONS)
 
 
 def read_clean_bookings(spark: SparkSession, out: str) -> DataFrame:

@@ -396,6 +396,7 @@ def reference_sql() -> dict[str, str]:
         "daily_weather": DAILY_WEATHER,
         "daily_weather_stream": DAILY_WEATHER,
         "daily_weather_restart": DAILY_WEATHER,
+        "daily_weather_batches": DAILY_WEATHER,
         "hotel_weather": HOTEL_WEATHER,
         "hotel_weather_stream": HOTEL_WEATHER,
         "hotel_weather_restart": HOTEL_WEATHER,

@@ -58,17 +58,31 @@ def start_enriched(spark: SparkSession, clean: DataFrame, hotel_wx: DataFrame, c
 
 def _baseline_rows(agg: DataFrame) -> DataFrame:
     out = with_top_class(agg, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
-    return out.select(*[f.name for f in STAY_BASELINE.fields])
+    extra = ["window"] if "window" in agg.columns else []
+    return out.select(*[f.name for f in STAY_BASELINE.fields], *extra)
+
+
+def _grouping(df: DataFrame, key, window: str | None) -> tuple[DataFrame, list]:
+    """Group keys, with a processing-time window of ``window`` when given.
+
+    Rows are stamped with the time they are processed; results then depend on
+    arrival time, so the default is no window.
+    """
+    if window is None:
+        return df, [key]
+    stamped = df.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", window)
+    return stamped, [key, F.window("processed_at", window).alias("window")]
 
 
 def start_baseline(spark: SparkSession, enriched: DataFrame, checkpoint: str, snapshots: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, window: str | None = None) -> StreamingQuery:
     """The stay baseline over a stream of enriched bookings, one snapshot per micro-batch.
 
-    No time window applies: the state holds one row per hotel.
+    With no ``window`` the state holds one row per hotel.
     """
-    agg = (with_stay(enriched.where(F.col("hotel_id").isNotNull()))
-           .groupBy(F.col("hotel_id").alias("group_hotel_id")).agg(*profile_aggs()))
+    df, keys = _grouping(with_stay(enriched.where(F.col("hotel_id").isNotNull())),
+                         F.col("hotel_id").alias("group_hotel_id"), window)
+    agg = df.groupBy(*keys).agg(*profile_aggs())
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         SnapshotSink(snapshots, fmt=AVRO, prepare=_baseline_rows))
     return start(writer, checkpoint, available_now=available_now)
@@ -86,13 +100,15 @@ def start_seeded(spark: SparkSession, current: DataFrame, baseline: DataFrame, c
 
 
 def start_merged(spark: SparkSession, seeded: DataFrame, checkpoint: str, snapshots: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, window: str | None = None) -> StreamingQuery:
     """The merged profile over a stream of seeded bookings, one snapshot per micro-batch.
 
     Baseline counts are equal on every row of a hotel and are taken once
-    (``max``); current counts and children grow with each file.
+    (``max``); current counts and children grow with each file. With a
+    processing-time ``window``, each window adds the baseline again.
     """
-    agg = with_stay(seeded).groupBy("hotel_id").agg(*merge_aggs())
+    df, keys = _grouping(with_stay(seeded), F.col("hotel_id"), window)
+    agg = df.groupBy(*keys).agg(*merge_aggs())
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         SnapshotSink(snapshots, fmt=AVRO, prepare=merged_from_aggregate))
     return start(writer, checkpoint, available_now=available_now)

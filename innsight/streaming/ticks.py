@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from innsight.operators.ticks import DELAY, DROP, WINDOW, parse_ticks
-from innsight.sources.snapshots import COMMITS, SnapshotSink, read_newest_snapshot
+from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot, snapshot_path
 from innsight.streaming.runner import SINGLE_STATEFUL_OPERATOR, session_settings, start
 
 
@@ -36,6 +37,15 @@ def read_tick_deliveries(spark: SparkSession, folder: str, files_per_trigger: in
             .parquet(folder))
 
 
+def read_tick_text_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Plain text files of tick lines landing in ``arrival=<n>`` folders, as a stream
+    of ``line, arrival``; one file per trigger makes one delivery one micro-batch."""
+    return (spark.readStream.schema("value string, arrival int")
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .text(folder)
+            .select(F.col("value").alias("line"), "arrival"))
+
+
 def windowed(lines: DataFrame, mode: str = DROP, size: str = WINDOW, delay: str = DELAY,
              by: tuple[str, ...] = (), watermark: bool = True) -> DataFrame:
     """Streaming sums per ``by`` columns and window; ``arrival`` is the latest
@@ -52,26 +62,26 @@ def windowed(lines: DataFrame, mode: str = DROP, size: str = WINDOW, delay: str
 class BatchLog:
     """A ``foreachBatch`` sink appending each micro-batch's rows to a log table.
 
-    Rows of batch ``n`` go to folder ``batch_id=n``, overwritten when the batch
-    is replayed, and the batch id is committed only after its rows are written.
+    Rows of batch ``n`` go to folder ``batch_id=n``. A write publishes its files
+    only when its job commits, and a replayed batch overwrites its own folder,
+    so every batch is in the log once.
     """
 
     def __init__(self, root: str, partitions: int | None = None):
         self.root = root.rstrip("/")
-        self._sink = SnapshotSink(self.root, fmt="parquet", partitions=partitions)
+        self.partitions = partitions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._sink(batch, batch_id)
+        out = batch.coalesce(self.partitions) if self.partitions else batch
+        out.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """All committed rows, with their ``batch_id``."""
+        """All logged rows, with their ``batch_id``."""
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            commits = spark.read.parquet(f"{self.root}/{COMMITS}").select("batch_id").distinct()
-        except Exception:
+            return spark.read.schema(full).option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
+        except AnalysisException:
             return spark.createDataFrame([], full)
-        rows = spark.read.schema(full).option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
-        return rows.join(commits, "batch_id", "left_semi")
 
 
 def start_changelog(spark: SparkSession, lines: DataFrame, checkpoint: str, log_root: str,

@@ -59,7 +59,7 @@ def test_stay_class_ranges(spark, nights, cls):
 def test_most_popular_ties_go_to_earlier_class(spark, counts, top, name):
     cols = ["a", "b", "c", "d", "e"]
     df = spark.createDataFrame([counts], ", ".join(f"{c} long" for c in cols))
-    r = df.select(most_popular_count(cols).alias("t")).select(
+    r = df.withColumn("t", most_popular_count(cols)).select(
         "t", most_popular_type(cols, F.col("t")).alias("n")).first()
     assert (r.t, r.n) == (top, name)
 

@@ -84,15 +84,27 @@ class BatchLog:
             return spark.createDataFrame([], full)
 
 
+# Partitions of the window state. Ticks are summed map-side before the state
+# shuffle, so the state stage receives one partial sum per open window (and
+# symbol) from each input task: its size follows the number of open windows,
+# not the tick volume. Raise it for many symbols; it is fixed at a query's
+# first start and kept in its checkpoint.
+STATE_PARTITIONS = 4
+
+
+def _stream_settings(state_partitions: int | None) -> dict[str, str]:
+    settings = dict(SINGLE_STATEFUL_OPERATOR)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return settings
+
+
 def start_changelog(spark: SparkSession, lines: DataFrame, checkpoint: str, log_root: str,
                     by: tuple[str, ...] = (), mode: str = DROP, available_now: bool = True,
-                    log_partitions: int | None = 1) -> StreamingQuery:
-    """Update-mode windowed sums, each micro-batch's changed windows appended to a changelog.
-
-    A micro-batch changes only the windows near the watermark, so its log rows
-    are few and written as ``log_partitions`` files.
-    """
-    with session_settings(spark, SINGLE_STATEFUL_OPERATOR):
+                    log_partitions: int | None = None,
+                    state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
+    """Update-mode windowed sums, each micro-batch's changed windows appended to a changelog."""
+    with session_settings(spark, _stream_settings(state_partitions)):
         writer = (windowed(lines, mode, by=by).writeStream.outputMode("update")
                   .foreachBatch(BatchLog(log_root, log_partitions)))
         return start(writer, checkpoint, available_now=available_now)
@@ -121,23 +133,27 @@ def final_values(changelog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def start_append(spark: SparkSession, lines: DataFrame, checkpoint: str, out: str,
-                 mode: str = DROP, available_now: bool = True) -> StreamingQuery:
+                 mode: str = DROP, available_now: bool = True,
+                 state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
     """Append-mode windowed sums written as Parquet files (exactly once via the file sink log)."""
-    with session_settings(spark, SINGLE_STATEFUL_OPERATOR):
+    with session_settings(spark, _stream_settings(state_partitions)):
         writer = (windowed(lines, mode).drop("arrival").writeStream.outputMode("append")
                   .format("parquet"))
         return start(writer, checkpoint, available_now=available_now, path=out)
 
 
 def start_complete(spark: SparkSession, lines: DataFrame, checkpoint: str, snapshots: str,
-                   mode: str = DROP, available_now: bool = True) -> StreamingQuery:
+                   mode: str = DROP, available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Complete-mode windowed sums saved as one snapshot per micro-batch.
 
-    Complete mode keeps every window in state, so no tick is dropped as late.
+    Complete mode keeps every window in state, so no tick is dropped as late,
+    and the state grows with the number of windows.
     """
-    writer = (windowed(lines, mode, watermark=False).drop("arrival").writeStream.outputMode("complete")
-              .foreachBatch(SnapshotSink(snapshots, fmt="parquet")))
-    return start(writer, checkpoint, available_now=available_now)
+    with session_settings(spark, _stream_settings(state_partitions)):
+        writer = (windowed(lines, mode, watermark=False).drop("arrival").writeStream.outputMode("complete")
+                  .foreachBatch(SnapshotSink(snapshots, fmt="parquet")))
+        return start(writer, checkpoint, available_now=available_now)
 
 
 WINDOW_SUMS = T.StructType([T.StructField("window_start", T.TimestampType()),

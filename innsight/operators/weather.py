@@ -31,12 +31,21 @@ def with_reading(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reading", decimal_value("temperature"))
 
 
-def weather_rejects(records: DataFrame) -> DataFrame:
-    """Messages that cannot feed a daily mean: no cell, no day, or no counting temperature."""
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def weather_triage(records: DataFrame) -> DataFrame:
+    """Every message with ``status``: rejected when it cannot feed a daily mean (no
+    cell, no day, or no counting temperature), else accepted; ``raw`` is the value text."""
     d = with_reading(records.select("partition", "offset", value_text("value").alias("raw"),
                                     *decoded_fields(WEATHER_MESSAGE)))
     bad = F.col("geoHash").isNull() | F.col("weather_date").isNull() | F.col("reading").isNull()
-    return d.where(bad).select("partition", "offset", "raw")
+    return d.withColumn("status", F.when(bad, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)))
+
+
+def weather_rejects(records: DataFrame) -> DataFrame:
+    """Messages that cannot feed a daily mean."""
+    return weather_triage(records).where(F.col("status") == REJECTED).select("partition", "offset", "raw")
 
 
 def daily_sums(decoded: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ bookings enriched with the weather of their check-in day."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innsight.operators import weather as wx
 from innsight.operators.bookings import narrow
@@ -37,10 +38,14 @@ def read_hotel_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_message_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Weather messages that cannot feed daily means, written apart from the accepted ones."""
-    out = out or new_work_dir(spark, "weather_rejects")
-    wx.weather_rejects(weather_records(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Weather messages split in one pass into ``status=accepted`` and ``status=rejected``
+    folders; returns the rejected ones."""
+    out = out or new_work_dir(spark, "weather_triage")
+    (wx.weather_triage(weather_records(spark, folder))
+     .select("partition", "offset", "raw", "status")
+     .write.mode("overwrite").partitionBy("status").parquet(out))
+    triaged = spark.read.schema("partition int, offset long, raw string, status string").parquet(out)
+    return triaged.where(F.col("status") == wx.REJECTED).select("partition", "offset", "raw")
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from innsight.functions.dates import day_state, parse_day, parse_utc_time
 from innsight.functions.messages import decimal_value, decoded_fields
 from innsight.functions.stays import most_popular_count, most_popular_type, stay_class
 from innsight.functions.ticks import is_wellformed, tick_symbol, tick_time, tick_value
+from innsight.operators.ticks import parse_ticks
 from innsight.schemas import HOTEL_MESSAGE, WEATHER_MESSAGE
 
 
@@ -99,3 +100,10 @@ def test_tick_fields(spark):
     r = df.select(F.unix_millis(tick_time("line")).alias("ms"), tick_symbol("line").alias("s"),
                   tick_value("line").alias("v")).first()
     assert (r.ms, r.s, r.v) == (1488360600482, "ZPN", 95.48)
+
+
+def test_tick_parse_fail_mode_stops_and_drop_mode_goes_on(spark):
+    lines = spark.createDataFrame([(0, "1000,A,1.5"), (0, "oops")], "arrival int, line string")
+    assert parse_ticks(lines, "drop").count() == 1
+    with pytest.raises(Exception, match="malformed tick line"):
+        parse_ticks(lines).collect()

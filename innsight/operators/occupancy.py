@@ -89,27 +89,44 @@ def hotel_stats(bookings: DataFrame) -> DataFrame:
             .where(F.col("checkin_count") > 0))
 
 
+def gap_keys(bookings: DataFrame) -> DataFrame:
+    """Per kept distinct (hotel, check-in, check-out): ``copies``, the first copy's
+    ``prev_checkout`` and ``first_gap``, and ``repeat_gap``, the gap of every further
+    copy (which follows an equal copy)."""
+    keys = _distinct_keys(bookings)
+    bounds = _day_boundaries(keys)
+    kept = keys.where(_kept(F.col(CI), F.col(CO)))
+    prev = F.when(F.col("day_rank") == 1, F.col("prev_day_co")).otherwise(F.col("prev_in_day"))
+    return (kept.join(bounds, [HOTEL, CI], "left")
+            .select(HOTEL, CI, CO, "copies", prev.alias("prev_checkout"))
+            .withColumn("first_gap", _gap(F.col(CI), F.col("prev_checkout")).cast("int"))
+            .withColumn("repeat_gap", _gap(F.col(CI), F.col(CO)).cast("int")))
+
+
 def idle_gaps(bookings: DataFrame) -> DataFrame:
     """One row per kept booking: ``hotel_id, srch_ci, srch_co, prev_checkout, gap``.
 
     Per hotel, the gaps sum to its idle days.
     """
-    keys = _distinct_keys(bookings).where(_kept(F.col(CI), F.col(CO)))
-    bounds = _day_boundaries(_distinct_keys(bookings))
-    first = keys.join(bounds, [HOTEL, CI], "left").select(
-        HOTEL, CI, CO, "copies",
-        F.when(F.col("day_rank") == 1, F.col("prev_day_co")).otherwise(F.col("prev_in_day")).alias("prev_checkout"),
-    )
-    ci = F.col(CI)
-    firsts = first.select(HOTEL, CI, CO, "prev_checkout",
-                          _gap(ci, F.col("prev_checkout")).cast("int").alias("gap"))
-    repeats = repeat_rows(first.where(F.col("copies") > 1)
-                          .select(HOTEL, CI, CO, (F.col("copies") - 1).alias("more")), "more")
-    repeats = repeats.select(HOTEL, CI, CO, F.col(CO).alias("prev_checkout"),
-                             _gap(ci, F.col(CO)).cast("int").alias("gap"))
+    keys = gap_keys(bookings)
+    firsts = keys.select(HOTEL, CI, CO, "prev_checkout", F.col("first_gap").alias("gap"))
+    more = keys.where(F.col("copies") > 1).select(HOTEL, CI, CO, "repeat_gap", (F.col("copies") - 1).alias("more"))
+    repeats = repeat_rows(more, "more").select(HOTEL, CI, CO, F.col(CO).alias("prev_checkout"),
+                                               F.col("repeat_gap").alias("gap"))
     return firsts.unionByName(repeats)
 
 
+def idle_days_by_month(bookings: DataFrame) -> DataFrame:
+    """Idle days and check-ins per hotel and check-in year and month (null when the
+    check-in is malformed); per hotel they add up to its idle days and check-ins."""
+    keys = gap_keys(bookings)
+    day = parse_day(CI)
+    return (keys.groupBy(HOTEL, F.year(day).alias("date_year"), F.month(day).alias("date_month"))
+            .agg(F.sum(F.col("first_gap") + (F.col("copies") - 1) * F.col("repeat_gap")).cast("long")
+                 .alias("idle_days"),
+                 F.sum("copies").cast("long").alias("checkin_count")))
+
+
 def top_hotels(stats: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` hotels with most check-ins (ties to the smaller id), ranked 1..k."""
     order = [F.col("checkin_count").desc(), F.col(HOTEL).asc()]

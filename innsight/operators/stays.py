@@ -103,21 +103,25 @@ def merged_profile_from_parts(current: DataFrame, baseline: DataFrame) -> DataFr
     return merged_from_aggregate(now.join(base, "hotel_id", "inner"))
 
 
-def profile_by_country(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Class counts of bookings per country of the hotel messages they pair with.
+def profile_by_place(bookings: DataFrame, hotels: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
+    """Class counts of bookings per place (``keys`` of the hotel messages they pair with).
 
-    Bookings are first counted per (hotel, class) so the join to messages
-    moves one row per hotel and class, not one per booking; re-sent messages
-    pair again.
+    Bookings are first counted per hotel so the join to messages moves one row
+    per hotel, not one per booking; re-sent messages pair again.
     """
     per_hotel = (with_stay(bookings.select("hotel_id", "srch_ci", "srch_co")
                            .where(F.col("hotel_id").isNotNull()))
                  .groupBy("hotel_id").agg(*class_counts(F.col("stay_type"))))
-    h = hotels.select(F.col("id").alias("hotel_id"), "country").where(F.col("hotel_id").isNotNull())
-    return (per_hotel.join(h, "hotel_id", "inner").groupBy("country")
+    h = hotels.select(F.col("id").alias("hotel_id"), *keys).where(F.col("hotel_id").isNotNull())
+    return (per_hotel.join(h, "hotel_id", "inner").groupBy(*keys)
             .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLS]))
 
 
+def profile_by_country(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Class counts of bookings per hotel country."""
+    return profile_by_place(bookings, hotels, ("country",))
+
+
 def counts_by_booking_window(bookings: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Class counts per hotel in tumbling windows of booking time (UTC, epoch-aligned)."""
     t = parse_utc_time("date_time")

@@ -41,6 +41,11 @@ def booking_idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return occ.idle_gaps(Tables(spark, folder).bookings)
 
 
+def idle_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Idle days and check-ins per hotel and check-in month."""
+    return occ.idle_days_by_month(Tables(spark, folder).bookings)
+
+
 def top_hotels_by_checkins(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k hotels with most check-ins, ranked."""
     return occ.top_hotels(hotel_idle_days(spark, folder), k)

@@ -208,6 +208,12 @@ HOTEL_IDLE_DAYS = _with(_GAPS) + "\nSELECT hotel_id, idle_days, checkin_count FR
 
 BOOKING_IDLE_GAPS = _with(_GAPS) + "\nSELECT hotel_id, srch_ci, srch_co, prev_checkout, gap FROM gaps"
 
+IDLE_DAYS_BY_MONTH = _with(_GAPS) + f"""
+SELECT hotel_id, CAST(year({_day('srch_ci')}) AS INTEGER) AS date_year,
+  CAST(month({_day('srch_ci')}) AS INTEGER) AS date_month,
+  CAST(sum(gap) AS BIGINT) AS idle_days, CAST(count(*) AS BIGINT) AS checkin_count
+FROM gaps GROUP BY ALL"""
+
 TOP_HOTELS_BY_CHECKINS = _with(_GAPS) + """
 SELECT CAST(row_number() OVER (ORDER BY checkin_count DESC, hotel_id ASC) AS INTEGER) AS rank,
   hotel_id, idle_days, checkin_count
@@ -309,6 +315,10 @@ STAY_PROFILE_BY_COUNTRY = _with(_STAYS, _HOTEL_MSGS) + f"""
 SELECT h.country, {_counts(cls='s.stay_type')}
 FROM stays s JOIN hotel_msgs h ON s.hotel_id = h.id GROUP BY h.country"""
 
+STAY_PROFILE_BY_CITY = _with(_STAYS, _HOTEL_MSGS) + f"""
+SELECT h.country, h.city, {_counts(cls='s.stay_type')}
+FROM stays s JOIN hotel_msgs h ON s.hotel_id = h.id GROUP BY h.country, h.city"""
+
 STAY_COUNTS_BY_BOOKING_WINDOW = _with(_STAYS) + f""",
 timed AS (
   SELECT *, CAST(try_strptime(date_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS booked_at FROM stays
@@ -376,6 +386,7 @@ def reference_sql() -> dict[str, str]:
     return {
         "hotel_idle_days": HOTEL_IDLE_DAYS,
         "booking_idle_gaps": BOOKING_IDLE_GAPS,
+        "idle_days_by_month": IDLE_DAYS_BY_MONTH,
         "top_hotels_by_checkins": TOP_HOTELS_BY_CHECKINS,
         "checkins_by_city": CHECKINS_BY_CITY,
         "checkins_by_country": CHECKINS_BY_COUNTRY,
@@ -408,6 +419,7 @@ def reference_sql() -> dict[str, str]:
         "stay_class_per_booking": STAY_CLASS_PER_BOOKING,
         "stay_class_counts": STAY_CLASS_COUNTS,
         "stay_profile_by_country": STAY_PROFILE_BY_COUNTRY,
+        "stay_profile_by_city": STAY_PROFILE_BY_CITY,
         "stay_counts_by_booking_window": STAY_COUNTS_BY_BOOKING_WINDOW,
         "stay_baseline": STAY_BASELINE,
         "stay_baseline_stream": STAY_BASELINE,

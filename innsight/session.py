@@ -8,6 +8,7 @@ takes a fresh sub-folder, so nothing from an earlier run is overwritten.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,15 +19,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session names none: a machine-local default would not be
-    visible to the executors of a cluster.
+    When the session names none, a local master (driver and executors on one
+    machine) gets a new temporary folder; any other master raises, since a
+    machine-local folder would not be visible to the executors of a cluster.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for working data"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for working data")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -55,7 +55,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="innsight-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -82,11 +82,19 @@ def weather_day(spark: SparkSession, by_day: str, day: str) -> DataFrame:
     return read_weather_by_day(spark, by_day).where(F.col(DAY) == F.lit(day))
 
 
-def ingest_weather_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def read_raw_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Raw readings from Parquet files with the declared five-column schema; ``path``
+    may be a glob such as ``weather/*/*/*/*.parquet`` for files nested by date."""
+    return spark.read.schema(WEATHER).parquet(path)
+
+
+def ingest_weather_by_day(spark: SparkSession, folder: str, out: str | None = None,
+                          raw_path: str | None = None) -> DataFrame:
     """Raw weather readings (declared five-column schema) into the by-day table,
-    with the raw and by-day tables registered in the catalog."""
-    raw_path = table_path(folder, "weather")
-    raw = spark.read.schema(WEATHER).parquet(raw_path)
+    with the raw and by-day tables registered in the catalog. ``raw_path`` (a
+    path or glob) defaults to the folder's weather table."""
+    raw_path = raw_path or table_path(folder, "weather")
+    raw = read_raw_weather(spark, raw_path)
     out = out or new_work_dir(spark, "weather_by_day")
     load_weather_by_day(spark, raw, out)
     catalog.register_table(spark, DATABASE, "weather", raw_path, "parquet", WEATHER)

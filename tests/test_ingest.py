@@ -105,3 +105,12 @@ def test_register_tables_lists_three_tables(spark, work, sf0001):
     assert counts == {"hotel": spark.read.parquet(f"{sf0001}/hotels.parquet").count(),
                       "expedia": spark.read.parquet(f"{sf0001}/bookings.parquet").count(),
                       "weather": spark.read.parquet(f"{sf0001}/weather.parquet").count()}
+
+
+def test_raw_weather_read_from_nested_folders(spark, work, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/weather.parquet")
+    early = F.coalesce(F.col("wthr_date") < "2017-01-01", F.lit(True))
+    raw.where(early).write.parquet(f"{work}/nested/2016/all/days")
+    raw.where(~early).write.parquet(f"{work}/nested/2017/all/days")
+    got = ingest.read_raw_weather(spark, f"{work}/nested/*/*/*/*.parquet")
+    assert rows(got) == rows(raw)

@@ -56,7 +56,7 @@ def load_bookings_avro(spark: SparkSession, avro_folder: str, register: bool = T
     """The booking Avro drop read with the 20-field reader schema, registered as an external table."""
     reader_schema = avro_reader_schema()
     if register:
-        return catalog.register_table(spark, DATABASE, "expedia", avro_folder, AVRO, BOOKING,
+        return catalog.register_table(spark, DATABASE, "bookings", avro_folder, AVRO, BOOKING,
                                       options={"avroSchema": reader_schema})
     return read_avro(spark, avro_folder, reader_schema_json=reader_schema)
 
@@ -98,8 +98,8 @@ def ingest_weather_by_day(spark: SparkSession, folder: str, out: str | None = No
     out = out or new_work_dir(spark, "weather_by_day")
     load_weather_by_day(spark, raw, out)
     catalog.register_table(spark, DATABASE, "weather", raw_path, "parquet", WEATHER)
-    catalog.register_table(spark, DATABASE, "weather_opt", out, "parquet", WEATHER_BY_DAY, partition_by=[DAY])
-    return spark.table(f"{DATABASE}.weather_opt").select("lng", "lat", "avg_tmpr_c", DAY)
+    catalog.register_table(spark, DATABASE, "weather_by_day", out, "parquet", WEATHER_BY_DAY, partition_by=[DAY])
+    return spark.table(f"{DATABASE}.weather_by_day").select("lng", "lat", "avg_tmpr_c", DAY)
 
 
 def reload_weather_days(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -154,7 +154,7 @@ def register_tables(spark: SparkSession, hotel_csv: str, booking_avro: str, weat
     registrations; one row per table with its location and row count."""
     specs = [
         ("hotel", hotel_csv, "csv", HOTEL, dict(HOTEL_CSV_OPTIONS)),
-        ("expedia", booking_avro, AVRO, BOOKING, {"avroSchema": avro_reader_schema()}),
+        ("bookings", booking_avro, AVRO, BOOKING, {"avroSchema": avro_reader_schema()}),
         ("weather", weather_parquet, "parquet", WEATHER, None),
     ]
     out = None

@@ -103,7 +103,7 @@ def test_register_tables_lists_three_tables(spark, work, sf0001):
     out = ingest.register_tables(spark, f"{work}/h", f"{work}/b", f"{sf0001}/weather.parquet")
     counts = {r.table: r.rows for r in out.collect()}
     assert counts == {"hotel": spark.read.parquet(f"{sf0001}/hotels.parquet").count(),
-                      "expedia": spark.read.parquet(f"{sf0001}/bookings.parquet").count(),
+                      "bookings": spark.read.parquet(f"{sf0001}/bookings.parquet").count(),
                       "weather": spark.read.parquet(f"{sf0001}/weather.parquet").count()}
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -117,3 +119,19 @@ def test_stats_plan_has_no_single_partition_exchange(spark, sf0001):
     plan = occ.hotel_stats(b)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "ReadSchema: struct<srch_ci:string,srch_co:string,hotel_id:bigint>" in plan
+
+
+def test_idle_days_property_against_brute_force(spark):
+    """Generated bookings (few hotels, a small calendar, malformed and missing
+    dates, repeats) give the brute-force answer, whatever their order."""
+    day = hs.sampled_from(["2017-01-01", "2017-01-02", "2017-01-04", "2017-01-09", None, "x", "2017-02-31"])
+    booking = hs.tuples(hs.sampled_from([1, 2, None]), day, day)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(hs.lists(booking, min_size=1, max_size=40))
+    def check(triples):
+        b = bookings_df(spark, triples)
+        assert as_dict(occ.hotel_stats(b)) == as_dict(brute_stats(b))
+        assert as_dict(occ.hotel_stats(bookings_df(spark, list(reversed(triples))))) == as_dict(brute_stats(b))
+
+    check()

@@ -89,11 +89,11 @@ def clean_bookings_rows(spark: SparkSession, folder: str) -> DataFrame:
 def write_clean_bookings(clean: DataFrame, out: str) -> None:
     """Overwrite ``out`` with clean bookings as Avro partitioned by year and month.
 
-    Rows are range-partitioned by year, month and booking id first, so a month
-    spreads over several balanced tasks that each write into one or two
-    folders; a null year and month go to the null partition.
+    Rows are rebalanced by year and month first, so each task writes into few
+    folders and a busy month is split over several tasks; a null year and
+    month go to the null partition.
     """
-    write_avro(cluster_for_partitioned_write(clean, CLEAN_PARTITIONS, ["id"]), out, mode="overwrite",
+    write_avro(cluster_for_partitioned_write(clean, CLEAN_PARTITIONS), out, mode="overwrite",
                partition_by=CLEAN_PARTITIONS)
 
 

@@ -56,26 +56,24 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
-def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str],
-                                  spread_by: list[str] | None = None) -> DataFrame:
-    """Order rows into balanced tasks by the partition columns before a partitioned write.
-
-    Hashing by the partition columns alone would put each folder's rows (a whole
-    month, a whole day) into one task. Range partitioning on the partition
-    columns followed by ``spread_by`` splits a large folder across several
-    tasks while each task still writes into only one or two folders.
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write, in balanced tasks.
+
+    The rebalance hint shuffles by the partition columns, so each task writes
+    into few folders, and lets adaptive execution split a large folder's rows
+    (a busy month or day) over several tasks and merge small ones. Unlike
+    range partitioning it needs no sampling pass over the input.
     """
-    return df.repartitionByRange(*partition_by, *(spread_by or []))
+    return df.hint("rebalance", *partition_by)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
-                      mode: str = "overwrite", dynamic_overwrite: bool = False,
-                      spread_by: list[str] | None = None) -> None:
+                      mode: str = "overwrite", dynamic_overwrite: bool = False) -> None:
     """Write ``df`` into one folder per value of the partition columns.
 
     A null value goes to the default partition folder.
     """
-    writer = (cluster_for_partitioned_write(df, partition_by, spread_by).write.format(fmt).mode(mode)
+    writer = (cluster_for_partitioned_write(df, partition_by).write.format(fmt).mode(mode)
               .partitionBy(*partition_by))
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")

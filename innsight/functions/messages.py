@@ -27,7 +27,7 @@ def decode(schema: T.StructType, value: Column | str = "value") -> Column:
     return F.from_json(value_text(value), schema)
 
 
-def decoded_fields(schema: T.StructType, value: Column | str = "value", alias: str = "m") -> list[Column]:
+def decoded_fields(schema: T.StructType, value: Column | str = "value") -> list[Column]:
     """One column per schema field, null where the value does not decode."""
     msg = decode(schema, value)
     return [msg.getField(f.name).alias(f.name) for f in schema.fields]

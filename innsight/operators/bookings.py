@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions.dates import day_state, parse_day, MALFORMED, MISSING, OK
+from innsight.functions.dates import OK, day_state, parse_day
 from innsight.schemas import BOOKING, NARROW_BOOKING
 
 
@@ -60,6 +60,3 @@ def narrow(df: DataFrame) -> DataFrame:
     """The five booking columns the stay jobs read."""
     return df.select(*[f.name for f in NARROW_BOOKING.fields])
 
-
-__all__ = ["clean_bookings", "clean_rejects", "date_rejects", "repeated_records",
-           "counts_per_month", "narrow", "MALFORMED", "MISSING", "OK"]

@@ -58,7 +58,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait for every query in ``queries`` to finish."""
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query in ``queries`` to finish; raise the first failure."""
     for q in queries:
         run_to_end(q)

@@ -29,8 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for working data")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innsight-"))
         root = spark.sparkContext.getCheckpointDir()
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

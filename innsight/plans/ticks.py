@@ -44,15 +44,20 @@ class TickRun:
     def _lines(self) -> DataFrame:
         return stt.read_tick_deliveries(self.spark, self.deliveries)
 
-    def changelog(self) -> DataFrame:
-        """Run update mode to the end of the deliveries; every emitted row."""
+    def _run_update(self) -> None:
         run_to_end(stt.start_changelog(self.spark, self._lines(), f"{self.work}/_checkpoints/update",
                                        f"{self.work}/changelog", by=self.by))
+
+    def changelog(self) -> DataFrame:
+        """Run update mode to the end of the deliveries; every emitted row."""
+        self._run_update()
         return stt.read_changelog(self.spark, f"{self.work}/changelog", self.by)
 
     def sums(self) -> DataFrame:
         """Run update mode; each window's final value."""
-        return stt.final_values(self.changelog(), self.by)
+        self._run_update()
+        return stt.final_values(stt.read_changelog(self.spark, f"{self.work}/changelog", self.by,
+                                                   with_batch_id=True), self.by)
 
     def append(self) -> DataFrame:
         """Run append mode; the windows emitted once the watermark passed them."""

@@ -118,16 +118,22 @@ def changelog_schema(by: tuple[str, ...] = ()) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_changelog(spark: SparkSession, log_root: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Every emitted row: ``arrival, [by], window_start, window_end, sum``."""
-    return BatchLog(log_root).read(spark, changelog_schema(by)).select(
-        "arrival", *by, "window_start", "window_end", "sum")
+def read_changelog(spark: SparkSession, log_root: str, by: tuple[str, ...] = (),
+                   with_batch_id: bool = False) -> DataFrame:
+    """Every emitted row: ``arrival, [by], window_start, window_end, sum`` (and the
+    micro-batch that emitted it)."""
+    cols = ["arrival", *by, "window_start", "window_end", "sum"] + (["batch_id"] if with_batch_id else [])
+    return BatchLog(log_root).read(spark, changelog_schema(by)).select(*cols)
 
 
 def final_values(changelog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """The last emitted row of each window: its final sum."""
+    """The last emitted row of each window, in emission order: its final sum.
+
+    Rows per window are at most one per micro-batch that changed it.
+    """
     keys = [*by, "window_start"]
-    latest = Window.partitionBy(*keys).orderBy(F.col("arrival").desc())
+    order = "batch_id" if "batch_id" in changelog.columns else "arrival"
+    latest = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return (changelog.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
             .select(*by, "window_start", "window_end", "sum"))
 

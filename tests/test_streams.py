@@ -65,6 +65,8 @@ def test_update_mode_drops_late_ticks(spark, work):
         per_arrival.setdefault(r.arrival, {})[int((r.window_start - EPOCH).total_seconds())] = r["sum"]
     assert per_arrival == {0: {0: 3.0}, 1: {20: 4.0}, 2: {20: 20.0}, 3: {30: 64.0}}
     assert secs(st.final_values(log)) == {0: 3.0, 20: 20.0, 30: 64.0}
+    logged = st.read_changelog(spark, f"{work}/log", with_batch_id=True)
+    assert secs(st.final_values(logged)) == {0: 3.0, 20: 20.0, 30: 64.0}
 
 
 def test_append_mode_emits_closed_windows_once(spark, work):

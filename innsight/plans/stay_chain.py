@@ -15,12 +15,14 @@ Stages, each reading what the one before wrote:
 7. merged profile: seeded bookings streamed into baseline plus current
    counts, saved as snapshots.
 
-Every folder and checkpoint lives under one working folder, so a chain can be
-resumed by building it again on the same folder.
+Every folder and checkpoint lives under one working folder. The static side of
+each stream-static join (daily weather, hotel weather, baseline) is saved once
+as a table bucketed by the join keys, so micro-batches shuffle only new rows.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +34,7 @@ from innsight.plans.occupancy import read_clean_bookings, write_clean_bookings
 from innsight.plans.tables import DAILY_WEATHER_TOPIC, Tables
 from innsight.schemas import ENRICHED_BOOKING, HOTEL_WEATHER, SEEDED_BOOKING
 from innsight.session import new_work_dir
+from innsight.sources.catalog import save_bucketed
 from innsight.sources.files import read_avro
 from innsight.sources.topics import Topic, read_topic_stream
 from innsight.streaming import stays as ss
@@ -39,6 +42,7 @@ from innsight.streaming import weather as sw
 from innsight.streaming.runner import run_to_end
 
 CURRENT_YEAR = 2017
+CATALOG_DB = "innsight"
 
 
 @dataclass
@@ -67,6 +71,13 @@ class StayChain:
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
+    def static_side(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """``df`` saved once as a table bucketed by the join ``keys``, so the stream
+        joined to it shuffles only its own new rows in each micro-batch."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"{name}_{re.sub(r'[^0-9A-Za-z]', '_', self.work.rsplit('/', 1)[-1])}"
+        return save_bucketed(df, CATALOG_DB, table, self.path(f"_static/{name}"), keys, buckets)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.work}/_checkpoints/{name}"
 
@@ -95,7 +106,7 @@ class StayChain:
     # 3
     def hotel_weather(self) -> DataFrame:
         if "hotel_weather" not in self.done:
-            daily = self.daily_weather()
+            daily = self.static_side(self.daily_weather(), "daily_weather", ["geoHash"])
             records = read_topic_stream(self.spark, self.hotel_source, self.files_per_trigger)
             run_to_end(sw.start_hotel_weather(self.spark, records, daily, self.checkpoint("hotel_weather"),
                                               self.path("hotel_weather")))
@@ -106,7 +117,7 @@ class StayChain:
     def enriched(self) -> DataFrame:
         if "enriched" not in self.done:
             self.clean()
-            hw = self.hotel_weather()
+            hw = self.static_side(self.hotel_weather(), "hotel_weather", ["idPk", "weatherDate"])
             clean = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"),
                                              files_per_trigger=self.files_per_trigger)
             run_to_end(ss.start_enriched(self.spark, clean, hw, self.checkpoint("enriched"),
@@ -127,7 +138,7 @@ class StayChain:
     # 6
     def seeded(self) -> DataFrame:
         if "seeded" not in self.done:
-            base = self.baseline()
+            base = self.static_side(self.baseline(), "stay_baseline", ["group_hotel_id"])
             current = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"), year=self.year,
                                                files_per_trigger=self.files_per_trigger)
             run_to_end(ss.start_seeded(self.spark, current, base, self.checkpoint("seeded"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from innsight.plans.reference_sql import reference_sql
 from innsight.plans.stay_chain import StayChain
 from innsight.streaming import stays as ss
-from innsight.streaming.runner import run_to_end
+from innsight.streaming.runner import run_to_end, session_settings
 from innsight.streaming.weather import read_published_daily
 
 from conftest import duck, rows, sql_rows
@@ -49,3 +52,17 @@ def test_rerun_on_same_checkpoint_adds_nothing(chain, spark):
     run_to_end(ss.start_seeded(spark, current, chain.baseline(), chain.checkpoint("seeded"),
                                chain.path("seeded_bookings")))
     assert chain.seeded().count() == before
+
+
+def test_static_side_is_not_shuffled_per_micro_batch(chain, spark):
+    """With broadcasting off, the sort-merge join shuffles only the streaming side."""
+    static = chain.static_side(chain.hotel_weather(), "hotel_weather_plan", ["idPk", "weatherDate"])
+    clean = ss.clean_bookings_stream(spark, chain.path("clean_bookings"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        q = ss.start_enriched(spark, clean, static, chain.checkpoint("enriched_plan"), chain.path("enriched_plan"))
+    run_to_end(q)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        q.explain()
+    exchanges = [line for line in out.getvalue().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("idPk" not in line for line in exchanges)

@@ -50,7 +50,9 @@ class StayChain:
     """Paths and stages of one chain run under ``work``.
 
     ``files_per_trigger`` bounds the micro-batches of the file streams between
-    stages (None: everything available in one micro-batch).
+    stages (None: everything available in one micro-batch). ``bucket_static``
+    saves the static side of each stream-static join as a bucketed table; turn
+    it off when those sides are small enough to broadcast.
     """
 
     spark: SparkSession
@@ -60,6 +62,7 @@ class StayChain:
     year: int = CURRENT_YEAR
     hotel_source: Topic | None = None
     weather_source: Topic | None = None
+    bucket_static: bool = True
     done: set = field(default_factory=set)
 
     def __post_init__(self):
@@ -74,6 +77,8 @@ class StayChain:
     def static_side(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
         """``df`` saved once as a table bucketed by the join ``keys``, so the stream
         joined to it shuffles only its own new rows in each micro-batch."""
+        if not self.bucket_static:
+            return df
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         table = f"{name}_{re.sub(r'[^0-9A-Za-z]', '_', self.work.rsplit('/', 1)[-1])}"
         return save_bucketed(df, CATALOG_DB, table, self.path(f"_static/{name}"), keys, buckets)

@@ -114,3 +114,11 @@ def warm_day_checkins_by_city(enriched: DataFrame) -> DataFrame:
     """Enriched bookings counted per hotel city and weather day, with the mean temperature."""
     return enriched.groupBy("city", "weatherDate").agg(
         F.count(F.lit(1)).alias("bookings"), F.avg("averageTemperature").alias("mean_temperature"))
+
+
+def checkins_by_temperature_band(enriched: DataFrame, width: float = 5.0) -> DataFrame:
+    """Enriched bookings per hotel country and band of the check-in day's mean
+    temperature: bands are ``[band_start, band_start + width)`` degrees Celsius."""
+    band = (F.floor(F.col("averageTemperature") / F.lit(width)) * F.lit(width)).cast("double")
+    return (enriched.groupBy("country", band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("bookings"), F.avg("averageTemperature").alias("mean_temperature")))

@@ -298,6 +298,11 @@ WARM_DAY_CHECKINS_BY_CITY = _with(_GAPS, _CLEAN, _HOTEL_MSGS, _WEATHER_MSGS, _HO
 SELECT city, weatherDate, CAST(count(*) AS BIGINT) AS bookings, avg(averageTemperature) AS mean_temperature
 FROM enriched GROUP BY city, weatherDate"""
 
+CHECKINS_BY_TEMPERATURE_BAND = _with(_GAPS, _CLEAN, _HOTEL_MSGS, _WEATHER_MSGS, _HOTEL_WEATHER, _ENRICHED) + """
+SELECT country, CAST(floor(averageTemperature / 5.0) * 5.0 AS DOUBLE) AS band_start,
+  CAST(count(*) AS BIGINT) AS bookings, avg(averageTemperature) AS mean_temperature
+FROM enriched GROUP BY ALL"""
+
 WEATHER_READINGS_PER_DAY = """
 SELECT wthr_date, CAST(count(*) AS BIGINT) AS readings, avg(avg_tmpr_c) AS mean_tmpr_c FROM weather GROUP BY wthr_date"""
 
@@ -415,6 +420,7 @@ def reference_sql() -> dict[str, str]:
         "enriched_bookings": ENRICHED_BOOKINGS,
         "enriched_bookings_stream": ENRICHED_BOOKINGS,
         "warm_day_checkins_by_city": WARM_DAY_CHECKINS_BY_CITY,
+        "checkins_by_temperature_band": CHECKINS_BY_TEMPERATURE_BAND,
         "weather_readings_per_day": WEATHER_READINGS_PER_DAY,
         "stay_class_per_booking": STAY_CLASS_PER_BOOKING,
         "stay_class_counts": STAY_CLASS_COUNTS,

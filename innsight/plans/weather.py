@@ -86,6 +86,11 @@ def warm_day_checkins_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return wx.warm_day_checkins_by_city(enriched_bookings_rows(spark, folder))
 
 
+def checkins_by_temperature_band(spark: SparkSession, folder: str, width: float = 5.0) -> DataFrame:
+    """Enriched bookings per hotel country and 5-degree band of the day's mean temperature."""
+    return wx.checkins_by_temperature_band(enriched_bookings_rows(spark, folder), width)
+
+
 def weather_readings_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and mean Celsius per day of the raw weather readings."""
     return wx.readings_per_day(Tables(spark, folder).weather)

@@ -114,3 +114,9 @@ def test_raw_weather_read_from_nested_folders(spark, work, sf0001):
     raw.where(~early).write.parquet(f"{work}/nested/2017/all/days")
     got = ingest.read_raw_weather(spark, f"{work}/nested/*/*/*/*.parquet")
     assert rows(got) == rows(raw)
+
+
+def test_published_hotels_round_trip(spark, odd):
+    hotels = spark.read.parquet(f"{odd}/hotels.parquet")
+    got = ingest.publish_hotels(spark, odd, n=1000)
+    assert rows(got.drop("value")) == rows(hotels.select(*HOTEL.fieldNames()))

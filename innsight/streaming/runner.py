@@ -39,13 +39,20 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 
 
 def start(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-          available_now: bool = True, path: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint; ``available_now`` runs it over the input present now."""
+          available_now: bool = True, path: str | None = None,
+          processing_time: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    ``available_now`` runs it over the input present now and stops; otherwise it
+    runs until stopped, every ``processing_time`` when given.
+    """
     w = writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
+    elif processing_time:
+        w = w.trigger(processingTime=processing_time)
     return w.start(path) if path else w.start()
 
 

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innsight.functions.messages import decode, encode
 from innsight.operators.weather import daily_means, daily_sums, decode_hotels, decode_weather, hotel_weather
-from innsight.schemas import DAILY_WEATHER
+from innsight.schemas import DAILY_WEATHER, HOTEL_WEATHER
 from innsight.sources.files import AVRO
-from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
+from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot, snapshot_path
 from innsight.sources.topics import Topic, as_records, publish, read_topic
 from innsight.streaming.runner import start
 
@@ -79,3 +79,40 @@ def start_hotel_weather(spark: SparkSession, hotel_records: DataFrame, daily: Da
     hotels = decode_hotels(hotel_records, with_geohash=True, keep=())
     writer = hotel_weather(hotels, daily).writeStream.outputMode("append").format(AVRO)
     return start(writer, checkpoint, available_now=available_now, path=out)
+
+
+class NewestDailyJoin:
+    """A ``foreachBatch`` function joining each micro-batch of hotel messages to the
+    newest daily-weather snapshot committed when the micro-batch runs.
+
+    The rows of micro-batch ``n`` go to ``batch_id=n`` under ``out``, overwritten
+    when the micro-batch is replayed, so each message is joined once.
+    """
+
+    def __init__(self, snapshots: str, out: str):
+        self.snapshots = snapshots
+        self.out = out.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        daily = read_daily_weather(batch.sparkSession, self.snapshots)
+        (hotel_weather(batch, daily).write.mode("overwrite").format(AVRO)
+         .save(snapshot_path(self.out, batch_id)))
+
+
+def start_hotel_weather_newest(spark: SparkSession, hotel_records: DataFrame, snapshots: str, checkpoint: str,
+                               out: str, available_now: bool = True,
+                               processing_time: str | None = None) -> StreamingQuery:
+    """Hotel messages joined, micro-batch by micro-batch, to the newest daily snapshot.
+
+    Unlike :func:`start_hotel_weather`, whose static side is fixed when the query
+    starts, a query left running picks up every daily snapshot committed since.
+    """
+    hotels = decode_hotels(hotel_records, with_geohash=True, keep=())
+    writer = hotels.writeStream.foreachBatch(NewestDailyJoin(snapshots, out))
+    return start(writer, checkpoint, available_now=available_now, processing_time=processing_time)
+
+
+def read_hotel_weather_batches(spark: SparkSession, out: str) -> DataFrame:
+    """All rows written by :func:`start_hotel_weather_newest`."""
+    return (spark.read.schema(HOTEL_WEATHER).format(AVRO).load(out)
+            .select(*HOTEL_WEATHER.fieldNames()))

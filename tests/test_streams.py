@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators.stays import merged_profile
-from innsight.operators.weather import daily_weather
+from innsight.operators.weather import daily_weather, decode_hotels, hotel_weather
 from innsight.schemas import DAILY_WEATHER, MESSAGE_RECORD, SEEDED_BOOKING
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
@@ -155,3 +155,33 @@ def test_merged_profile_stream_counts_baseline_once(spark, work):
     assert (got.children_cnt, got.with_children) == (1, True)
     assert (got.most_popular_stay_cnt_new, got.most_popular_stay_type_new) == (4, "standard_stay")
     assert rows(merged_profile(df)) == rows(ss.read_merged(spark, f"{work}/snap"))
+
+
+def test_running_hotel_join_picks_up_newer_daily_snapshot(spark, work, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/weather_feed.parquet")
+    hotels = spark.read.parquet(f"{sf0001}/hotel_feed.parquet")
+    wtopic, htopic = Topic("weather", path=f"{work}/wfeed"), Topic("hotels", path=f"{work}/hfeed")
+    cut = feed.agg(F.max("offset")).first()[0] // 2
+    hcut = hotels.agg(F.max("offset")).first()[0] // 2
+
+    def daily_run():
+        run_to_end(sw.start_daily_weather(spark, read_topic_stream(spark, wtopic), f"{work}/wck", f"{work}/daily"))
+        return sw.read_daily_weather(spark, f"{work}/daily")
+
+    def hotel_run():
+        run_to_end(sw.start_hotel_weather_newest(spark, read_topic_stream(spark, htopic), f"{work}/daily",
+                                                 f"{work}/hck", f"{work}/hw"))
+
+    land(feed.where(F.col("offset") < cut), wtopic.path)
+    first_daily = daily_run()
+    first_hotels = hotels.where(F.col("offset") < hcut)
+    land(first_hotels, htopic.path)
+    hotel_run()
+    land(feed.where(F.col("offset") >= cut), wtopic.path)
+    second_daily = daily_run()
+    second_hotels = hotels.where(F.col("offset") >= hcut)
+    land(second_hotels, htopic.path)
+    hotel_run()
+    want = hotel_weather(decode_hotels(first_hotels, keep=()), first_daily).unionByName(
+        hotel_weather(decode_hotels(second_hotels, keep=()), second_daily))
+    assert rows(sw.read_hotel_weather_batches(spark, f"{work}/hw")) == rows(want)

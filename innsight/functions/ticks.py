@@ -40,10 +40,12 @@ def tick_time(line: Column | str = "line") -> Column:
 
 
 def tick_symbol(line: Column | str = "line") -> Column:
+    """The tick's symbol, as written."""
     c = F.col(line) if isinstance(line, str) else line
     return F.get(_fields(c), 1)
 
 
 def tick_value(line: Column | str = "line") -> Column:
+    """The tick's price."""
     c = F.col(line) if isinstance(line, str) else line
     return F.get(_fields(c), 2).try_cast("double")

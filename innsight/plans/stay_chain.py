@@ -72,6 +72,7 @@ class StayChain:
         self.weather_source = self.weather_source or t.weather_topic
 
     def path(self, name: str) -> str:
+        """A folder of this run."""
         return f"{self.work}/{name}"
 
     def static_side(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -84,22 +85,24 @@ class StayChain:
         return save_bucketed(df, CATALOG_DB, table, self.path(f"_static/{name}"), keys, buckets)
 
     def checkpoint(self, name: str) -> str:
+        """The checkpoint folder of one stage's query."""
         return f"{self.work}/_checkpoints/{name}"
 
     @property
     def daily_topic(self) -> Topic:
+        """Where the daily means are published."""
         return Topic(DAILY_WEATHER_TOPIC, path=self.path("weather_daily_topic"))
 
-    # 1
     def clean(self) -> DataFrame:
+        """Clean bookings, written once as Avro partitioned by check-in year and month."""
         if "clean" not in self.done:
             b = Tables(self.spark, self.folder).bookings
             write_clean_bookings(clean_bookings(b, hotel_stats(b)), self.path("clean_bookings"))
             self.done.add("clean")
         return read_clean_bookings(self.spark, self.path("clean_bookings"))
 
-    # 2
     def daily_weather(self, publish: bool = True) -> DataFrame:
+        """Daily means streamed from the weather topic, saved as snapshots (and published)."""
         if "daily" not in self.done:
             records = read_topic_stream(self.spark, self.weather_source, self.files_per_trigger)
             run_to_end(sw.start_daily_weather(self.spark, records, self.checkpoint("daily_weather"),
@@ -108,8 +111,8 @@ class StayChain:
             self.done.add("daily")
         return sw.read_daily_weather(self.spark, self.path("daily_weather"))
 
-    # 3
     def hotel_weather(self) -> DataFrame:
+        """Hotel messages streamed and joined to the newest daily snapshot, appended as Avro."""
         if "hotel_weather" not in self.done:
             daily = self.static_side(self.daily_weather(), "daily_weather", ["geoHash"])
             records = read_topic_stream(self.spark, self.hotel_source, self.files_per_trigger)
@@ -118,8 +121,8 @@ class StayChain:
             self.done.add("hotel_weather")
         return read_avro(self.spark, self.path("hotel_weather"), schema=HOTEL_WEATHER)
 
-    # 4
     def enriched(self) -> DataFrame:
+        """Clean bookings streamed and joined to hotel weather on hotel and check-in day."""
         if "enriched" not in self.done:
             self.clean()
             hw = self.static_side(self.hotel_weather(), "hotel_weather", ["idPk", "weatherDate"])
@@ -130,8 +133,8 @@ class StayChain:
             self.done.add("enriched")
         return read_avro(self.spark, self.path("enriched_bookings"), schema=ENRICHED_BOOKING)
 
-    # 5
     def baseline(self) -> DataFrame:
+        """The stay baseline streamed over the enriched bookings, saved as snapshots."""
         if "baseline" not in self.done:
             self.enriched()
             stream = ss.enriched_stream(self.spark, self.path("enriched_bookings"), self.files_per_trigger)
@@ -140,8 +143,8 @@ class StayChain:
             self.done.add("baseline")
         return ss.read_baseline(self.spark, self.path("stay_baseline"))
 
-    # 6
     def seeded(self) -> DataFrame:
+        """Current-year clean bookings streamed and joined to the newest baseline."""
         if "seeded" not in self.done:
             base = self.static_side(self.baseline(), "stay_baseline", ["group_hotel_id"])
             current = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"), year=self.year,
@@ -151,8 +154,8 @@ class StayChain:
             self.done.add("seeded")
         return read_avro(self.spark, self.path("seeded_bookings"), schema=SEEDED_BOOKING)
 
-    # 7
     def merged(self) -> DataFrame:
+        """The merged profile streamed over the seeded bookings, saved as snapshots."""
         if "merged" not in self.done:
             self.seeded()
             stream = ss.seeded_stream(self.spark, self.path("seeded_bookings"), self.files_per_trigger)

@@ -18,6 +18,7 @@ from innsight.sources.topics import read_topic
 
 
 def weather_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every weather message record from the earliest offset."""
     t = Tables(spark, folder)
     return read_topic(spark, t.weather_topic)
 
@@ -54,6 +55,7 @@ def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_weather_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels joined to the daily means of their cell, computed (not written)."""
     return wx.hotel_weather(hotel_messages(spark, folder, with_geohash=True), daily_weather(spark, folder))
 
 
@@ -71,6 +73,7 @@ def hotels_without_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_bookings_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bookings joined to their hotel's weather on the check-in day, computed (not written)."""
     return wx.enriched_bookings(narrow(clean_bookings_rows(spark, folder)), hotel_weather_rows(spark, folder))
 
 

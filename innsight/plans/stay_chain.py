@@ -39,7 +39,7 @@ from innsight.sources.files import read_avro
 from innsight.sources.topics import Topic, read_topic_stream
 from innsight.streaming import stays as ss
 from innsight.streaming import weather as sw
-from innsight.streaming.runner import run_to_end
+from innsight.streaming.runner import run_to_end, session_settings
 
 CURRENT_YEAR = 2017
 CATALOG_DB = "innsight"
@@ -52,7 +52,9 @@ class StayChain:
     ``files_per_trigger`` bounds the micro-batches of the file streams between
     stages (None: everything available in one micro-batch). ``bucket_static``
     saves the static side of each stream-static join as a bucketed table; turn
-    it off when those sides are small enough to broadcast.
+    it off when those sides are small enough to broadcast. ``stream_settings``
+    apply while each stage's query starts (for example
+    :data:`~innsight.streaming.runner.ROCKSDB_STATE`).
     """
 
     spark: SparkSession
@@ -63,6 +65,7 @@ class StayChain:
     hotel_source: Topic | None = None
     weather_source: Topic | None = None
     bucket_static: bool = True
+    stream_settings: dict = field(default_factory=dict)
     done: set = field(default_factory=set)
 
     def __post_init__(self):
@@ -71,6 +74,12 @@ class StayChain:
         self.hotel_source = self.hotel_source or t.hotel_topic
         self.weather_source = self.weather_source or t.weather_topic
 
+    def _run(self, start_query) -> None:
+        """Start one stage's query under the stream settings and run it to the end."""
+        with session_settings(self.spark, self.stream_settings):
+            query = start_query()
+        run_to_end(query)
+
     def path(self, name: str) -> str:
         """A folder of this run."""
         return f"{self.work}/{name}"
@@ -105,7 +114,7 @@ class StayChain:
         """Daily means streamed from the weather topic, saved as snapshots (and published)."""
         if "daily" not in self.done:
             records = read_topic_stream(self.spark, self.weather_source, self.files_per_trigger)
-            run_to_end(sw.start_daily_weather(self.spark, records, self.checkpoint("daily_weather"),
+            self._run(lambda: sw.start_daily_weather(self.spark, records, self.checkpoint("daily_weather"),
                                               self.path("daily_weather"),
                                               topic=self.daily_topic if publish else None))
             self.done.add("daily")
@@ -116,7 +125,7 @@ class StayChain:
         if "hotel_weather" not in self.done:
             daily = self.static_side(self.daily_weather(), "daily_weather", ["geoHash"])
             records = read_topic_stream(self.spark, self.hotel_source, self.files_per_trigger)
-            run_to_end(sw.start_hotel_weather(self.spark, records, daily, self.checkpoint("hotel_weather"),
+            self._run(lambda: sw.start_hotel_weather(self.spark, records, daily, self.checkpoint("hotel_weather"),
                                               self.path("hotel_weather")))
             self.done.add("hotel_weather")
         return read_avro(self.spark, self.path("hotel_weather"), schema=HOTEL_WEATHER)
@@ -128,7 +137,7 @@ class StayChain:
             hw = self.static_side(self.hotel_weather(), "hotel_weather", ["idPk", "weatherDate"])
             clean = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"),
                                              files_per_trigger=self.files_per_trigger)
-            run_to_end(ss.start_enriched(self.spark, clean, hw, self.checkpoint("enriched"),
+            self._run(lambda: ss.start_enriched(self.spark, clean, hw, self.checkpoint("enriched"),
                                          self.path("enriched_bookings")))
             self.done.add("enriched")
         return read_avro(self.spark, self.path("enriched_bookings"), schema=ENRICHED_BOOKING)
@@ -138,7 +147,7 @@ class StayChain:
         if "baseline" not in self.done:
             self.enriched()
             stream = ss.enriched_stream(self.spark, self.path("enriched_bookings"), self.files_per_trigger)
-            run_to_end(ss.start_baseline(self.spark, stream, self.checkpoint("baseline"),
+            self._run(lambda: ss.start_baseline(self.spark, stream, self.checkpoint("baseline"),
                                          self.path("stay_baseline")))
             self.done.add("baseline")
         return ss.read_baseline(self.spark, self.path("stay_baseline"))
@@ -149,7 +158,7 @@ class StayChain:
             base = self.static_side(self.baseline(), "stay_baseline", ["group_hotel_id"])
             current = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"), year=self.year,
                                                files_per_trigger=self.files_per_trigger)
-            run_to_end(ss.start_seeded(self.spark, current, base, self.checkpoint("seeded"),
+            self._run(lambda: ss.start_seeded(self.spark, current, base, self.checkpoint("seeded"),
                                        self.path("seeded_bookings")))
             self.done.add("seeded")
         return read_avro(self.spark, self.path("seeded_bookings"), schema=SEEDED_BOOKING)
@@ -159,7 +168,7 @@ class StayChain:
         if "merged" not in self.done:
             self.seeded()
             stream = ss.seeded_stream(self.spark, self.path("seeded_bookings"), self.files_per_trigger)
-            run_to_end(ss.start_merged(self.spark, stream, self.checkpoint("merged"),
+            self._run(lambda: ss.start_merged(self.spark, stream, self.checkpoint("merged"),
                                        self.path("merged_profile")))
             self.done.add("merged")
         return ss.read_merged(self.spark, self.path("merged_profile"))

@@ -17,6 +17,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # than the previous one; this holds while a query has one stateful operator.
 SINGLE_STATEFUL_OPERATOR = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# State kept in RocksDB on local disk instead of executor memory, for
+# aggregates with many groups (per-hotel profiles, cells times days). The
+# provider is fixed at a query's first start and kept in its checkpoint.
+ROCKSDB_STATE = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):

@@ -10,7 +10,7 @@ import pytest
 from innsight.plans.reference_sql import reference_sql
 from innsight.plans.stay_chain import StayChain
 from innsight.streaming import stays as ss
-from innsight.streaming.runner import run_to_end, session_settings
+from innsight.streaming.runner import ROCKSDB_STATE, run_to_end, session_settings
 from innsight.streaming.weather import read_published_daily
 
 from conftest import duck, rows, sql_rows
@@ -66,3 +66,9 @@ def test_static_side_is_not_shuffled_per_micro_batch(chain, spark):
         q.explain()
     exchanges = [line for line in out.getvalue().splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("idPk" not in line for line in exchanges)
+
+
+def test_chain_with_rocksdb_state(spark, sf0001):
+    c = StayChain(spark, sf0001, bucket_static=False, stream_settings=ROCKSDB_STATE)
+    df = c.merged()
+    assert rows(df) == sql_rows(duck(sf0001), reference_sql()["merged_stay_profile"], df.columns)

@@ -39,3 +39,10 @@ def test_country_profile_aggregates_before_join(spark, sf0001):
 def test_booking_scan_reads_only_needed_columns(spark, sf0001):
     plan = executed(stays.stay_counts_by_booking_window(spark, sf0001))
     assert "ReadSchema: struct<date_time:string,srch_ci:string,srch_co:string,hotel_id:bigint>" in plan
+
+
+def test_command_line_resolves_jobs():
+    from innsight.__main__ import resolve
+    assert resolve("plans.occupancy:hotel_idle_days") is occupancy.hotel_idle_days
+    with pytest.raises(SystemExit):
+        resolve("plans.occupancy")

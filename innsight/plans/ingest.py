@@ -48,7 +48,7 @@ def load_hotels_csv(spark: SparkSession, csv_folder: str, register: bool = True)
     """The hotel CSV drop as a typed table, registered as an external table."""
     if register:
         return catalog.register_table(spark, DATABASE, "hotel", csv_folder, "csv", HOTEL,
-                                      options={k: v for k, v in HOTEL_CSV_OPTIONS.items()})
+                                      options=dict(HOTEL_CSV_OPTIONS))
     return read_hotels_csv(spark, csv_folder, HOTEL)
 
 

@@ -150,11 +150,12 @@ def start_append(spark: SparkSession, lines: DataFrame, checkpoint: str, out: st
 
 def start_complete(spark: SparkSession, lines: DataFrame, checkpoint: str, snapshots: str,
                    mode: str = DROP, available_now: bool = True,
-                   state_partitions: int | None = None) -> StreamingQuery:
+                   state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
     """Complete-mode windowed sums saved as one snapshot per micro-batch.
 
-    Complete mode keeps every window in state, so no tick is dropped as late,
-    and the state grows with the number of windows.
+    Complete mode keeps every window in state, so no tick is dropped as late;
+    the state holds one small row per window, growing with the length of the
+    stream rather than the tick volume.
     """
     with session_settings(spark, _stream_settings(state_partitions)):
         writer = (windowed(lines, mode, watermark=False).drop("arrival").writeStream.outputMode("complete")

@@ -49,6 +49,8 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
               "th": {"td", "th"}}
 _NUMBER, _WORDS = re.compile(r"\d+"), re.compile(r"[a-z]+")
 _ROOTS = ("article", "main")
+_MOST_DEPTH = 256
+"""Elements nested deeper belong to the container at this depth."""
 
 
 def _dropped(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
@@ -131,7 +133,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
                         break
                 _, path, dropped, in_article = stack[-1]
             off, name = _dropped(tag, attributes, in_article)
-            if tag not in _INLINE and tag not in _BLOCK:
+            if tag not in _INLINE and tag not in _BLOCK and len(stack) < _MOST_DEPTH:
                 path = f"{path}/{name}"
             stack.append((tag, path, dropped or off, in_article or tag in _ROOTS))
     add(html[at:])

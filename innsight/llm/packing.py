@@ -19,7 +19,9 @@ BUCKETS = 16
 TOKEN_BUDGET = 65536
 """Padded tokens in a batch."""
 PART_ROWS = 4096
-"""Documents of a bucket that are put into batches together."""
+"""Most documents of a bucket that are put into batches together..."""
+PART_BATCHES = 64
+"""... and most batches that they fill, which bounds a task also where documents are long."""
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
     bucket = sum((F.when(tokens > b.length, 1).otherwise(0) for b in found[:-1]), F.lit(0))
     rows = docs.withColumn(row, F.struct(tokens.alias("tokens"), bucket.alias("bucket"), row_hash(docs).alias("hash")))
     lengths = F.array(*[F.lit(b.length).cast("long") for b in found] or [F.lit(0).cast("long")])
-    parts = F.array(*[F.lit(-(-b.docs // part_rows)) for b in found] or [F.lit(1)])
+    most = [max(1, min(part_rows, PART_BATCHES * token_budget // max(1, b.length))) for b in found]
+    parts = F.array(*[F.lit(-(-b.docs // m)) for b, m in zip(found, most)] or [F.lit(1)])
     at = F.col(row)
     at = at.withField("length", F.get(lengths, at["bucket"])).withField(
         "part", F.pmod(at["hash"], F.get(parts, at["bucket"])))

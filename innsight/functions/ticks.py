@@ -1,7 +1,7 @@
 """Parsing of price-tick text lines ``epoch_millis,symbol,price``.
 
 A line parses when it has exactly three comma-separated fields: integer epoch
-milliseconds, a non-empty symbol and a decimal price. Anything else is
+milliseconds within the timestamp range, a non-empty symbol and a decimal price. Anything else is
 malformed. Parsing is one projection of built-in expressions, so it stays in
 generated code.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Epoch milliseconds of the first and last instant a timestamp holds, in the years 1 to 9999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 INTEGER_TEXT = r"^-?[0-9]+$"
 PRICE_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
@@ -28,7 +30,7 @@ def is_wellformed(line: Column | str = "line") -> Column:
         & F.get(parts, 0).rlike(INTEGER_TEXT)
         & (F.length(F.get(parts, 1)) > 0)
         & F.get(parts, 2).rlike(PRICE_TEXT)
-        & F.get(parts, 0).try_cast("long").isNotNull()
+        & F.get(parts, 0).try_cast("long").between(FIRST_MILLIS, LAST_MILLIS)
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -36,7 +38,8 @@ def is_wellformed(line: Column | str = "line") -> Column:
 def tick_time(line: Column | str = "line") -> Column:
     """The tick's instant from its epoch milliseconds."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.timestamp_millis(F.get(_fields(c), 0).try_cast("long"))
+    millis = F.get(_fields(c), 0).try_cast("long")
+    return F.timestamp_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis))
 
 
 def tick_symbol(line: Column | str = "line") -> Column:

@@ -51,9 +51,27 @@ def repeated_records(bookings: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def counts_per_month(clean: DataFrame, keys: list[str]) -> DataFrame:
-    """Clean bookings counted per ``keys`` (nulls form their own group)."""
-    return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("bookings"))
+def counts_per_month(bookings: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Clean bookings counted per ``keys``, of hotel_id, date_year and date_month (nulls form
+    their own group).
+
+    Bookings are counted per hotel and month before they meet the stats, so a
+    hotel with most of the bookings is a few rows by then.
+    """
+    ci = parse_day("srch_ci")
+    per_hotel = (bookings.where(F.col("hotel_id").isNotNull())
+                 .groupBy("hotel_id", F.year(ci).alias("date_year"), F.month(ci).alias("date_month"))
+                 .agg(F.count(F.lit(1)).alias("bookings")))
+    clean = per_hotel.join(stats.select("hotel_id"), "hotel_id", "left_semi")
+    return clean.groupBy(*keys).agg(F.sum("bookings").alias("bookings"))
+
+
+def counted_stays(bookings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Clean bookings as one row per ``hotel_id, srch_ci, srch_co``, with the number of
+    ``bookings`` and the sum of their ``srch_children_cnt`` (null if all are null)."""
+    stays = (bookings.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", "srch_ci", "srch_co")
+             .agg(F.count(F.lit(1)).alias("bookings"), F.sum("srch_children_cnt").alias("srch_children_cnt")))
+    return stays.join(stats.select("hotel_id"), "hotel_id", "left_semi")
 
 
 def narrow(df: DataFrame) -> DataFrame:

@@ -156,3 +156,21 @@ def unmatched_stats(stats: DataFrame, hotels: DataFrame) -> DataFrame:
     """Stats rows whose hotel is in no decodable message."""
     ids = hotels.select(F.col("id").alias(HOTEL)).where(F.col(HOTEL).isNotNull())
     return stats.join(ids, HOTEL, "left_anti")
+
+
+def nightly_occupancy(bookings: DataFrame, most_nights: int = 30) -> DataFrame:
+    """Stays, rooms and guests per hotel and night, over stays of 1 to ``most_nights`` nights.
+
+    A stay takes every night from check-in to the day before check-out; null
+    room and guest numbers add 0. Equal stays are added up before they are
+    spread over their nights, so a busy hotel stays small.
+    """
+    def total(*names: str) -> Column:
+        return F.sum(sum((F.coalesce(F.col(n), F.lit(0)) for n in names), F.lit(0))).cast("long")
+
+    dates = bookings.where(F.col("hotel_id").isNotNull()).withColumns({"ci": parse_day("srch_ci"), "co": parse_day("srch_co")})
+    stays = (dates.where(F.datediff("co", "ci").between(1, most_nights)).groupBy("hotel_id", "ci", "co")
+             .agg(F.count(F.lit(1)).alias("stays"), total("srch_rm_cnt").alias("rooms"),
+                  total("srch_adults_cnt", "srch_children_cnt").alias("guests")))
+    nights = stays.withColumn("night", F.explode(F.sequence("ci", F.date_sub("co", 1))))
+    return nights.groupBy("hotel_id", "night").agg(*[F.sum(c).alias(c) for c in ("stays", "rooms", "guests")])

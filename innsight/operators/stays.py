@@ -36,6 +36,12 @@ def profile_aggs() -> list[Column]:
     return [F.sum("nights").cast("long").alias("durationSum"), *class_counts(F.col("stay_type"))]
 
 
+def counted_class_aggs(suffix: str = "_cnt") -> list[Column]:
+    """The five class counts of rows that stand for ``bookings`` bookings each."""
+    return [F.sum(F.when(F.col("stay_type") == c, F.col("bookings")).otherwise(0)).cast("long").alias(c + suffix)
+            for c in STAY_CLASSES]
+
+
 def with_top_class(df: DataFrame, count_cols: list[str], cnt_name: str, type_name: str) -> DataFrame:
     """Adds the greatest class count and the first class reaching it."""
     top = most_popular_count(count_cols)
@@ -51,8 +57,11 @@ def class_profile(bookings: DataFrame, key: str = "hotel_id", key_alias: str | N
 
 
 def stay_baseline(enriched: DataFrame) -> DataFrame:
-    """The historical stay profile per hotel, named as the baseline snapshots store it."""
-    return class_profile(enriched, "hotel_id", "group_hotel_id").select(
+    """The historical stay profile per hotel, named as the baseline snapshots store it,
+    from enriched stays that stand for ``bookings`` bookings each."""
+    agg = with_stay(enriched).groupBy(F.col("hotel_id").alias("group_hotel_id")).agg(
+        F.sum(F.col("nights") * F.col("bookings")).cast("long").alias("durationSum"), *counted_class_aggs())
+    return with_top_class(agg, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type").select(
         "group_hotel_id", "durationSum", *COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
 
 
@@ -90,13 +99,13 @@ def merged_profile(seeded: DataFrame) -> DataFrame:
 
 
 def merged_profile_from_parts(current: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Merged stay profile, aggregating current bookings before the baseline join.
+    """Merged stay profile from the current year's counted stays and the baseline.
 
-    Current bookings are reduced to one row per hotel first, so the join moves
-    one row per hotel instead of one per booking.
+    Stays are reduced to one row per hotel first, so the join moves one row per
+    hotel instead of one per booking.
     """
-    now = (with_stay(current.where(F.col("hotel_id").isNotNull())).groupBy("hotel_id")
-           .agg(*class_counts(F.col("stay_type"), "_now"),
+    now = (with_stay(current).groupBy("hotel_id")
+           .agg(*counted_class_aggs("_now"),
                 F.sum("srch_children_cnt").cast("long").alias("children_cnt")))
     base = baseline.select(F.col("group_hotel_id").alias("hotel_id"),
                            *[F.col(c).alias("base_" + c) for c in COUNT_COLS])
@@ -122,12 +131,17 @@ def profile_by_country(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     return profile_by_place(bookings, hotels, ("country",))
 
 
-def counts_by_booking_window(bookings: DataFrame, size: str = "10 minutes") -> DataFrame:
-    """Class counts per hotel in tumbling windows of booking time (UTC, epoch-aligned)."""
+def counts_by_booking_window(bookings: DataFrame, size: str = "10 minutes", delay: str | None = None) -> DataFrame:
+    """Class counts per hotel in tumbling windows of booking time (UTC, epoch-aligned).
+
+    ``delay`` sets a watermark on the booking time, for streams.
+    """
     t = parse_utc_time("date_time")
     df = (with_stay(bookings.select("hotel_id", "date_time", "srch_ci", "srch_co"))
           .withColumn("booked_at", t)
           .where(F.col("hotel_id").isNotNull() & F.col("booked_at").isNotNull()))
+    if delay:
+        df = df.withWatermark("booked_at", delay)
     agg = df.groupBy("hotel_id", F.window("booked_at", size).alias("w")).agg(*class_counts(F.col("stay_type")))
     return agg.select("hotel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *COUNT_COLS)

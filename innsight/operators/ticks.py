@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.functions.sums import exact_sum
 from innsight.functions.ticks import is_wellformed, tick_symbol, tick_time, tick_value
 
 WINDOW = "10 seconds"
@@ -44,7 +45,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def window_sums(ticks: DataFrame, size: str = WINDOW, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum of values per ``by`` columns and tumbling event-time window."""
-    agg = ticks.groupBy(*by, F.window("time", size).alias("w")).agg(F.sum("value").alias("sum"))
+    agg = ticks.groupBy(*by, F.window("time", size).alias("w")).agg(exact_sum("value").alias("sum"))
     return agg.select(*by, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sum")
 
 

@@ -7,10 +7,11 @@ holding a decimal number. A day's mean is kept only when strictly above zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from innsight.functions.messages import decimal_value, decoded_fields, value_text
+from innsight.functions.sums import exact_sum
 from innsight.schemas import HOTEL_MESSAGE, HOTEL_MESSAGE_GEO, WEATHER_MESSAGE
 
 
@@ -26,6 +27,19 @@ def decode_hotels(records: DataFrame, with_geohash: bool = True,
     return records.select(*keep, *decoded_fields(schema))
 
 
+def newest_hotels(records: DataFrame) -> DataFrame:
+    """One row per decoded hotel id, from its message with the latest timestamp (then the
+    highest offset and partition), so that joins don't count re-sent hotels twice.
+
+    Fields missing in that message are null, even if an older one had them.
+    """
+    place = ["timestamp", "offset", "partition"]
+    hotels = decode_hotels(records, keep=tuple(place)).where(F.col("id").isNotNull())
+    fields = [c for c in hotels.columns if c not in ("id", *place)]
+    newest = hotels.groupBy("id").agg(F.max(F.struct(*place, *fields)).alias("m"))
+    return newest.select("id", *[f"m.{c}" for c in (*fields, "partition", "offset", "timestamp")])
+
+
 def with_reading(decoded: DataFrame) -> DataFrame:
     """Adds ``reading``: the temperature as a number when it counts, else null."""
     return decoded.withColumn("reading", decimal_value("temperature"))
@@ -56,7 +70,7 @@ def daily_sums(decoded: DataFrame) -> DataFrame:
     """
     d = with_reading(decoded)
     return (d.groupBy("geoHash", "weather_date")
-            .agg(F.sum("reading").alias("reading_sum"), F.count("reading").alias("reading_count")))
+            .agg(exact_sum("reading").alias("reading_sum"), F.count("reading").alias("reading_count")))
 
 
 def daily_means(sums: DataFrame) -> DataFrame:
@@ -110,15 +124,24 @@ def readings_per_day(weather: DataFrame) -> DataFrame:
                                             F.avg("avg_tmpr_c").alias("mean_tmpr_c"))
 
 
+def enriched_counts(stays: DataFrame, hotel_wx: DataFrame) -> DataFrame:
+    """Counted stays (one row per hotel and dates) paired with their hotel's weather on
+    the check-in day: the enriched bookings, with equal ones as one row and its count."""
+    return stays.join(hotel_wx, (F.col("hotel_id") == F.col("idPk")) & (F.col("srch_ci") == F.col("weatherDate")))
+
+
+def _counted(keys: GroupedData) -> DataFrame:
+    mean = exact_sum(F.col("averageTemperature") * F.col("bookings")) / F.sum("bookings")
+    return keys.agg(F.sum("bookings").alias("bookings"), mean.alias("mean_temperature"))
+
+
 def warm_day_checkins_by_city(enriched: DataFrame) -> DataFrame:
-    """Enriched bookings counted per hotel city and weather day, with the mean temperature."""
-    return enriched.groupBy("city", "weatherDate").agg(
-        F.count(F.lit(1)).alias("bookings"), F.avg("averageTemperature").alias("mean_temperature"))
+    """Enriched bookings (counted) per hotel city and weather day, with the mean temperature."""
+    return _counted(enriched.groupBy("city", "weatherDate"))
 
 
 def checkins_by_temperature_band(enriched: DataFrame, width: float = 5.0) -> DataFrame:
-    """Enriched bookings per hotel country and band of the check-in day's mean
+    """Enriched bookings (counted) per hotel country and band of the check-in day's mean
     temperature: bands are ``[band_start, band_start + width)`` degrees Celsius."""
     band = (F.floor(F.col("averageTemperature") / F.lit(width)) * F.lit(width)).cast("double")
-    return (enriched.groupBy("country", band.alias("band_start"))
-            .agg(F.count(F.lit(1)).alias("bookings"), F.avg("averageTemperature").alias("mean_temperature")))
+    return _counted(enriched.groupBy("country", band.alias("band_start")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators import bookings as bk
@@ -46,6 +47,11 @@ def idle_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return occ.idle_days_by_month(Tables(spark, folder).bookings)
 
 
+def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, rooms and guests per hotel and night."""
+    return occ.nightly_occupancy(Tables(spark, folder).bookings)
+
+
 def top_hotels_by_checkins(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k hotels with most check-ins, ranked."""
     return occ.top_hotels(hotel_idle_days(spark, folder), k)
@@ -117,22 +123,24 @@ def clean_bookings_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkins_by_hotel_month(spark: SparkSession, folder: str) -> DataFrame:
     """Clean bookings per hotel and check-in month."""
-    return bk.counts_per_month(clean_bookings_rows(spark, folder), ["hotel_id", "date_year", "date_month"])
+    b = Tables(spark, folder).bookings
+    return bk.counts_per_month(b, occ.hotel_stats(b), ["hotel_id", "date_year", "date_month"])
 
 
 def bookings_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Clean bookings per year and month partition."""
-    return bk.counts_per_month(clean_bookings_rows(spark, folder), CLEAN_PARTITIONS)
+    b = Tables(spark, folder).bookings
+    return bk.counts_per_month(b, occ.hotel_stats(b), CLEAN_PARTITIONS)
 
 
 def read_year(spark: SparkSession, clean_folder: str, year: int) -> DataFrame:
-    """One year's clean bookings with the narrow schema, reading only that year's folders."""
+    """One year's clean bookings with the narrow schema, reading only that year's folders; no rows
+    for a year without bookings."""
     cols = [f.name for f in NARROW_BOOKING.fields]
-    df = read_avro(spark, f"{clean_folder.rstrip('/')}/date_year={int(year)}",
+    df = read_avro(spark, clean_folder,
                    schema=T.StructType(NARROW_BOOKING.fields + [T.StructField("date_year", T.IntegerType()),
-                                                                T.StructField("date_month", T.IntegerType())]),
-                   base_path=clean_folder)
-    return df.select(*cols, "date_year")
+                                                                T.StructField("date_month", T.IntegerType())]))
+    return df.where(F.col("date_year") == F.lit(int(year))).select(*cols, "date_year")
 
 
 def bookings_of_year(spark: SparkSession, folder: str, year: int = 2017, out: str | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ from innsight.plans.occupancy import read_clean_bookings, write_clean_bookings
 from innsight.plans.tables import DAILY_WEATHER_TOPIC, Tables
 from innsight.schemas import ENRICHED_BOOKING, HOTEL_WEATHER, SEEDED_BOOKING
 from innsight.session import new_work_dir
-from innsight.sources.catalog import save_bucketed
+from innsight.sources.catalog import drop_table, save_bucketed
 from innsight.sources.files import read_avro
 from innsight.sources.topics import Topic, read_topic_stream
 from innsight.streaming import stays as ss
@@ -61,12 +61,14 @@ class StayChain:
     folder: str
     work: str = ""
     files_per_trigger: int | None = None
+    bytes_per_trigger: str | None = None
     year: int = CURRENT_YEAR
     hotel_source: Topic | None = None
     weather_source: Topic | None = None
     bucket_static: bool = True
     stream_settings: dict = field(default_factory=dict)
     done: set = field(default_factory=set)
+    tables: list = field(default_factory=list)
 
     def __post_init__(self):
         self.work = (self.work or new_work_dir(self.spark, "stay_chain")).rstrip("/")
@@ -75,10 +77,17 @@ class StayChain:
         self.weather_source = self.weather_source or t.weather_topic
 
     def _run(self, start_query) -> None:
-        """Start one stage's query under the stream settings and run it to the end."""
-        with session_settings(self.spark, self.stream_settings):
-            query = start_query()
-        run_to_end(query)
+        """Start one stage's query under the stream settings and run it to the end.
+
+        Catalog entries of the static sides it was joined to are dropped then.
+        """
+        try:
+            with session_settings(self.spark, self.stream_settings):
+                query = start_query()
+            run_to_end(query)
+        finally:
+            while self.tables:
+                drop_table(self.spark, CATALOG_DB, self.tables.pop())
 
     def path(self, name: str) -> str:
         """A folder of this run."""
@@ -91,6 +100,7 @@ class StayChain:
             return df
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         table = f"{name}_{re.sub(r'[^0-9A-Za-z]', '_', self.work.rsplit('/', 1)[-1])}"
+        self.tables.append(table)
         return save_bucketed(df, CATALOG_DB, table, self.path(f"_static/{name}"), keys, buckets)
 
     def checkpoint(self, name: str) -> str:
@@ -136,7 +146,8 @@ class StayChain:
             self.clean()
             hw = self.static_side(self.hotel_weather(), "hotel_weather", ["idPk", "weatherDate"])
             clean = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"),
-                                             files_per_trigger=self.files_per_trigger)
+                                             files_per_trigger=self.files_per_trigger,
+                                             bytes_per_trigger=self.bytes_per_trigger)
             self._run(lambda: ss.start_enriched(self.spark, clean, hw, self.checkpoint("enriched"),
                                          self.path("enriched_bookings")))
             self.done.add("enriched")
@@ -146,7 +157,8 @@ class StayChain:
         """The stay baseline streamed over the enriched bookings, saved as snapshots."""
         if "baseline" not in self.done:
             self.enriched()
-            stream = ss.enriched_stream(self.spark, self.path("enriched_bookings"), self.files_per_trigger)
+            stream = ss.enriched_stream(self.spark, self.path("enriched_bookings"), self.files_per_trigger,
+                                        self.bytes_per_trigger)
             self._run(lambda: ss.start_baseline(self.spark, stream, self.checkpoint("baseline"),
                                          self.path("stay_baseline")))
             self.done.add("baseline")
@@ -157,7 +169,8 @@ class StayChain:
         if "seeded" not in self.done:
             base = self.static_side(self.baseline(), "stay_baseline", ["group_hotel_id"])
             current = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"), year=self.year,
-                                               files_per_trigger=self.files_per_trigger)
+                                               files_per_trigger=self.files_per_trigger,
+                                               bytes_per_trigger=self.bytes_per_trigger)
             self._run(lambda: ss.start_seeded(self.spark, current, base, self.checkpoint("seeded"),
                                        self.path("seeded_bookings")))
             self.done.add("seeded")
@@ -167,7 +180,8 @@ class StayChain:
         """The merged profile streamed over the seeded bookings, saved as snapshots."""
         if "merged" not in self.done:
             self.seeded()
-            stream = ss.seeded_stream(self.spark, self.path("seeded_bookings"), self.files_per_trigger)
+            stream = ss.seeded_stream(self.spark, self.path("seeded_bookings"), self.files_per_trigger,
+                                      self.bytes_per_trigger)
             self._run(lambda: ss.start_merged(self.spark, stream, self.checkpoint("merged"),
                                        self.path("merged_profile")))
             self.done.add("merged")

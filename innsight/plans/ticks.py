@@ -15,11 +15,16 @@ from innsight.streaming import ticks as stt
 from innsight.streaming.runner import run_to_end
 
 
-def parse_ticks(spark: SparkSession, folder: str, mode: str = ot.DROP) -> DataFrame:
-    """Tick lines parsed into time, symbol and value; malformed lines left out in drop mode."""
+def parse_ticks(spark: SparkSession, folder: str, mode: str = ot.FAIL) -> DataFrame:
+    """Tick lines parsed into time, symbol and value; the first malformed line stops the job."""
     return ot.parse_ticks(Tables(spark, folder).tick_lines, mode)
 
 
+def parse_wellformed_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick lines parsed into time, symbol and value; malformed lines are left out."""
+    return parse_ticks(spark, folder, ot.DROP)
+
+
 def tick_lines_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Malformed tick lines written to a quarantine folder."""
     out = out or new_work_dir(spark, "tick_rejects")
@@ -33,16 +38,22 @@ def tick_late_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TickRun:
-    """One streaming run over a deliveries folder, with its checkpoints and outputs."""
+    """One streaming run over a deliveries folder, with its checkpoints and outputs.
+
+    Deliveries are Parquet files of lines, or plain text files with ``text``.
+    """
 
-    def __init__(self, spark: SparkSession, deliveries: str, work: str | None = None, by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, deliveries: str, work: str | None = None, by: tuple[str, ...] = (),
+                 text: bool = False):
         self.spark = spark
         self.deliveries = deliveries
         self.work = (work or new_work_dir(spark, "ticks")).rstrip("/")
         self.by = by
+        self.text = text
 
     def _lines(self) -> DataFrame:
-        return stt.read_tick_deliveries(self.spark, self.deliveries)
+        read = stt.read_tick_text_stream if self.text else stt.read_tick_deliveries
+        return read(self.spark, self.deliveries)
 
     def _run_update(self) -> None:
         run_to_end(stt.start_changelog(self.spark, self._lines(), f"{self.work}/_checkpoints/update",

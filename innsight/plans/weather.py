@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.operators import weather as wx
-from innsight.operators.bookings import narrow
+from innsight.operators.bookings import counted_stays, narrow
+from innsight.operators.occupancy import hotel_stats
 from innsight.plans.occupancy import clean_bookings_rows, hotel_messages
 from innsight.plans.tables import Tables
 from innsight.schemas import ENRICHED_BOOKING, HOTEL_WEATHER
@@ -33,6 +34,11 @@ def decode_hotel_feed(spark: SparkSession, folder: str) -> DataFrame:
     return hotel_messages(spark, folder, with_geohash=True)
 
 
+def current_hotels(spark: SparkSession, folder: str) -> DataFrame:
+    """The current hotel list: each hotel as its newest message has it."""
+    return wx.newest_hotels(read_topic(spark, Tables(spark, folder).hotel_topic))
+
+
 def read_hotel_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Hotel messages decoded by the five-field schema."""
     return hotel_messages(spark, folder, with_geohash=False)
@@ -84,14 +90,25 @@ def enriched_bookings(spark: SparkSession, folder: str, out: str | None = None)
     return read_avro(spark, out, schema=ENRICHED_BOOKING)
 
 
+def clean_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bookings counted per hotel and dates."""
+    b = Tables(spark, folder).bookings
+    return counted_stays(b, hotel_stats(b))
+
+
+def enriched_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bookings counted per hotel and dates, then joined to the weather of the check-in day."""
+    return wx.enriched_counts(clean_stays(spark, folder), hotel_weather_rows(spark, folder))
+
+
 def warm_day_checkins_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched bookings per hotel city and weather day."""
-    return wx.warm_day_checkins_by_city(enriched_bookings_rows(spark, folder))
+    return wx.warm_day_checkins_by_city(enriched_stays(spark, folder))
 
 
 def checkins_by_temperature_band(spark: SparkSession, folder: str, width: float = 5.0) -> DataFrame:
     """Enriched bookings per hotel country and 5-degree band of the day's mean temperature."""
-    return wx.checkins_by_temperature_band(enriched_bookings_rows(spark, folder), width)
+    return wx.checkins_by_temperature_band(enriched_stays(spark, folder), width)
 
 
 def weather_readings_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,13 +55,14 @@ def save_bucketed(df: DataFrame, db: str, name: str, path: str, keys: list[str],
     """Save ``df`` as an external table bucketed and sorted by ``keys`` and return it.
 
     A join on exactly ``keys`` then reads this side without a shuffle; only the
-    other side is hashed into the same number of partitions. This matters for
+    other side is hashed into the same number of partitions. Rows are dealt out
+    by ``keys`` before the write, so each bucket is one file. This matters for
     the static side of a stream-static join, which streaming (having no
     adaptive execution) would otherwise shuffle again in every micro-batch.
     """
     spark = df.sparkSession
     create_database(spark, db)
     drop_table(spark, db, name)
-    (df.write.mode("overwrite").format(fmt).bucketBy(buckets, *keys).sortBy(*keys)
+    (df.repartition(buckets, *keys).write.mode("overwrite").format(fmt).bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", path).saveAsTable(f"`{db}`.`{name}`"))
     return spark.table(f"`{db}`.`{name}`")

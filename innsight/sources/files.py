@@ -6,20 +6,22 @@ name is not always resolvable; the file format class always is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # Options of the hotel CSV files: comma-separated, no header, fields in double
 # quotes, quotes and backslashes escaped with a backslash, null as an empty
-# unquoted field.
+# unquoted field. The reader marks such a field with a control character, so
+# that quoted empty text stays text.
 HOTEL_CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": "\\",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "mode": "PERMISSIVE",
     "multiLine": "false",
@@ -87,10 +89,13 @@ def read_hotels_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def write_hotels_csv(df: DataFrame, path: str) -> None:
     """Write rows as headerless CSV that :func:`read_hotels_csv` reads back unchanged:
-    every string quoted, quotes and backslashes escaped, nulls as empty fields."""
-    (df.write.mode("overwrite")
-     .options(**HOTEL_CSV_OPTIONS)
-     .option("quoteAll", "true")
-     .option("escapeQuotes", "true")
-     .option("charToEscapeQuoteEscaping", "\\")
-     .csv(path))
+    every value quoted, quotes and backslashes escaped, nulls as empty unquoted fields.
+
+    Spark's CSV writer quotes either no nulls or not all values, so the lines
+    are put together here.
+    """
+    def cell(name: str) -> Column:
+        escaped = F.regexp_replace(F.col(name).cast("string"), r'(["\\])', r"\\$1")
+        return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(""))
+
+    df.select(F.concat_ws(",", *[cell(c) for c in df.columns]).alias("value")).write.mode("overwrite").text(path)

@@ -69,9 +69,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if err is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
     return query
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query in ``queries`` to finish; raise the first failure."""
-    for q in queries:
-        run_to_end(q)

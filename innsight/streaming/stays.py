@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.operators.bookings import narrow
-from innsight.operators.stays import (COUNT_COLS, merge_aggs, merged_from_aggregate, profile_aggs,
+from innsight.operators.stays import (COUNT_COLS, counts_by_booking_window, merge_aggs, merged_from_aggregate, profile_aggs,
                                       seeded_bookings, with_stay, with_top_class)
 from innsight.operators.weather import enriched_bookings
 from innsight.schemas import (CLEAN_BOOKING, ENRICHED_BOOKING, MERGED_PROFILE, SEEDED_BOOKING,
@@ -23,27 +24,37 @@ from innsight.schemas import (CLEAN_BOOKING, ENRICHED_BOOKING, MERGED_PROFILE, S
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
 from innsight.streaming.runner import start
+from innsight.streaming.ticks import BatchLog
+
+BOOKING_WINDOW = T.StructType([T.StructField("hotel_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               *(T.StructField(c, T.LongType()) for c in COUNT_COLS)])
 
 
 def read_avro_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None,
-                     base_path: str | None = None) -> DataFrame:
-    """Avro files landing in ``path`` as a stream with a declared schema."""
+                     bytes_per_trigger: str | None = None) -> DataFrame:
+    """Avro files landing in ``path`` as a stream with a declared schema.
+
+    A micro-batch takes up to ``bytes_per_trigger`` (such as ``64g``) or
+    ``files_per_trigger`` files, and all new files if neither is given.
+    """
     reader = spark.readStream.schema(schema).format(AVRO)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if base_path:
-        reader = reader.option("basePath", base_path)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.load(path)
 
 
 def clean_bookings_stream(spark: SparkSession, clean_folder: str, year: int | None = None,
-                          files_per_trigger: int | None = None) -> DataFrame:
+                          files_per_trigger: int | None = None,
+                          bytes_per_trigger: str | None = None) -> DataFrame:
     """The clean-bookings folder as a stream; with ``year``, only that year's rows.
 
     The year is a partition column, so the filter prunes each micro-batch to the
     files under ``date_year=<year>``; other years' files are listed, never read.
     """
-    df = read_avro_stream(spark, clean_folder, CLEAN_BOOKING, files_per_trigger)
+    df = read_avro_stream(spark, clean_folder, CLEAN_BOOKING, files_per_trigger, bytes_per_trigger)
     if year is None:
         return df
     return df.where(F.col("date_year") == F.lit(int(year)))
@@ -58,31 +69,17 @@ def start_enriched(spark: SparkSession, clean: DataFrame, hotel_wx: DataFrame, c
 
 def _baseline_rows(agg: DataFrame) -> DataFrame:
     out = with_top_class(agg, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
-    extra = ["window"] if "window" in agg.columns else []
-    return out.select(*[f.name for f in STAY_BASELINE.fields], *extra)
-
-
-def _grouping(df: DataFrame, key, window: str | None) -> tuple[DataFrame, list]:
-    """Group keys, with a processing-time window of ``window`` when given.
-
-    Rows are stamped with the time they are processed; results then depend on
-    arrival time, so the default is no window.
-    """
-    if window is None:
-        return df, [key]
-    stamped = df.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", window)
-    return stamped, [key, F.window("processed_at", window).alias("window")]
+    return out.select(*[f.name for f in STAY_BASELINE.fields])
 
 
 def start_baseline(spark: SparkSession, enriched: DataFrame, checkpoint: str, snapshots: str,
-                   available_now: bool = True, window: str | None = None) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """The stay baseline over a stream of enriched bookings, one snapshot per micro-batch.
 
-    With no ``window`` the state holds one row per hotel.
+    The state holds one row per hotel.
     """
-    df, keys = _grouping(with_stay(enriched.where(F.col("hotel_id").isNotNull())),
-                         F.col("hotel_id").alias("group_hotel_id"), window)
-    agg = df.groupBy(*keys).agg(*profile_aggs())
+    agg = (with_stay(enriched.where(F.col("hotel_id").isNotNull()))
+           .groupBy(F.col("hotel_id").alias("group_hotel_id")).agg(*profile_aggs()))
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         SnapshotSink(snapshots, fmt=AVRO, prepare=_baseline_rows))
     return start(writer, checkpoint, available_now=available_now)
@@ -100,15 +97,13 @@ def start_seeded(spark: SparkSession, current: DataFrame, baseline: DataFrame, c
 
 
 def start_merged(spark: SparkSession, seeded: DataFrame, checkpoint: str, snapshots: str,
-                 available_now: bool = True, window: str | None = None) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """The merged profile over a stream of seeded bookings, one snapshot per micro-batch.
 
     Baseline counts are equal on every row of a hotel and are taken once
-    (``max``); current counts and children grow with each file. With a
-    processing-time ``window``, each window adds the baseline again.
+    (``max``); current counts and children grow with each file.
     """
-    df, keys = _grouping(with_stay(seeded), F.col("hotel_id"), window)
-    agg = df.groupBy(*keys).agg(*merge_aggs())
+    agg = with_stay(seeded).groupBy("hotel_id").agg(*merge_aggs())
     writer = agg.writeStream.outputMode("complete").foreachBatch(
         SnapshotSink(snapshots, fmt=AVRO, prepare=merged_from_aggregate))
     return start(writer, checkpoint, available_now=available_now)
@@ -118,9 +113,32 @@ def read_merged(spark: SparkSession, snapshots: str) -> DataFrame:
     return read_newest_snapshot(spark, snapshots, MERGED_PROFILE)
 
 
-def seeded_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    return read_avro_stream(spark, folder, SEEDED_BOOKING, files_per_trigger)
+def seeded_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                  bytes_per_trigger: str | None = None) -> DataFrame:
+    return read_avro_stream(spark, folder, SEEDED_BOOKING, files_per_trigger, bytes_per_trigger)
+
+
+def enriched_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                    bytes_per_trigger: str | None = None) -> DataFrame:
+    return read_avro_stream(spark, folder, ENRICHED_BOOKING, files_per_trigger, bytes_per_trigger)
+
+
+def start_booking_windows(spark: SparkSession, bookings: DataFrame, checkpoint: str, log: str,
+                          size: str = "10 minutes", delay: str = "10 minutes",
+                          available_now: bool = True) -> StreamingQuery:
+    """Stay-class counts per hotel and window of booking time, kept while bookings stream in.
+
+    Each micro-batch saves the windows it changed, a replayed one in place of
+    its first try. Windows leave the state once ``delay`` behind the newest
+    booking; later bookings for them are dropped.
+    """
+    counts = counts_by_booking_window(bookings, size, delay)
+    return start(counts.writeStream.outputMode("update").foreachBatch(BatchLog(log)), checkpoint,
+                 available_now=available_now)
 
 
-def enriched_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    return read_avro_stream(spark, folder, ENRICHED_BOOKING, files_per_trigger)
+def read_booking_windows(spark: SparkSession, log: str) -> DataFrame:
+    """The newest counts of every hotel and window."""
+    keys = ["hotel_id", "window_start", "window_end"]
+    newest = F.max_by(F.struct(*COUNT_COLS), "batch_id").alias("newest")
+    return BatchLog(log).read(spark, BOOKING_WINDOW).groupBy(*keys).agg(newest).select(*keys, "newest.*")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from innsight.functions.sums import exact_sum
 from innsight.operators.ticks import DELAY, DROP, WINDOW, parse_ticks
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot, snapshot_path
 from innsight.streaming.runner import SINGLE_STATEFUL_OPERATOR, session_settings, start
@@ -54,7 +55,7 @@ def windowed(lines: DataFrame, mode: str = DROP, size: str = WINDOW, delay: str
     if watermark:
         ticks = ticks.withWatermark("time", delay)
     agg = ticks.groupBy(*by, F.window("time", size).alias("w")).agg(
-        F.sum("value").alias("sum"), F.max("arrival").alias("arrival"))
+        exact_sum("value").alias("sum"), F.max("arrival").alias("arrival"))
     return agg.select("arrival", *by, F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "sum")
 
@@ -84,14 +85,6 @@ class BatchLog:
             return spark.createDataFrame([], full)
 
 
-# Partitions of the window state. Ticks are summed map-side before the state
-# shuffle, so the state stage receives one partial sum per open window (and
-# symbol) from each input task: its size follows the number of open windows,
-# not the tick volume. Raise it for many symbols; it is fixed at a query's
-# first start and kept in its checkpoint.
-STATE_PARTITIONS = 4
-
-
 def _stream_settings(state_partitions: int | None) -> dict[str, str]:
     settings = dict(SINGLE_STATEFUL_OPERATOR)
     if state_partitions:
@@ -102,8 +95,13 @@ def _stream_settings(state_partitions: int | None) -> dict[str, str]:
 def start_changelog(spark: SparkSession, lines: DataFrame, checkpoint: str, log_root: str,
                     by: tuple[str, ...] = (), mode: str = DROP, available_now: bool = True,
                     log_partitions: int | None = None,
-                    state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
-    """Update-mode windowed sums, each micro-batch's changed windows appended to a changelog."""
+                    state_partitions: int | None = None) -> StreamingQuery:
+    """Update-mode windowed sums, each micro-batch's changed windows appended to a changelog.
+
+    The window state has ``state_partitions`` partitions, by default the
+    session's shuffle partitions; the first start fixes the number. A few do
+    for windows alone, as ticks are summed before they move to the state.
+    """
     with session_settings(spark, _stream_settings(state_partitions)):
         writer = (windowed(lines, mode, by=by).writeStream.outputMode("update")
                   .foreachBatch(BatchLog(log_root, log_partitions)))
@@ -140,7 +138,7 @@ def final_values(changelog: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def start_append(spark: SparkSession, lines: DataFrame, checkpoint: str, out: str,
                  mode: str = DROP, available_now: bool = True,
-                 state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append-mode windowed sums written as Parquet files (exactly once via the file sink log)."""
     with session_settings(spark, _stream_settings(state_partitions)):
         writer = (windowed(lines, mode).drop("arrival").writeStream.outputMode("append")
@@ -150,7 +148,7 @@ def start_append(spark: SparkSession, lines: DataFrame, checkpoint: str, out: st
 
 def start_complete(spark: SparkSession, lines: DataFrame, checkpoint: str, snapshots: str,
                    mode: str = DROP, available_now: bool = True,
-                   state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Complete-mode windowed sums saved as one snapshot per micro-batch.
 
     Complete mode keeps every window in state, so no tick is dropped as late;

@@ -60,10 +60,14 @@ def read_daily_weather(spark: SparkSession, snapshots: str) -> DataFrame:
 
 def read_published_daily(spark: SparkSession, topic: Topic, last_batch_only: bool = True) -> DataFrame:
     """Published daily-weather messages decoded: ``weatherDate, geoHash,
-    averageTemperature, key, batch_id``; only the last micro-batch's by default."""
+    averageTemperature, key, batch_id``; only the last micro-batch's by default.
+
+    A micro-batch that was replayed after a failure published its messages
+    again; of messages equal in batch, cell and day, one is returned."""
     msgs = read_topic(spark, topic).select(
         decode(PUBLISHED_DAILY).alias("m"), F.col("key").cast("string").alias("key"))
     out = msgs.select("m.weatherDate", "m.geoHash", "m.averageTemperature", "key", "m.batch_id")
+    out = out.dropDuplicates(["batch_id", "geoHash", "weatherDate"])
     if last_batch_only:
         last = out.agg(F.max("batch_id")).first()[0]
         out = out.where(F.col("batch_id") == F.lit(last))

@@ -25,8 +25,9 @@ def test_hotel_csv_round_trip_keeps_every_value(spark, work):
     df = spark.createDataFrame(AWKWARD_HOTELS, HOTEL)
     write_hotels_csv(df, f"{work}/csv")
     back = ingest.load_hotels_csv(spark, f"{work}/csv", register=False)
-    want = [r if r[4] != "" else r[:4] + (None,) + r[5:] for r in AWKWARD_HOTELS]
-    assert sorted(tuple(r) for r in back.collect()) == sorted(want)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(AWKWARD_HOTELS)
+    lines = [r[0] for r in spark.read.text(f"{work}/csv").collect()]
+    assert '"3","Café 東京 ホテル",,"Kyoto","","35.0","135.0"' in lines
 
 
 def test_hotel_csv_registered_as_external_table(spark, work, sf0001):

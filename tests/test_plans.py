@@ -15,7 +15,7 @@ def executed(df) -> str:
 JOBS = [occupancy.hotel_idle_days, occupancy.booking_idle_gaps, occupancy.checkins_by_city,
         occupancy.clean_bookings_rows, weather.daily_weather, weather.enriched_bookings_rows,
         stays.stay_class_counts, stays.stay_profile_by_country, stays.stay_counts_by_booking_window,
-        ticks.parse_ticks, ticks.tick_late_drops]
+        ticks.parse_wellformed_ticks, ticks.tick_late_drops]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

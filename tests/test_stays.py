@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import stays as st
 from innsight.operators.bookings import narrow
-from innsight.plans.stays import batch_inputs
+from innsight.plans import occupancy, stays, weather
 
 from conftest import rows
 
@@ -32,10 +32,9 @@ def test_top_class_reaches_greatest_count(spark, sf0001):
 
 
 def test_baseline_plus_current_equals_profile_of_both(spark, sf0001):
-    clean, enriched = batch_inputs(spark, sf0001)
-    current = narrow(clean.where(F.col("date_year") == 2017))
-    merged = st.merged_profile_from_parts(current, st.stay_baseline(enriched))
-    both = st.class_profile(narrow(enriched).unionByName(current))
+    merged = stays.merged_stay_profile(spark, sf0001)
+    current = narrow(occupancy.clean_bookings_rows(spark, sf0001).where(F.col("date_year") == 2017))
+    both = st.class_profile(narrow(weather.enriched_bookings_rows(spark, sf0001)).unionByName(current))
     hotels = merged.select("hotel_id")
     want = both.join(hotels, "hotel_id").select("hotel_id", *[F.col(c).alias(c[:-4]) for c in COUNTS])
     assert rows(merged.select("hotel_id", *[c[:-4] for c in COUNTS])) == rows(want)
@@ -43,7 +42,7 @@ def test_baseline_plus_current_equals_profile_of_both(spark, sf0001):
 
 
 def test_merged_from_seeded_equals_merged_from_parts(spark, sf0001):
-    clean, enriched = batch_inputs(spark, sf0001)
-    base = st.stay_baseline(enriched)
-    current = narrow(clean.where(F.col("date_year") == 2017))
-    assert rows(st.merged_profile(st.seeded_bookings(current, base))) == rows(st.merged_profile_from_parts(current, base))
+    base = st.stay_baseline(weather.enriched_stays(spark, sf0001))
+    current = narrow(occupancy.clean_bookings_rows(spark, sf0001).where(F.col("date_year") == 2017))
+    merged = stays.merged_stay_profile(spark, sf0001)
+    assert rows(st.merged_profile(st.seeded_bookings(current, base)), merged.columns) == rows(merged)

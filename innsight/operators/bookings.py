@@ -56,13 +56,14 @@ def counts_per_month(bookings: DataFrame, stats: DataFrame, keys: list[str]) ->
     their own group).
 
     Bookings are counted per hotel and month before they meet the stats, so a
-    hotel with most of the bookings is a few rows by then.
+    hotel with most of the bookings is a few rows by then. The stats hold a
+    hotel once; a semi-join would be moved back below the count.
     """
     ci = parse_day("srch_ci")
     per_hotel = (bookings.where(F.col("hotel_id").isNotNull())
                  .groupBy("hotel_id", F.year(ci).alias("date_year"), F.month(ci).alias("date_month"))
                  .agg(F.count(F.lit(1)).alias("bookings")))
-    clean = per_hotel.join(stats.select("hotel_id"), "hotel_id", "left_semi")
+    clean = per_hotel.join(stats.select("hotel_id"), "hotel_id")
     return clean.groupBy(*keys).agg(F.sum("bookings").alias("bookings"))
 
 
@@ -71,7 +72,7 @@ def counted_stays(bookings: DataFrame, stats: DataFrame) -> DataFrame:
     ``bookings`` and the sum of their ``srch_children_cnt`` (null if all are null)."""
     stays = (bookings.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", "srch_ci", "srch_co")
              .agg(F.count(F.lit(1)).alias("bookings"), F.sum("srch_children_cnt").alias("srch_children_cnt")))
-    return stays.join(stats.select("hotel_id"), "hotel_id", "left_semi")
+    return stays.join(stats.select("hotel_id"), "hotel_id")
 
 
 def narrow(df: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ class StayChain:
     folder: str
     work: str = ""
     files_per_trigger: int | None = None
-    bytes_per_trigger: str | None = None
+    bytes_per_trigger: int | None = None
     year: int = CURRENT_YEAR
     hotel_source: Topic | None = None
     weather_source: Topic | None = None

@@ -32,10 +32,10 @@ BOOKING_WINDOW = T.StructType([T.StructField("hotel_id", T.LongType()), T.Struct
 
 
 def read_avro_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None,
-                     bytes_per_trigger: str | None = None) -> DataFrame:
+                     bytes_per_trigger: int | None = None) -> DataFrame:
     """Avro files landing in ``path`` as a stream with a declared schema.
 
-    A micro-batch takes up to ``bytes_per_trigger`` (such as ``64g``) or
+    A micro-batch takes up to ``bytes_per_trigger`` bytes or
     ``files_per_trigger`` files, and all new files if neither is given.
     """
     reader = spark.readStream.schema(schema).format(AVRO)
@@ -48,7 +48,7 @@ def read_avro_stream(spark: SparkSession, path: str, schema, files_per_trigger:
 
 def clean_bookings_stream(spark: SparkSession, clean_folder: str, year: int | None = None,
                           files_per_trigger: int | None = None,
-                          bytes_per_trigger: str | None = None) -> DataFrame:
+                          bytes_per_trigger: int | None = None) -> DataFrame:
     """The clean-bookings folder as a stream; with ``year``, only that year's rows.
 
     The year is a partition column, so the filter prunes each micro-batch to the
@@ -114,12 +114,12 @@ def read_merged(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def seeded_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
-                  bytes_per_trigger: str | None = None) -> DataFrame:
+                  bytes_per_trigger: int | None = None) -> DataFrame:
     return read_avro_stream(spark, folder, SEEDED_BOOKING, files_per_trigger, bytes_per_trigger)
 
 
 def enriched_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
-                    bytes_per_trigger: str | None = None) -> DataFrame:
+                    bytes_per_trigger: int | None = None) -> DataFrame:
     return read_avro_stream(spark, folder, ENRICHED_BOOKING, files_per_trigger, bytes_per_trigger)
 
 

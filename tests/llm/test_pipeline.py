@@ -1,10 +1,13 @@
 """The corpus pipeline and jobs over tables with odd rows."""
 
 import corpus_pipeline
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.llm import queries
+from innsight.llm import queries, reference_sql
+
+from conftest import rows, sql_rows
 
 
 def test_each_stage_keeps_columns_and_clean_documents(spark, sf0001):
@@ -29,9 +32,9 @@ def test_run_over_tables_with_nulls(spark, odd):
     (queries.judged_pages, "pages"), (queries.duplicate_documents, "documents"), (queries.duplicate_vectors, "embeddings")])
 def test_jobs_return_every_row_of_tables_with_nulls(spark, odd, job, table):
     ids = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id"}[table]
-    rows = spark.read.parquet(f"{odd}/{table}.parquet").select(ids)
+    given = spark.read.parquet(f"{odd}/{table}.parquet").select(ids)
     found = job(spark, odd).select(ids)
-    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in rows.collect())
+    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in given.collect())
 
 
 def test_conversation_digests(spark):
@@ -40,3 +43,10 @@ def test_conversation_digests(spark):
     row = queries.conversation_digests(turns).first()
     assert (row["n_turns"], row["loss_chars"]) == (2, 1)
     assert row["turns_sha256"] == queries._sha256("user\n\nassistant\né\n") and row["loss_sha256"] == queries._sha256("é")
+
+
+def test_duplicate_documents_equal_their_sql(spark, odd):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{odd}/documents.parquet')")
+    found = queries.duplicate_documents(spark, odd)
+    assert rows(found) == sql_rows(con, reference_sql.DUPLICATE_DOCUMENTS, found.columns)

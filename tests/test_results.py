@@ -161,5 +161,6 @@ def test_bucketed_table_has_one_file_per_bucket_and_chain_drops_its_tables(spark
     table = save_bucketed(df, "innsight", "bucket_test", f"{work}/buckets", ["id"], 4)
     assert table.count() == 5000 and len(table.inputFiles()) == 4
     drop_table(spark, "innsight", "bucket_test")
+    before = {t.name for t in spark.catalog.listTables("innsight")}
     assert stays.latest_profile_preview(spark, sf0001, k=5).count() == 5
-    assert not [t for t in spark.catalog.listTables("innsight") if t.name.startswith(("daily_weather_", "hotel_weather_", "stay_baseline_"))]
+    assert {t.name for t in spark.catalog.listTables("innsight")} == before

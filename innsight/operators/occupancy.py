@@ -49,21 +49,18 @@ def _kept(ci: Column, co: Column) -> Column:
     return ci.isNotNull() & co.isNotNull()
 
 
-def _distinct_keys(bookings: DataFrame) -> DataFrame:
-    """Per distinct (hotel, check-in, check-out): copies, and the check-out of the
-    key before it within the same check-in day (null for the day's first key)."""
-    keys = (bookings.select(HOTEL, CI, CO).where(F.col(HOTEL).isNotNull())
+def _counted_keys(bookings: DataFrame) -> DataFrame:
+    """Distinct (hotel, check-in, check-out) with the number of ``copies``."""
+    return (bookings.select(HOTEL, CI, CO).where(F.col(HOTEL).isNotNull())
             .groupBy(HOTEL, CI, CO).agg(F.count(F.lit(1)).alias("copies")))
-    in_day = Window.partitionBy(HOTEL, CI).orderBy(F.col(CO).asc_nulls_first())
-    return (keys.withColumn("day_rank", F.row_number().over(in_day))
-            .withColumn("prev_in_day", F.lag(CO).over(in_day)))
 
 
-def _day_boundaries(keys: DataFrame) -> DataFrame:
-    """Per (hotel, check-in day): the last check-out of the hotel's previous day."""
-    days = keys.groupBy(HOTEL, CI).agg(F.max(CO).alias("last_co"))
-    by_day = Window.partitionBy(HOTEL).orderBy(F.col(CI).asc_nulls_first())
-    return days.select(HOTEL, CI, F.lag("last_co").over(by_day).alias("prev_day_co"))
+def _distinct_keys(bookings: DataFrame) -> DataFrame:
+    """The counted keys with the check-out of the key before within the same check-in
+    day (null for the day's first key)."""
+    in_day = Window.partitionBy(HOTEL, CI).orderBy(F.col(CO).asc_nulls_first())
+    return (_counted_keys(bookings).withColumn("day_rank", F.row_number().over(in_day))
+            .withColumn("prev_in_day", F.lag(CO).over(in_day)))
 
 
 def hotel_stats(bookings: DataFrame) -> DataFrame:
@@ -92,13 +89,13 @@ def hotel_stats(bookings: DataFrame) -> DataFrame:
 def gap_keys(bookings: DataFrame) -> DataFrame:
     """Per kept distinct (hotel, check-in, check-out): ``copies``, the first copy's
     ``prev_checkout`` and ``first_gap``, and ``repeat_gap``, the gap of every further
-    copy (which follows an equal copy)."""
-    keys = _distinct_keys(bookings)
-    bounds = _day_boundaries(keys)
-    kept = keys.where(_kept(F.col(CI), F.col(CO)))
-    prev = F.when(F.col("day_rank") == 1, F.col("prev_day_co")).otherwise(F.col("prev_in_day"))
-    return (kept.join(bounds, [HOTEL, CI], "left")
-            .select(HOTEL, CI, CO, "copies", prev.alias("prev_checkout"))
+    copy (which follows an equal copy).
+
+    The window holds a hotel's distinct pairs of dates, however many bookings it has.
+    """
+    in_hotel = Window.partitionBy(HOTEL).orderBy(F.col(CI).asc_nulls_first(), F.col(CO).asc_nulls_first())
+    return (_counted_keys(bookings).withColumn("prev_checkout", F.lag(CO).over(in_hotel))
+            .where(_kept(F.col(CI), F.col(CO)))
             .withColumn("first_gap", _gap(F.col(CI), F.col("prev_checkout")).cast("int"))
             .withColumn("repeat_gap", _gap(F.col(CI), F.col(CO)).cast("int")))
 
@@ -108,12 +105,11 @@ def idle_gaps(bookings: DataFrame) -> DataFrame:
 
     Per hotel, the gaps sum to its idle days.
     """
-    keys = gap_keys(bookings)
-    firsts = keys.select(HOTEL, CI, CO, "prev_checkout", F.col("first_gap").alias("gap"))
-    more = keys.where(F.col("copies") > 1).select(HOTEL, CI, CO, "repeat_gap", (F.col("copies") - 1).alias("more"))
-    repeats = repeat_rows(more, "more").select(HOTEL, CI, CO, F.col(CO).alias("prev_checkout"),
-                                               F.col("repeat_gap").alias("gap"))
-    return firsts.unionByName(repeats)
+    first = F.struct("prev_checkout", F.col("first_gap").alias("gap"), F.lit(1).cast("long").alias("rows"))
+    repeats = F.struct(F.col(CO).alias("prev_checkout"), F.col("repeat_gap").alias("gap"),
+                       (F.col("copies") - 1).alias("rows"))
+    gaps = gap_keys(bookings).select(HOTEL, CI, CO, F.inline(F.array(first, repeats)))
+    return repeat_rows(gaps, "rows").drop("rows")
 
 
 def idle_days_by_month(bookings: DataFrame) -> DataFrame:

@@ -65,13 +65,25 @@ def stay_baseline(enriched: DataFrame) -> DataFrame:
         "group_hotel_id", "durationSum", *COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
 
 
-def seeded_bookings(current: DataFrame, baseline: DataFrame) -> DataFrame:
+def salted_baseline(baseline: DataFrame, salts: int) -> DataFrame:
+    """Each hotel's baseline once per ``salt`` from 0 to ``salts - 1``."""
+    return baseline.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def seeded_bookings(current: DataFrame, baseline: DataFrame, salts: int = 1) -> DataFrame:
     """Current bookings carrying their hotel's baseline; hotels without one drop out.
 
-    The baseline holds one row per hotel, so every booking appears once.
+    The baseline holds one row per hotel, so every booking appears once. With
+    more than one salt it comes from :func:`salted_baseline`, and a hotel's
+    bookings are dealt out over as many keys; streams need this for busy
+    hotels, as they have no adaptive skew handling.
     """
-    b = baseline.select(*BASELINE_COLS)
-    return (b.join(current, F.col("group_hotel_id") == F.col("hotel_id"), "inner")
+    on = F.col("group_hotel_id") == F.col("hotel_id")
+    if salts > 1:
+        dealt = F.pmod(F.xxhash64(*current.columns), F.lit(salts)).cast("int")
+        current = current.withColumn("booking_salt", dealt)
+        on &= F.col("salt") == F.col("booking_salt")
+    return (baseline.join(current, on, "inner")
             .select(*BASELINE_COLS, "hotel_id", "user_id", "srch_ci", "srch_co", "srch_children_cnt"))
 
 

@@ -44,19 +44,20 @@ def avro_reader_schema(schema=BOOKING, name: str = "booking") -> str:
     })
 
 
-def load_hotels_csv(spark: SparkSession, csv_folder: str, register: bool = True) -> DataFrame:
+def load_hotels_csv(spark: SparkSession, csv_folder: str, register: bool = True, database: str = DATABASE) -> DataFrame:
     """The hotel CSV drop as a typed table, registered as an external table."""
     if register:
-        return catalog.register_table(spark, DATABASE, "hotel", csv_folder, "csv", HOTEL,
+        return catalog.register_table(spark, database, "hotel", csv_folder, "csv", HOTEL,
                                       options=dict(HOTEL_CSV_OPTIONS))
     return read_hotels_csv(spark, csv_folder, HOTEL)
 
 
-def load_bookings_avro(spark: SparkSession, avro_folder: str, register: bool = True) -> DataFrame:
+def load_bookings_avro(spark: SparkSession, avro_folder: str, register: bool = True,
+                       database: str = DATABASE) -> DataFrame:
     """The booking Avro drop read with the 20-field reader schema, registered as an external table."""
     reader_schema = avro_reader_schema()
     if register:
-        return catalog.register_table(spark, DATABASE, "bookings", avro_folder, AVRO, BOOKING,
+        return catalog.register_table(spark, database, "bookings", avro_folder, AVRO, BOOKING,
                                       options={"avroSchema": reader_schema})
     return read_avro(spark, avro_folder, reader_schema_json=reader_schema)
 
@@ -88,7 +89,7 @@ def read_raw_weather(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_weather_by_day(spark: SparkSession, folder: str, out: str | None = None,
-                          raw_path: str | None = None) -> DataFrame:
+                          raw_path: str | None = None, database: str = DATABASE) -> DataFrame:
     """Raw weather readings (declared five-column schema) into the by-day table,
     with the raw and by-day tables registered in the catalog. ``raw_path`` (a
     path or glob) defaults to the folder's weather table."""
@@ -96,9 +97,9 @@ def ingest_weather_by_day(spark: SparkSession, folder: str, out: str | None = No
     raw = read_raw_weather(spark, raw_path)
     out = out or new_work_dir(spark, "weather_by_day")
     load_weather_by_day(spark, raw, out)
-    catalog.register_table(spark, DATABASE, "weather", raw_path, "parquet", WEATHER)
-    catalog.register_table(spark, DATABASE, "weather_by_day", out, "parquet", WEATHER_BY_DAY, partition_by=[DAY])
-    return spark.table(f"{DATABASE}.weather_by_day").select("lng", "lat", "avg_tmpr_c", DAY)
+    catalog.register_table(spark, database, "weather", raw_path, "parquet", WEATHER)
+    catalog.register_table(spark, database, "weather_by_day", out, "parquet", WEATHER_BY_DAY, partition_by=[DAY])
+    return spark.table(f"{database}.weather_by_day").select("lng", "lat", "avg_tmpr_c", DAY)
 
 
 def reload_weather_days(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators.bookings import clean_bookings
 from innsight.operators.occupancy import hotel_stats
+from innsight.operators.stays import salted_baseline
 from innsight.plans.occupancy import read_clean_bookings, write_clean_bookings
 from innsight.plans.tables import DAILY_WEATHER_TOPIC, Tables
 from innsight.schemas import ENRICHED_BOOKING, HOTEL_WEATHER, SEEDED_BOOKING
@@ -54,7 +55,10 @@ class StayChain:
     saves the static side of each stream-static join as a bucketed table; turn
     it off when those sides are small enough to broadcast. ``stream_settings``
     apply while each stage's query starts (for example
-    :data:`~innsight.streaming.runner.ROCKSDB_STATE`).
+    :data:`~innsight.streaming.runner.ROCKSDB_STATE`). ``salts`` is the number
+    of keys that one hotel's bookings are dealt over when they meet the
+    baseline. ``keep_snapshots`` bounds the snapshots kept of each aggregate
+    (None: all).
     """
 
     spark: SparkSession
@@ -67,6 +71,8 @@ class StayChain:
     weather_source: Topic | None = None
     bucket_static: bool = True
     stream_settings: dict = field(default_factory=dict)
+    salts: int = 16
+    keep_snapshots: int | None = None
     done: set = field(default_factory=set)
     tables: list = field(default_factory=list)
 
@@ -126,7 +132,8 @@ class StayChain:
             records = read_topic_stream(self.spark, self.weather_source, self.files_per_trigger)
             self._run(lambda: sw.start_daily_weather(self.spark, records, self.checkpoint("daily_weather"),
                                               self.path("daily_weather"),
-                                              topic=self.daily_topic if publish else None))
+                                              topic=self.daily_topic if publish else None,
+                                              keep=self.keep_snapshots))
             self.done.add("daily")
         return sw.read_daily_weather(self.spark, self.path("daily_weather"))
 
@@ -160,19 +167,20 @@ class StayChain:
             stream = ss.enriched_stream(self.spark, self.path("enriched_bookings"), self.files_per_trigger,
                                         self.bytes_per_trigger)
             self._run(lambda: ss.start_baseline(self.spark, stream, self.checkpoint("baseline"),
-                                         self.path("stay_baseline")))
+                                         self.path("stay_baseline"), keep=self.keep_snapshots))
             self.done.add("baseline")
         return ss.read_baseline(self.spark, self.path("stay_baseline"))
 
     def seeded(self) -> DataFrame:
         """Current-year clean bookings streamed and joined to the newest baseline."""
         if "seeded" not in self.done:
-            base = self.static_side(self.baseline(), "stay_baseline", ["group_hotel_id"])
+            base = self.static_side(salted_baseline(self.baseline(), self.salts), "stay_baseline",
+                                    ["group_hotel_id", "salt"])
             current = ss.clean_bookings_stream(self.spark, self.path("clean_bookings"), year=self.year,
                                                files_per_trigger=self.files_per_trigger,
                                                bytes_per_trigger=self.bytes_per_trigger)
             self._run(lambda: ss.start_seeded(self.spark, current, base, self.checkpoint("seeded"),
-                                       self.path("seeded_bookings")))
+                                       self.path("seeded_bookings"), salts=self.salts))
             self.done.add("seeded")
         return read_avro(self.spark, self.path("seeded_bookings"), schema=SEEDED_BOOKING)
 
@@ -183,7 +191,7 @@ class StayChain:
             stream = ss.seeded_stream(self.spark, self.path("seeded_bookings"), self.files_per_trigger,
                                       self.bytes_per_trigger)
             self._run(lambda: ss.start_merged(self.spark, stream, self.checkpoint("merged"),
-                                       self.path("merged_profile")))
+                                       self.path("merged_profile"), keep=self.keep_snapshots))
             self.done.add("merged")
         return ss.read_merged(self.spark, self.path("merged_profile"))
 

@@ -1,7 +1,8 @@
 """Price-tick jobs over a folder of tables (batch) or a folder of deliveries (stream).
 
 Batch jobs read the tick-line table whole; streaming jobs read deliveries that
-land as one file per delivery, so a delivery is one micro-batch.
+land one after another in the same number of files each, so a delivery is one
+micro-batch.
 """
 
 from __future__ import annotations
@@ -40,20 +41,22 @@ def tick_late_drops(spark: SparkSession, folder: str) -> DataFrame:
 class TickRun:
     """One streaming run over a deliveries folder, with its checkpoints and outputs.
 
-    Deliveries are Parquet files of lines, or plain text files with ``text``.
+    Deliveries are Parquet files of lines, or plain text files with ``text``;
+    each consists of ``files`` files.
     """
 
     def __init__(self, spark: SparkSession, deliveries: str, work: str | None = None, by: tuple[str, ...] = (),
-                 text: bool = False):
+                 text: bool = False, files: int = 1):
         self.spark = spark
         self.deliveries = deliveries
         self.work = (work or new_work_dir(spark, "ticks")).rstrip("/")
         self.by = by
         self.text = text
+        self.files = files
 
     def _lines(self) -> DataFrame:
         read = stt.read_tick_text_stream if self.text else stt.read_tick_deliveries
-        return read(self.spark, self.deliveries)
+        return read(self.spark, self.deliveries, self.files)
 
     def _run_update(self) -> None:
         run_to_end(stt.start_changelog(self.spark, self._lines(), f"{self.work}/_checkpoints/update",

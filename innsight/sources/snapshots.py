@@ -28,14 +28,19 @@ class SnapshotSink:
     """A ``foreachBatch`` function saving each micro-batch's full result as a snapshot.
 
     ``prepare`` turns the aggregate state into the published rows (a final
-    projection or filter that must see the whole result).
+    projection or filter that must see the whole result). With ``keep``, only
+    that many of the snapshots this sink has written stay, the newest always;
+    keep at least two if jobs read them while the stream runs.
     """
 
-    def __init__(self, root: str, fmt: str = AVRO, prepare=None, partitions: int | None = None):
+    def __init__(self, root: str, fmt: str = AVRO, prepare=None, partitions: int | None = None,
+                 keep: int | None = None):
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.prepare = prepare
         self.partitions = partitions
+        self.keep = keep
+        self.written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.prepare(batch) if self.prepare is not None else batch
@@ -46,6 +51,15 @@ class SnapshotSink:
         (spark.createDataFrame([(int(batch_id),)], "batch_id long")
          .withColumn("committed_at", F.current_timestamp())
          .coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}"))
+        self.written = [i for i in self.written if i != batch_id] + [batch_id]
+        while self.keep and len(self.written) > self.keep:
+            _remove(spark, snapshot_path(self.root, self.written.pop(0)))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder`` in whatever store it is in."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def newest_snapshot_id(spark: SparkSession, root: str) -> int | None:

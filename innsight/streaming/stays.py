@@ -73,15 +73,15 @@ def _baseline_rows(agg: DataFrame) -> DataFrame:
 
 
 def start_baseline(spark: SparkSession, enriched: DataFrame, checkpoint: str, snapshots: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, keep: int | None = None) -> StreamingQuery:
     """The stay baseline over a stream of enriched bookings, one snapshot per micro-batch.
 
-    The state holds one row per hotel.
+    The state holds one row per hotel. The newest ``keep`` snapshots stay (None: all).
     """
     agg = (with_stay(enriched.where(F.col("hotel_id").isNotNull()))
            .groupBy(F.col("hotel_id").alias("group_hotel_id")).agg(*profile_aggs()))
     writer = agg.writeStream.outputMode("complete").foreachBatch(
-        SnapshotSink(snapshots, fmt=AVRO, prepare=_baseline_rows))
+        SnapshotSink(snapshots, fmt=AVRO, prepare=_baseline_rows, keep=keep))
     return start(writer, checkpoint, available_now=available_now)
 
 
@@ -90,22 +90,26 @@ def read_baseline(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def start_seeded(spark: SparkSession, current: DataFrame, baseline: DataFrame, checkpoint: str, out: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Current-year bookings streamed and joined to the static baseline, appended as Avro."""
-    writer = seeded_bookings(narrow(current), baseline).writeStream.outputMode("append").format(AVRO)
+                 available_now: bool = True, salts: int = 1) -> StreamingQuery:
+    """Current-year bookings streamed and joined to the static baseline, appended as Avro.
+
+    With ``salts``, the baseline is salted alike, and a busy hotel's bookings are dealt over that many keys.
+    """
+    writer = seeded_bookings(narrow(current), baseline, salts).writeStream.outputMode("append").format(AVRO)
     return start(writer, checkpoint, available_now=available_now, path=out)
 
 
 def start_merged(spark: SparkSession, seeded: DataFrame, checkpoint: str, snapshots: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, keep: int | None = None) -> StreamingQuery:
     """The merged profile over a stream of seeded bookings, one snapshot per micro-batch.
 
     Baseline counts are equal on every row of a hotel and are taken once
-    (``max``); current counts and children grow with each file.
+    (``max``); current counts and children grow with each file. The newest
+    ``keep`` snapshots stay (None: all).
     """
     agg = with_stay(seeded).groupBy("hotel_id").agg(*merge_aggs())
     writer = agg.writeStream.outputMode("complete").foreachBatch(
-        SnapshotSink(snapshots, fmt=AVRO, prepare=merged_from_aggregate))
+        SnapshotSink(snapshots, fmt=AVRO, prepare=merged_from_aggregate, keep=keep))
     return start(writer, checkpoint, available_now=available_now)
 
 

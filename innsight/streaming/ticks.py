@@ -30,7 +30,7 @@ from innsight.streaming.runner import SINGLE_STATEFUL_OPERATOR, session_settings
 def read_tick_deliveries(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Tick-line files landing in ``folder`` as a stream, oldest file first.
 
-    Each delivery is one file, so one file per trigger makes one delivery one
+    With as many files per trigger as a delivery has, each delivery is one
     micro-batch. ``arrival`` comes from the file's ``arrival=<n>`` folder.
     """
     return (spark.readStream.schema("line string, arrival int")
@@ -40,7 +40,7 @@ def read_tick_deliveries(spark: SparkSession, folder: str, files_per_trigger: in
 
 def read_tick_text_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Plain text files of tick lines landing in ``arrival=<n>`` folders, as a stream
-    of ``line, arrival``; one file per trigger makes one delivery one micro-batch."""
+    of ``line, arrival``; as many files per trigger as a delivery has make it one micro-batch."""
     return (spark.readStream.schema("value string, arrival int")
             .option("maxFilesPerTrigger", files_per_trigger)
             .text(folder)

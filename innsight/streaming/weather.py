@@ -29,8 +29,8 @@ class DailyWeatherSink(SnapshotSink):
     """Saves the daily means of each micro-batch as a snapshot and, when a topic
     is given, publishes every group as a message keyed by geohash."""
 
-    def __init__(self, root: str, topic: Topic | None = None):
-        super().__init__(root, fmt=AVRO, prepare=daily_means)
+    def __init__(self, root: str, topic: Topic | None = None, keep: int | None = None):
+        super().__init__(root, fmt=AVRO, prepare=daily_means, keep=keep)
         self.topic = topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,10 +46,11 @@ class DailyWeatherSink(SnapshotSink):
 
 
 def start_daily_weather(spark: SparkSession, weather_records: DataFrame, checkpoint: str, snapshots: str,
-                        topic: Topic | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running daily means over a stream of weather message records."""
+                        topic: Topic | None = None, available_now: bool = True,
+                        keep: int | None = None) -> StreamingQuery:
+    """Running daily means over a stream of weather message records; the newest ``keep`` snapshots stay."""
     sums = daily_sums(decode_weather(weather_records, keep=()))
-    writer = sums.writeStream.outputMode("complete").foreachBatch(DailyWeatherSink(snapshots, topic))
+    writer = sums.writeStream.outputMode("complete").foreachBatch(DailyWeatherSink(snapshots, topic, keep))
     return start(writer, checkpoint, available_now=available_now)
 
 

@@ -18,10 +18,11 @@ from innsight.plans.ticks import TickRun
 from innsight.schemas import BOOKING
 from innsight.sources.catalog import drop_table, save_bucketed
 from innsight.sources.files import AVRO
+from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
 from innsight.sources.topics import Topic, read_topic_stream
 from innsight.streaming import stays as ss
 from innsight.streaming import weather as sw
-from innsight.streaming.runner import run_to_end
+from innsight.streaming.runner import run_to_end, session_settings
 
 DAY, MORNING = dt.date, dt.datetime(2017, 3, 1, 9, 30)
 RECORD = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
@@ -164,3 +165,33 @@ def test_bucketed_table_has_one_file_per_bucket_and_chain_drops_its_tables(spark
     before = {t.name for t in spark.catalog.listTables("innsight")}
     assert stays.latest_profile_preview(spark, sf0001, k=5).count() == 5
     assert {t.name for t in spark.catalog.listTables("innsight")} == before
+
+
+def test_busy_hotel_is_dealt_over_tasks(spark):
+    current = bookings(spark, [(7, "2017-03-01", f"2017-03-{2 + i % 20:02d}") for i in range(500)] + [(9, None, None)])
+    current = current.withColumn("user_id", F.pmod(F.monotonically_increasing_id(), F.lit(997)).cast("int"))
+    baseline = spark.createDataFrame([(7, *[1] * 6, "short_stay"), (8, *[2] * 6, "long_stay")],
+                                     ", ".join(f"{c} {'string' if c.endswith('type') else 'long'}" for c in st.BASELINE_COLS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plain = found(st.seeded_bookings(current, baseline))
+        salted = st.seeded_bookings(current, st.salted_baseline(baseline, 16), salts=16)
+        assert salted.select(F.spark_partition_id()).distinct().count() > 1
+        assert found(salted) == plain and len(plain) == 500
+
+
+def test_sink_keeps_the_newest_snapshots(spark, work):
+    sink = SnapshotSink(f"{work}/kept", fmt="parquet", keep=2)
+    for batch in (0, 1, 1, 2, 3):
+        sink(spark.range(batch), batch)
+    assert read_newest_snapshot(spark, f"{work}/kept", spark.range(1).schema, "parquet").count() == 3
+    left = spark.read.parquet(f"{work}/kept/batch_id=*").select(F.input_file_name().alias("file"))
+    assert {r["file"].split("batch_id=")[1][0] for r in left.collect()} == {"2", "3"}
+
+
+def test_idle_gaps_of_repeated_and_null_dates(spark):
+    rows = [(7, None, "2017-03-02"), (7, "2017-03-05", "2017-03-06"), (7, "2017-03-05", "2017-03-06"), (7, "2017-03-05", None),
+            (7, "2017-03-09", "2017-03-10"), (None, "2017-03-01", "2017-03-02")]
+    gaps = occ.idle_gaps(bookings(spark, rows))
+    assert found(gaps) == [(7, "2017-03-05", "2017-03-06", "2017-03-06", 0), (7, "2017-03-05", "2017-03-06", None, 0),
+                           (7, "2017-03-09", "2017-03-10", "2017-03-06", 3)]
+    assert gaps._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

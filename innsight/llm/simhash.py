@@ -13,12 +13,21 @@ band of bits. Two fingerprints at most ``max_bits`` apart differ in at most
 tree; with ``max_bits + 1`` bands it is 0 and nothing is copied. Only a shard
 that a single band value overfills is split further over all 64 bits, with
 the full radius and its overlap.
+
+The more fingerprints there are, the more bits a band must have to keep its
+shards small. So the bits are cut into more blocks for larger tables, and a
+band is every choice of all but ``max_bits`` blocks: fingerprints that differ
+in ``max_bits`` bits agree on at least one. The trees come from a bounded
+sample; where they would leave a shard too full, it is dealt out further by
+the value of its band, on which linked fingerprints agree.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +44,7 @@ SHARD_ROWS = 2048
 """Fingerprints per shard that the trees aim for."""
 SAMPLE_ROWS = 65536
 """Fingerprints the trees are built from; every fingerprint is searched."""
+MOST_BANDS = 126
 HASH_SEED = 42
 ALL_BITS = (1 << 64) - 1
 BLOCK_BYTES = 1 << 20
@@ -99,17 +109,45 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).alias("id"), row_hash(docs).alias("tie"), simhash(F.col(text_col)).alias("fp"))
 
 
+def band_masks(rows: int, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> list[int]:
+    """Bands of bits, one of which any two fingerprints at most ``max_bits`` apart have in common.
+
+    There are as few as keep ``rows`` evenly spread fingerprints in shards of
+    ``shard_rows``, and never more than ``MOST_BANDS``, beyond which copying costs more
+    than larger shards.
+    """
+    masks: list[int] = []
+    for blocks in range(max_bits + 1, max(65, max_bits + 2)):
+        cuts = [64 * k // blocks for k in range(blocks + 1)]
+        parts = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+        if masks and comb(blocks, max_bits) > MOST_BANDS:
+            break
+        masks = [sum(chosen) for chosen in combinations(parts, blocks - max_bits)]
+        if rows <= shard_rows << min(m.bit_count() for m in masks):
+            break
+    return masks
+
+
 class VantageForest:
-    """One vantage-point tree per band of bits, over a sample of fingerprints."""
+    """One vantage-point tree per band of bits, over a sample of fingerprints.
+
+    ``bands`` cuts the bits into that many bands; by default they are those of
+    :func:`band_masks`.
+    """
 
     def __init__(self, sample: np.ndarray, rows: int, max_bits: int = MAX_BITS, bands: int | None = None,
                  shard_rows: int = SHARD_ROWS):
-        bands = bands or max_bits + 1
         self.max_bits, self.leaves = max_bits, 0
-        self.least = max(8, shard_rows * len(sample) / max(rows, 1))
-        cuts = np.linspace(0, 64, bands + 1).astype(int).tolist()
-        masks = [((1 << hi) - (1 << lo)) for lo, hi in zip(cuts, cuts[1:])]
-        self.trees = [self._grow(np.sort(sample), np.uint64(m), max_bits // bands) for m in masks]
+        wanted = shard_rows * len(sample) / max(rows, 1)
+        self.least = max(8, wanted)
+        self.deals = max(1, round(self.least / wanted)) if wanted else 1
+        """Parts that a shard is dealt into by the value of its band."""
+        if bands:
+            cuts = np.linspace(0, 64, bands + 1).astype(int).tolist()
+            masks, radius = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])], max_bits // bands
+        else:
+            masks, radius = band_masks(rows, max_bits, shard_rows), 0
+        self.trees = [(np.uint64(m), radius, self._grow(np.sort(sample), np.uint64(m), radius)) for m in masks]
 
     def _grow(self, points: np.ndarray, mask: np.uint64, radius: int):
         """A leaf number, or ``(vantage, mask, split, radius, near side, far side)``."""
@@ -130,19 +168,26 @@ class VantageForest:
     def shards(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(shard, position)`` for every shard that each of ``points`` belongs to."""
         shard, position = [], []
-        todo = [(tree, np.arange(len(points))) for tree in self.trees]
+        todo = [(tree, np.arange(len(points)), mask if radius == 0 else None) for mask, radius, tree in self.trees]
         while todo:
-            node, at = todo.pop()
+            node, at, band = todo.pop()
             if isinstance(node, int):
-                shard.append(np.full(len(at), node))
+                part = 0 if band is None else _spread(points[at] & band) % np.uint64(self.deals)
+                shard.append(np.full(len(at), node * self.deals) + np.asarray(part, dtype=np.int64))
                 position.append(at)
             elif len(at):
                 vantage, mask, split, radius, near, far = node
                 d = np.bitwise_count((points[at] ^ vantage) & mask).astype(int)
-                todo += [(near, at[d <= split]), (far, at[d > split - radius])]
+                todo += [(near, at[d <= split], band), (far, at[d > split - radius], band)]
         return np.concatenate(shard), np.concatenate(position)
 
 
+def _spread(values: np.ndarray) -> np.ndarray:
+    """A hash of each of ``values``, equal for equal ones."""
+    mixed = (values ^ values >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(29)
+
+
 def shard_links(points: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """For each point the first point of its group, where points at most ``max_bits`` apart are linked."""
     root = np.arange(len(points))

@@ -42,17 +42,19 @@ class TickRun:
     """One streaming run over a deliveries folder, with its checkpoints and outputs.
 
     Deliveries are Parquet files of lines, or plain text files with ``text``;
-    each consists of ``files`` files.
+    each consists of ``files`` files. ``state_partitions`` is the number of
+    partitions of the window state (None: the session's shuffle partitions).
     """
 
     def __init__(self, spark: SparkSession, deliveries: str, work: str | None = None, by: tuple[str, ...] = (),
-                 text: bool = False, files: int = 1):
+                 text: bool = False, files: int = 1, state_partitions: int | None = None):
         self.spark = spark
         self.deliveries = deliveries
         self.work = (work or new_work_dir(spark, "ticks")).rstrip("/")
         self.by = by
         self.text = text
         self.files = files
+        self.state_partitions = state_partitions
 
     def _lines(self) -> DataFrame:
         read = stt.read_tick_text_stream if self.text else stt.read_tick_deliveries
@@ -60,7 +62,7 @@ class TickRun:
 
     def _run_update(self) -> None:
         run_to_end(stt.start_changelog(self.spark, self._lines(), f"{self.work}/_checkpoints/update",
-                                       f"{self.work}/changelog", by=self.by))
+                                       f"{self.work}/changelog", by=self.by, state_partitions=self.state_partitions))
 
     def changelog(self) -> DataFrame:
         """Run update mode to the end of the deliveries; every emitted row."""
@@ -76,11 +78,13 @@ class TickRun:
     def append(self) -> DataFrame:
         """Run append mode; the windows emitted once the watermark passed them."""
         out = f"{self.work}/append"
-        run_to_end(stt.start_append(self.spark, self._lines(), f"{self.work}/_checkpoints/append", out))
+        run_to_end(stt.start_append(self.spark, self._lines(), f"{self.work}/_checkpoints/append", out,
+                                    state_partitions=self.state_partitions))
         return self.spark.read.schema(stt.WINDOW_SUMS).parquet(out)
 
     def complete(self) -> DataFrame:
         """Run complete mode; the newest full result."""
         snaps = f"{self.work}/complete"
-        run_to_end(stt.start_complete(self.spark, self._lines(), f"{self.work}/_checkpoints/complete", snaps))
+        run_to_end(stt.start_complete(self.spark, self._lines(), f"{self.work}/_checkpoints/complete", snaps,
+                                      state_partitions=self.state_partitions))
         return stt.read_complete(self.spark, snaps)

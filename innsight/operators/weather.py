@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from innsight.functions.dates import parse_day
 from innsight.functions.messages import decimal_value, decoded_fields, value_text
+from innsight.functions.stays import STAY_RANGES, nights
 from innsight.functions.sums import exact_sum
 from innsight.schemas import HOTEL_MESSAGE, HOTEL_MESSAGE_GEO, WEATHER_MESSAGE
 
@@ -118,6 +120,30 @@ def enriched_bookings(clean_narrow: DataFrame, hotel_wx: DataFrame) -> DataFrame
                     "averageTemperature", "idPk", "name", "country", "city", "address"))
 
 
+def stay_weather(bookings: DataFrame, hotels: DataFrame, daily: DataFrame) -> DataFrame:
+    """The weather of each booking's whole stay, check-in and check-out day included.
+
+    One row per booking of 1 to 30 nights and geohash cell of its hotel, with the
+    number of days that have a daily mean, their mean, and the first and last of
+    them; stays without any such day drop out. The weather is worked out once per
+    hotel and dates, so a busy hotel's bookings don't multiply the days joined.
+    """
+    key = ["hotel_id", "srch_ci", "srch_co"]
+    longest = max(high for _, high in STAY_RANGES.values())
+    stays = bookings.where(F.col("hotel_id").isNotNull() & nights().between(1, longest)).select("id", *key)
+    days = stays.select(*key).distinct().withColumn(
+        "day", F.explode(F.sequence(parse_day("srch_ci"), parse_day("srch_co"))))
+    cells = hotels.select(F.col("id").alias("hotel_id"), "geoHash").distinct()
+    means = cells.join(daily, "geoHash").select("hotel_id", "geoHash", parse_day("weatherDate").alias("day"),
+                                                "averageTemperature")
+    weather = days.join(means, ["hotel_id", "day"]).groupBy(*key, "geoHash").agg(
+        F.count("*").alias("weather_days"), F.avg("averageTemperature").alias("mean_temperature"),
+        F.min_by("averageTemperature", "day").alias("first_temperature"),
+        F.max_by("averageTemperature", "day").alias("last_temperature"))
+    return stays.join(weather, key).select("id", *key, "geoHash", "weather_days", "mean_temperature",
+                                           "first_temperature", "last_temperature")
+
+
 def readings_per_day(weather: DataFrame) -> DataFrame:
     """Readings and mean Celsius temperature per day of the by-day weather table."""
     return weather.groupBy("wthr_date").agg(F.count(F.lit(1)).alias("readings"),

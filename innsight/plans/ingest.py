@@ -6,6 +6,8 @@
   ``wthr_date``, without Fahrenheit), so a day's readings are read by
   partition pruning alone. Reloads replace only the days they contain.
 - Hotels and one day's weather are published as JSON messages with a null key.
+- All hotels and readings are published with the geohash cell of their position,
+  as the messages that the occupancy and weather jobs read.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.functions.geohash import geohash
 from innsight.functions.messages import decode, encode
-from innsight.schemas import BOOKING, HOTEL, WEATHER, WEATHER_BY_DAY
+from innsight.schemas import BOOKING, HOTEL, HOTEL_MESSAGE_GEO, WEATHER, WEATHER_BY_DAY
 from innsight.sources import catalog
 from innsight.sources.files import AVRO, HOTEL_CSV_OPTIONS, read_avro, read_hotels_csv, write_partitioned
 from innsight.plans.tables import HOTEL_TOPIC, WEATHER_TOPIC, Tables
@@ -142,6 +145,24 @@ def publish_hotels(spark: SparkSession, folder: str, n: int = 100, topic: Topic
     return _read_published(spark, topic, HOTEL)
 
 
+def enrich_weather_topic(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
+    """Every raw reading published with its geohash cell, as the daily weather job reads it."""
+    topic = topic or Topic(WEATHER_TOPIC, path=new_work_dir(spark, "enrich_weather"))
+    rows = Tables(spark, folder).weather.select(
+        "lng", "lat", F.col(DAY).alias("weather_date"), geohash("lng", "lat").alias("geoHash"),
+        F.col("avg_tmpr_c").alias("temperature"))
+    publish(as_records(rows, encode(*rows.columns)), topic)
+    return _read_published(spark, topic, rows.schema)
+
+
+def enrich_hotel_topic(spark: SparkSession, folder: str, topic: Topic | None = None) -> DataFrame:
+    """Every hotel published with its geohash cell, as the occupancy and hotel weather jobs read it."""
+    topic = topic or Topic(HOTEL_TOPIC, path=new_work_dir(spark, "enrich_hotels"))
+    rows = Tables(spark, folder).hotels.withColumn("geoHash", geohash("longitude", "latitude"))
+    publish(as_records(rows, encode(*HOTEL_MESSAGE_GEO.fieldNames())), topic)
+    return _read_published(spark, topic, HOTEL_MESSAGE_GEO)
+
+
 def _read_published(spark: SparkSession, topic: Topic, schema) -> DataFrame:
     msgs = read_topic(spark, topic).select(decode(schema).alias("m"), F.col("value").cast("string").alias("value"))
     return msgs.select(*[F.col("m").getField(c).alias(c) for c in schema.fieldNames()], "value")

@@ -303,6 +303,15 @@ SELECT country, CAST(floor(averageTemperature / 5.0) * 5.0 AS DOUBLE) AS band_st
   CAST(count(*) AS BIGINT) AS bookings, avg(averageTemperature) AS mean_temperature
 FROM enriched GROUP BY ALL"""
 
+STAY_WEATHER = _with(_HOTEL_MSGS, _WEATHER_MSGS, _HOTEL_WEATHER) + f"""
+SELECT b.id, b.hotel_id, b.srch_ci, b.srch_co, w.geoHash, count(*) AS weather_days,
+  avg(w.averageTemperature) AS mean_temperature, arg_min(w.averageTemperature, w.weatherDate) AS first_temperature,
+  arg_max(w.averageTemperature, w.weatherDate) AS last_temperature
+FROM (SELECT *, row_number() OVER () AS copy FROM bookings WHERE {_NIGHTS} BETWEEN 1 AND 30) b
+JOIN (SELECT DISTINCT idPk, geoHash, weatherDate, averageTemperature FROM hotel_weather) w
+  ON b.hotel_id = w.idPk AND {_day('w.weatherDate')} BETWEEN {_day('b.srch_ci')} AND {_day('b.srch_co')}
+GROUP BY b.copy, b.id, b.hotel_id, b.srch_ci, b.srch_co, w.geoHash"""
+
 WEATHER_READINGS_PER_DAY = """
 SELECT wthr_date, CAST(count(*) AS BIGINT) AS readings, avg(avg_tmpr_c) AS mean_tmpr_c FROM weather GROUP BY wthr_date"""
 
@@ -421,6 +430,7 @@ def reference_sql() -> dict[str, str]:
         "enriched_bookings_stream": ENRICHED_BOOKINGS,
         "warm_day_checkins_by_city": WARM_DAY_CHECKINS_BY_CITY,
         "checkins_by_temperature_band": CHECKINS_BY_TEMPERATURE_BAND,
+        "stay_weather": STAY_WEATHER,
         "weather_readings_per_day": WEATHER_READINGS_PER_DAY,
         "stay_class_per_booking": STAY_CLASS_PER_BOOKING,
         "stay_class_counts": STAY_CLASS_COUNTS,

@@ -111,6 +111,12 @@ def checkins_by_temperature_band(spark: SparkSession, folder: str, width: float
     return wx.checkins_by_temperature_band(enriched_stays(spark, folder), width)
 
 
+def stay_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather guests had over their whole stay: mean, first and last day."""
+    return wx.stay_weather(Tables(spark, folder).bookings, hotel_messages(spark, folder, with_geohash=True),
+                           daily_weather(spark, folder))
+
+
 def weather_readings_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and mean Celsius per day of the raw weather readings."""
     return wx.readings_per_day(Tables(spark, folder).weather)

@@ -106,6 +106,20 @@ def test_baseline_and_temperature_reports_weigh_counted_stays(spark):
     assert sum(row[c] for c in st.COUNT_COLS) == 4
 
 
+def test_weather_of_whole_stays(spark):
+    b = bookings(spark, [(1, *STAYS[0][:3]), (2, *STAYS[0][:3]), (3, 7, "2017-03-05", "2017-03-05"), (4, 7, "2017-03-01", "2017-04-01"),
+                         (5, 7, "2017-03-03", "2017-03-04"), (6, None, "2017-03-01", "2017-03-03"), (7, 8, "2017-03-01", "2017-03-03")],
+                 "id hotel_id srch_ci srch_co")
+    hotels = spark.createDataFrame([(7, "aaaa"), (7, "aaaa"), (7, "bbbb"), (8, None), (None, "aaaa")], "id long, geoHash string")
+    daily = spark.createDataFrame([("2017-03-01", "aaaa", 4.0), ("2017-03-03", "aaaa", 7.0), ("2017-03-02", "bbbb", 1.0),
+                                   ("2017-02-28", "aaaa", 90.0), ("n/a", "aaaa", 90.0)],
+                                  "weatherDate string, geoHash string, averageTemperature double")
+    stay = (7, "2017-03-01", "2017-03-03")
+    assert found(wx.stay_weather(b, hotels, daily)) == [
+        (1, *stay, "aaaa", 2, 5.5, 4.0, 7.0), (1, *stay, "bbbb", 1, 1.0, 1.0, 1.0), (2, *stay, "aaaa", 2, 5.5, 4.0, 7.0),
+        (2, *stay, "bbbb", 1, 1.0, 1.0, 1.0), (5, 7, "2017-03-03", "2017-03-04", "aaaa", 1, 7.0, 7.0, 7.0)]
+
+
 @pytest.mark.parametrize("job", [occupancy.checkins_by_hotel_month, occupancy.bookings_per_month, weather.warm_day_checkins_by_city,
                                  weather.checkins_by_temperature_band])
 def test_counts_join_no_single_bookings(spark, sf0001, job):

@@ -200,8 +200,11 @@ def shard_links(points: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
 
 def fingerprint_groups(fps: DataFrame, max_bits: int = MAX_BITS, bands: int | None = None,
                        shard_rows: int = SHARD_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``(fp, group)`` for every fingerprint linked to a different one; ``group`` is the same for all reachable."""
-    points = saved(fps.select("fp").distinct())
+    """``(fp, group)`` for every fingerprint linked to a different one; ``group`` is the same for all reachable.
+
+    ``fps`` holds each fingerprint once; it is read several times.
+    """
+    points = fps.select("fp")
     sample = points.orderBy(F.xxhash64("fp")).limit(sample_rows).toPandas()["fp"].to_numpy(dtype=np.int64)
     forest = VantageForest(sample.view(np.uint64), points.count(), max_bits, bands, shard_rows)
 
@@ -235,8 +238,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = saved(fingerprints(docs, id_col, text_col, words))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "tie"))
-    by_fp = rows.groupBy("fp").agg(first.alias("first"))
-    placed = saved(by_fp.join(fingerprint_groups(rows, max_bits), "fp", "left")
+    by_fp = saved(rows.groupBy("fp").agg(first.alias("first")))
+    placed = saved(by_fp.join(fingerprint_groups(by_fp, max_bits), "fp", "left")
                    .select("fp", "first", F.coalesce("group", "fp").alias("group")))
     best = placed.groupBy("group").agg(F.min("first").alias("best"))
     placed = placed.join(best, "group").select("fp", F.col("best.id").alias("component_id"),

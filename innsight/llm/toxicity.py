@@ -5,19 +5,19 @@ prefixes, so inflected and compounded forms of an insult share their evidence.
 Filters over one, two and three words in a row are max-pooled over the whole
 text: one insult counts as much in a long text as in a short one. The network
 is trained in numpy on a bounded sample of labelled texts. What raw score
-counts as toxic is calibrated for each language, where the language is
-recognised from the text itself.
+counts as toxic is calibrated for each language on all other labelled texts,
+where the language is recognised from the text itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm.language import LanguageFilter, learn_languages
@@ -35,6 +35,8 @@ PRIOR = 5.0
 """Texts by which the starting evidence of a hashed feature is drawn to none."""
 LEAST_CALIBRATED = 20
 """Toxic texts a language needs for a threshold of its own; others share one."""
+STEPS, FARTHEST = 128, 64
+"""Steps per unit in which raw scores are counted for calibration, and the score from which all count alike."""
 
 # Bytes as hashed: letters in lower case, digits and non-ASCII bytes as they are, other ASCII a space.
 _SEEN = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + list(range(128, 256)),
@@ -150,14 +152,14 @@ def starting_evidence(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return np.log((count[1] + PRIOR * share) / (count[0] + PRIOR * (1 - share)) * (1 - share) / share)
 
 
-def best_threshold(raw: np.ndarray, toxic: np.ndarray, clean_weight: float = 1.0) -> float:
-    """The raw score with the fewest errors on either side, in the middle of the gap it lies in."""
+def best_threshold(raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray | float = 1.0) -> float:
+    """The raw score with the least weight of errors on either side, in the middle of the gap it lies in."""
     order = np.argsort(raw)
-    raw, toxic = raw[order], toxic[order]
-    missed = np.concatenate(([0], np.cumsum(toxic)))
-    blamed = np.concatenate((np.cumsum(~toxic[::-1])[::-1], [0]))
+    raw, missed, blamed = raw[order], (toxic * weight)[order], (~toxic * weight)[order]
+    missed = np.concatenate(([0], np.cumsum(missed)))
+    blamed = np.concatenate((np.cumsum(blamed[::-1])[::-1], [0]))
     edges = np.concatenate(([raw[0] - 2], raw, [raw[-1] + 2]))
-    cost = np.where(np.diff(edges) > 0, missed + clean_weight * blamed, np.inf)
+    cost = np.where(np.diff(edges) > 0, missed + blamed, np.inf)
     k = int(np.argmin(cost))
     return float((edges[k] + edges[k + 1]) / 2)
 
@@ -173,23 +175,28 @@ class ToxicityModel:
         """Scores from 0 to 1; 0.5 and more is toxic."""
         if self.net is None:
             return np.zeros(len(texts))
+        raw, language = self.raw(texts)
+        return 1 / (1 + np.exp(-np.clip(raw - self.thresholds[language], -30, 30)))
+
+    def raw(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Scores before calibration, and the place of each text's language in ``thresholds``."""
         raw = [self.net.raw(*hashed_words(part)) for part in byte_slices(texts, size=1 << 19)]
-        language, _ = self.languages.predict(texts)
-        return 1 / (1 + np.exp(-np.clip(np.concatenate([*raw, []]) - self.thresholds[language], -30, 30)))
+        return np.concatenate([*raw, []]), self.languages.predict(texts)[0]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    lang_col: str = "lang", label_col: str = "toxic",
                    per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """A model from up to ``per_class`` texts of each class; rows without text or label are not learned from.
+    """A network from up to ``per_class`` texts of each class; rows without text or label are not learned from.
 
-    A fifth of the sample is set aside to calibrate the thresholds. Without
-    texts of both classes the model scores every text 0.
+    A fifth of the sample is set aside. With all labelled texts outside the
+    sample it calibrates the thresholds. Without texts of both classes the
+    model scores every text 0.
     """
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
     picked = [known.where(side).orderBy(F.xxhash64("id"), "id").limit(per_class) for side in ("toxic", "NOT toxic")]
-    sample = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-                   .where(F.length("text") <= SAMPLE_CHARS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = saved(texts.where(F.length("text") <= SAMPLE_CHARS)
                    .join(F.broadcast(picked[0].unionByName(picked[1])), "id"))
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,55 +209,88 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     schema = f"text string, id {sample.schema['id'].dataType.simpleString()}, toxic boolean, words binary"
     rows = sample.select("text", "id", "toxic").mapInArrow(hashed, schema)
     languages = learn_languages(sample)
-    shared = (languages.languages, languages.table, languages.false_rate)
-
-    @F.arrow_udf("int")
-    def language(texts: pa.Array) -> pa.Array:
-        return pa.array(LanguageFilter(*shared).predict(texts)[0].astype(np.int32))
-
-    found = rows.select(F.xxhash64("id", "text").alias("order"), "toxic", "words",
-                        language("text").alias("language")).toArrow().sort_by("order")
+    found = rows.select(F.xxhash64("id", "text").alias("order"), "toxic", "words").toArrow().sort_by("order")
     toxic = found["toxic"].to_numpy().astype(bool)
-    texts = [np.frombuffer(w.as_py(), dtype=np.int32).reshape(-1, 1 + len(PREFIXES)) for w in found["words"]]
+    words = [np.frombuffer(w.as_py(), dtype=np.int32).reshape(-1, 1 + len(PREFIXES)) for w in found["words"]]
+    model = ToxicityModel(None, languages, np.zeros(len(languages.languages) + 1))
     if len(set(toxic)) < 2:
-        return ToxicityModel(None, languages, np.zeros(len(languages.languages) + 1))
-    aside = np.arange(len(texts)) % 5 == 0
-    learned = [t for t, a in zip(texts, aside) if not a]
-    net = TextNet(starting_evidence(learned, toxic[~aside]))
-    net.fit(learned, toxic[~aside])
-    return ToxicityModel(net, languages, _thresholds(net, texts, toxic, aside, found["language"].to_numpy(),
-                                                     len(languages.languages)))
-
-
-def _thresholds(net: TextNet, texts: list[np.ndarray], toxic: np.ndarray, aside: np.ndarray, language: np.ndarray,
-                languages: int) -> np.ndarray:
-    """Thresholds by language, from texts set aside; one for all where a language has too few."""
-    if len(set(toxic[aside])) < 2:
-        aside = np.ones(len(texts), dtype=bool)
-    raw = np.concatenate([net.raw(t, np.array([0, len(t)])) for t, a in zip(texts, aside) if a])
-    toxic, language = toxic[aside], language[aside]
-    thresholds = np.full(languages + 1, best_threshold(raw, toxic))
-    for k in range(languages):
+        return model
+    fitted = np.arange(len(words)) % 5 > 0
+    learned = [w for w, f in zip(words, fitted) if f]
+    model.net = TextNet(starting_evidence(learned, toxic[fitted]))
+    model.net.fit(learned, toxic[fitted])
+    counts = _score_counts(texts, known, model, found["order"].to_numpy()[fitted])
+    model.thresholds = _thresholds(counts, len(model.thresholds))
+    return model
+
+
+def _score_counts(texts: DataFrame, known: DataFrame, model: ToxicityModel, fitted: np.ndarray) -> pa.Table:
+    """How many labelled texts there are by language, step of raw score, class, and whether the network was fitted on them.
+
+    ``fitted`` holds the hashes of id and text of those it was fitted on.
+    Texts are scored before their labels are joined, so only scores are shuffled.
+    """
+    shared = _shared(texts.sparkSession, model)
+
+    @F.arrow_udf("struct<language int, step int, fitted boolean>")
+    def place(texts: pa.Array, order: pa.Array) -> pa.Array:
+        raw, language = shared().raw(texts)
+        step = np.floor(np.clip(raw, -FARTHEST, FARTHEST) * STEPS).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(step),
+                                           pa.array(np.isin(order.to_numpy(), fitted))], ["language", "step", "fitted"])
+
+    placed = texts.where("text IS NOT NULL").select("id", place("text", F.xxhash64("id", "text")).alias("place"))
+    return (placed.join(known.where("toxic IS NOT NULL"), "id").select("place.*", "toxic")
+            .groupBy("language", "step", "fitted", "toxic").count().toArrow())
+
+
+def _thresholds(counts: pa.Table, size: int) -> np.ndarray:
+    """Thresholds by language, from texts the network was not fitted on; one for all where a language has too few.
+
+    Those texts are weighted so that each class has its share of all labelled texts.
+    """
+    language, toxic, step, fitted, count = (counts[c].to_numpy() for c in ("language", "toxic", "step", "fitted", "count"))
+    toxic, fresh, raw = toxic.astype(bool), ~fitted.astype(bool), (step + 0.5) / STEPS
+    if len(set(toxic[fresh])) < 2:
+        fresh = np.ones(len(fresh), dtype=bool)
+
+    def best(own: np.ndarray) -> float:
+        share = [count[own & (toxic == side)].sum() / max(count[own & fresh & (toxic == side)].sum(), 1)
+                 for side in (False, True)]
+        used = own & fresh
+        return best_threshold(raw[used], toxic[used], count[used] * np.where(toxic[used], share[1], share[0]))
+
+    thresholds = np.full(size, best(np.ones(len(fresh), dtype=bool)))
+    for k in range(size - 1):
         own = language == k
-        if min(toxic[own].sum(), (~toxic[own]).sum()) >= LEAST_CALIBRATED:
-            thresholds[k] = best_threshold(raw[own], toxic[own])
+        if min(count[own & fresh & toxic].sum(), count[own & fresh & ~toxic].sum()) >= LEAST_CALIBRATED:
+            thresholds[k] = best(own)
     return thresholds
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "score") -> DataFrame:
-    """``docs`` with ``into``: a score from 0 to 1 of the text alone; 0.5 and more is toxic. Null counts as empty."""
-    net = model.net
-    weights = None if net is None else vars(net)
-    shared = docs.sparkSession.sparkContext.broadcast(
+def _shared(spark: SparkSession, model: ToxicityModel) -> Callable[[], ToxicityModel]:
+    """A function that gives the model on any executor."""
+    weights = None if model.net is None else vars(model.net)
+    shared = spark.sparkContext.broadcast(
         (weights, model.languages.languages, model.languages.table, model.languages.false_rate, model.thresholds))
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def restored() -> ToxicityModel:
         weights, *languages, thresholds = shared.value
         net = None
         if weights is not None:
             net = object.__new__(TextNet)
             vars(net).update(weights)
-        return pa.array(ToxicityModel(net, LanguageFilter(*languages), thresholds).score(texts))
+        return ToxicityModel(net, LanguageFilter(*languages), thresholds)
+
+    return restored
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with ``into``: a score from 0 to 1 of the text alone; 0.5 and more is toxic. Null counts as empty."""
+    shared = _shared(docs.sparkSession, model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared().score(texts))
 
     return docs.withColumn(into, score(F.col(text_col)))

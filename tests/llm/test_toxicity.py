@@ -84,6 +84,22 @@ def test_texts_not_learned_from(spark):
     assert score_toxicity(odd.limit(0), model).count() == 0
 
 
+def test_thresholds_follow_the_class_ratio_of_all_labels(spark):
+    # One text in 20 is toxic. Half of those have a word that four times as many clean texts have too.
+    rng, rows = random.Random(7), []
+    for i in range(6000):
+        words = rng.choices(("lime", "salt", "moon", "rain", "tree", "lane"), k=20)
+        if i % 20 == 0:
+            words[rng.randrange(20)] = "zorgwit" if i % 40 else "blarkhead"
+        elif i % 10 == 1:
+            words[rng.randrange(20)] = "blarkhead"
+        rows.append((i, " ".join(words), "xx", int(i % 20 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = learn_toxicity(docs, docs.select("doc_id", "toxic"), per_class=200)
+    found = score_toxicity(docs, model).where("score >= 0.5").groupBy("toxic").count().collect()
+    assert {r["toxic"]: r["count"] for r in found} == {1: 150}
+
+
 def test_one_class_or_no_labels_score_nothing(spark):
     docs = spark.createDataFrame([(1, "a b", "xx"), (2, "c", None)], "doc_id long, text string, lang string")
     for labels in ([], [(1, 0), (2, 0)]):

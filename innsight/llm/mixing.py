@@ -24,6 +24,8 @@ SLICE_BITS = 12
 """Each source is cut into ``2 ** SLICE_BITS`` slices of its shuffled order."""
 TICKS = 4096
 """Steps of virtual time up to the moment when every source has reached its target."""
+ROUNDING = 1e-12
+"""Relative error of computed times and targets that doesn't count."""
 
 
 def repeating_weights(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -100,14 +102,15 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (1,), share: f
 
 
 def _tick(time: Column) -> Column:
-    return F.least(F.floor(time * TICKS), F.lit(2 * TICKS))
+    """The step that ``time`` is in; steps include their end, so that step ``TICKS`` always fits the budget."""
+    return F.least(F.ceil(time * (TICKS * (1 - ROUNDING))), F.lit(2 * TICKS))
 
 
 def _last_tick(copies: DataFrame, budget: float) -> int:
     """The last step of virtual time by which the copies finished hold no more words than the budget."""
     ticks = copies.groupBy(_tick(F.col("time")).alias("tick")).agg(F.sum("size").alias("size"))
     running = ticks.withColumn("sent", F.sum("size").over(Window.orderBy("tick")))
-    last = running.where(F.col("sent") <= budget).agg(F.max("tick")).first()[0]
+    last = running.where(F.col("sent") <= budget * (1 + 2 * ROUNDING)).agg(F.max("tick")).first()[0]
     return -1 if last is None else last
 
 

@@ -46,6 +46,14 @@ def test_each_source_gets_its_target(docs):
     assert again.select("doc_id", F.size("mix.times")).exceptAll(taken.select("doc_id", F.size("mix.times"))).count() == 0
 
 
+def test_small_sources_beside_large_ones_get_their_target(spark):
+    # Two large sources, one of a single document, and one whose last document may be its longest; both go round twice.
+    docs = spark.range(40_000).select("id", F.concat(F.lit("large"), F.col("id") % 2).alias("source"), F.lit(10).alias("size"))
+    small = spark.createDataFrame([(-1, "one", 400), (-2, "two", 900), (-3, "two", 100)], docs.schema)
+    taken = mix(docs.unionByName(small), F.col("size"), (1,), 1.5).where("id < 0")
+    assert {r["id"]: len(r["mix"]["times"]) for r in taken.collect()} == {-1: 2, -2: 2, -3: 2}
+
+
 def test_mix_keeps_shares_from_its_start(docs):
     order = mixed(docs, F.col("size"), (5, 2, 1), 1.5)
     assert order.schema == docs.schema

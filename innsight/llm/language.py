@@ -95,9 +95,8 @@ class LanguageFilter:
             language[at:at + len(part)] = best
             score[at:at + len(part)] = np.clip(known[np.arange(len(part)), best] / np.maximum(total, 1), 0, 1)
             at += len(part)
-        silent = np.array([not (t.is_valid and any(map(str.isalpha, t.as_py())))
-                           for t in texts.filter(pa.array(score == 0))], dtype=bool)
-        language[np.flatnonzero(score == 0)[silent]] = -1
+        silent = ~pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        language[silent], score[silent] = -1, 0
         return language, score
 
 

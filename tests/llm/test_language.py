@@ -48,6 +48,13 @@ def test_new_texts_and_odd_ones(spark, model):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_text_without_letters_has_no_language_even_if_its_grams_are_known(spark):
+    docs = spark.createDataFrame([("lorem … dolor — １２３ amet", "aa")] * 5, "text string, lang string")
+    odd = spark.createDataFrame([("…",), ("— …",), ("１２３",), ("… é",)], "text string")
+    found = [tuple(r["language"]) for r in identify_languages(odd, learn_languages(docs)).collect()]
+    assert found[:3] == [("und", 0.0)] * 3 and found[3][0] == "aa"
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "text string, lang string")
     docs = spark.createDataFrame([("some text",)], "text string")

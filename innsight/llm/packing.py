@@ -2,7 +2,9 @@
 
 A batch is padded to its bucket's length. A histogram of all lengths decides
 the buckets: dynamic programming finds the boundaries with the least padding
-in total. Inside a bucket, documents fill batches up to a token budget.
+in total. Inside a bucket, documents fill batches up to a token budget. They
+are numbered in parts, each going on where the one before ends, so a bucket is
+spread over many tasks and only its last batch is not full.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ BUCKETS = 16
 TOKEN_BUDGET = 65536
 """Padded tokens in a batch."""
 PART_ROWS = 4096
-"""Most documents of a bucket that are put into batches together..."""
+"""Documents of a bucket that are numbered together, at most about so many..."""
 PART_BATCHES = 64
-"""... and most batches that they fill, which bounds a task also where documents are long."""
+"""... and filling about so many batches, which bounds a task also where documents are long."""
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,15 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget:
         "part", F.pmod(at["hash"], F.get(parts, at["bucket"])))
     rows = rows.withColumn(row, at)
     at = F.col(row)
-    place = F.row_number().over(Window.partitionBy(at["bucket"], at["part"]).orderBy(at["hash"])) - 1
+    earlier = Window.partitionBy("bucket").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(at["bucket"].alias("bucket"), at["part"].alias("part")).count()
+              .select(F.struct("bucket", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("docs")).alias(into)))
+    rows = rows.join(before, (at["bucket"] == F.col(into)["bucket"]) & (at["part"] == F.col(into)["part"]))
+    place = F.col(into)["docs"] + F.row_number().over(
+        Window.partitionBy(at["bucket"], at["part"]).orderBy(at["hash"])) - 1
     fits = F.greatest(F.floor(F.lit(token_budget) / F.greatest(at["length"], F.lit(1))), F.lit(1))
     rows = rows.withColumn(into, place)
     return rows.withColumn(into, F.struct(
         at["tokens"].alias("tokens"), at["length"].alias("length"),
-        F.concat_ws("-", at["bucket"], at["part"], F.floor(F.col(into) / fits)).alias("batch"),
+        F.concat_ws("-", at["bucket"], F.floor(F.col(into) / fits)).alias("batch"),
         (F.col(into) % fits).alias("slot"))).drop(row)

@@ -37,6 +37,15 @@ def test_batches(spark):
     assert sum(r["pack"]["length"] for r in rows) < 1.3 * sum(r["pack"]["tokens"] for r in rows)
 
 
+def test_all_batches_but_a_buckets_last_are_full(spark):
+    docs = spark.range(20_000).select("id", (F.col("id") % 8 + 1).alias("n"))
+    packed = pack(docs, F.col("n"), buckets=2, token_budget=8000, part_rows=300)
+    batches = packed.groupBy("pack.length", "pack.batch").count().collect()
+    for length in {r["length"] for r in batches}:
+        sizes = sorted(r["count"] for r in batches if r["length"] == length)
+        assert len(sizes) > 1 and set(sizes[1:]) == {8000 // length} and sizes[0] <= 8000 // length
+
+
 def test_classes_stay_few_and_exact_for_short_lengths(spark):
     docs = spark.range(200_000).withColumn("id", F.col("id") * 1000)
     assert sum(b.docs for b in length_buckets(docs, F.col("id"))) == 200_000

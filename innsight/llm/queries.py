@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import chat, exact_dedup, language, main_text, mixing, packing, simhash, toxicity, url_rules, vector_dedup
-from innsight.llm.text import saved, word_count
+from innsight.llm import (alignment, chat, exact_dedup, language, main_text, mixing, packing, simhash, toxicity, url_rules,
+                          vector_dedup, vector_search, whitening)
+from innsight.llm.text import saved, stored, word_count
 from innsight.session import read_table
 
 MIX_WEIGHTS, MIX_SHARE, MIX_ROUNDS = (5, 2, 1), 1.5, 2
@@ -125,3 +126,32 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's number of near duplicates with its label, and their group."""
     return vector_dedup.vector_groups(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings of highest inner product with every hundredth one, on a grid of 1024 steps a unit."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.grid(F.col("embedding"), 1024).alias("x"))
+    return vector_search.top_matches(vectors, 10, "id % 100 = 0").withColumnRenamed("id", "vec_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 axes of greatest variance, one row each, whitened.
+
+    Embeddings are put on a grid of 64 steps a unit. ``deviation`` is null
+    where it doesn't fit a long.
+    """
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    rows = whitening.whiten(vectors, 16)
+    return rows.select(F.col("id").alias("vec_id"), "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+                       F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers line up in every document, and how usual its links are in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, tokenizers).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", F.size("ends").cast("long").alias("n_groups"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links")
+    return alignment.link_support(stored(aligned, "aligned_tokens")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innsight.session import checkpoint_root
+from innsight.session import checkpoint_root, new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than ASCII white space."""
@@ -43,6 +43,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back: like :func:`saved`, but far smaller."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any case)."""
     taken = {c.lower() for c in df.columns}

@@ -7,8 +7,8 @@ for place the cut inside it. Tokens are linked if their bytes overlap, and
 where both tokenizers cut, a group of linked tokens ends.
 
 No token of either tokenizer goes on past the end of a word into the space
-after it. So texts are cut before single spaces, and a task aligns each
-distinct piece once, many of them in one go, however often it occurs.
+after it. So texts are cut there, and a task aligns each distinct piece once,
+many of them in one go, however often it occurs.
 """
 
 from __future__ import annotations
@@ -33,13 +33,13 @@ COMMON_LINKS = 1 << 17
 """Links, by number of documents, that every task gets a copy of; the others are joined."""
 KEPT_PIECES = 1 << 19
 """Aligned pieces that a task remembers from one slice of texts to the next."""
-BLOCK_CHARS = 1 << 18
+BLOCK_CHARS = 1 << 17
 """Characters of pieces that are tokenized in one go."""
 
 SPACE = "\u2581"
 """What stands for a space in sentencepiece tokens."""
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-_WORD_END = re.compile(r"\S ")
+_WORD_END = re.compile(r"(?<=\S) (?!\Z)")
+_OTHER_SPACE = re.compile(r"\s |^ | \Z")
 _BYTE_TOKEN = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -56,17 +56,13 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(byte[1], 16)]) if byte else piece.replace(SPACE, " ").encode()
 
 
-def byte_cuts(last: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+def byte_cuts(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The byte offset at which each token ends.
 
-    ``last`` is the character at which its span ends, ``at`` the byte offset
-    of every character. A token whose bytes don't fill its span shares a
-    character with others; it ends where its own bytes do.
+    ``ends`` is where its characters end. A token whose bytes don't fill its
+    characters shares one with others; it ends where its own bytes do.
     """
-    cuts = at[last]
-    shared = np.diff(cuts, prepend=0) != sizes
-    cuts[shared] = np.cumsum(sizes)[shared]
-    return cuts
+    return np.where(np.diff(ends, prepend=0) == sizes, ends, np.cumsum(sizes))
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,12 +103,13 @@ def align(a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray,
 
     sizes = {"group": per_piece(both), "link": per_piece(cuts), "a": per_piece(a_cuts), "b": per_piece(b_cuts)}
     texts = pa.ListArray.from_arrays(_offsets(sizes["a"] + sizes["b"]).astype(np.int32), tokens)
-    return sizes | {"groups": pc.binary_join(texts, ""), "length": np.diff(both, prepend=0),
-                    "link_a": a[np.searchsorted(a_cuts, cuts)], "link_b": b[np.searchsorted(b_cuts, cuts)]}
+    found = sizes | {"length": np.diff(both, prepend=0), "link_a": a[np.searchsorted(a_cuts, cuts)],
+                     "link_b": b[np.searchsorted(b_cuts, cuts)]}
+    return {"groups": pc.binary_join(texts, "")} | {k: v.astype(np.int32) for k, v in found.items()}
 
 
-NOTHING = {"groups": pa.array([""]), **{k: np.zeros(1, dtype=np.int64) for k in ("group", "link", "a", "b")},
-           **{k: np.zeros(0, dtype=np.int64) for k in ("length", "link_a", "link_b")}}
+NOTHING = {"groups": pa.array([""]), **{k: np.zeros(1, dtype=np.int32) for k in ("group", "link", "a", "b")},
+           **{k: np.zeros(0, dtype=np.int32) for k in ("length", "link_a", "link_b")}}
 """What :func:`align` returns for a piece without tokens."""
 
 
@@ -133,31 +130,35 @@ class Aligner:
             self.a_bytes[i] = bytes(byte[c] for c in token)
         self.b_bytes = [piece_bytes(p) for p in self.b.id_to_piece(list(range(len(self.b))))]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
-        self.cuts_words = not any(_WORD_END.search(t.decode(errors="replace")) for t in chain(self.a_bytes, self.b_bytes))
+        self.cuts_words = not any(re.search(r"\S ", t.decode(errors="replace")) for t in chain(self.a_bytes, self.b_bytes))
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.wrong: set[int] = set()
+        self.wrong: list[int] = []
         self.known = {k: v[:0] for k, v in NOTHING.items()}
 
     def pieces(self, text: str | None) -> list[str]:
-        """A space and the text, cut where neither tokenizer has a token across; nothing if it is null or empty."""
+        """The text, cut at spaces where neither tokenizer has a token across; nothing if it is null or empty.
+
+        Each piece follows a space, which belongs to its tokens.
+        """
         if not text:
             return []
-        return _BEFORE_WORD.split(" " + text) if self.cuts_words else [" " + text]
+        if not self.cuts_words:
+            return [text]
+        return _WORD_END.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Align the pieces that are not known yet."""
-        parts, block, chars = [self.known], [], 0
-        for piece in set(pieces).difference(self.place):
-            block.append(piece)
-            chars += len(piece)
-            # White space at the end of a piece could join the space that the next one starts with.
-            if chars > BLOCK_CHARS or piece[-1].isspace():
-                parts += self._aligned(block)
-                block, chars = [], 0
-        parts += self._aligned(block)
+        new = list(set(pieces).difference(self.place))
+        # White space at the end of a piece could join the space that the next one starts with.
+        open_ended = [p for p in new if p[-1].isspace()]
+        new = list(set(new).difference(open_ended)) if open_ended else new
+        block = np.cumsum([len(p) for p in new]) // BLOCK_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(new)]
+        parts = [self.known, *chain.from_iterable(self._aligned(new[i:j]) for i, j in zip(cuts, cuts[1:])),
+                 *chain.from_iterable(self._aligned([p]) for p in open_ended)]
         self.known = {k: pa.concat_arrays([p[k] for p in parts]) if k == "groups" else np.concatenate([p[k] for p in parts])
                       for k in NOTHING}
 
@@ -165,20 +166,22 @@ class Aligner:
         """Align pieces in one go; if the tokens don't spell them, each half by itself, down to the pieces at fault."""
         if not block:
             return []
-        text = "".join(block)
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
-        a_ids, b_ids = np.array(a.ids, dtype=np.int64), np.array(b["ids"], dtype=np.int64)
+        text = " ".join(block)
+        a, b = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        a_ids, b_ids = a.ids, [p.id for p in b]
         found = None
-        if b"".join([self.a_bytes[i] for i in a.ids]) == b"".join([self.b_bytes[i] for i in b["ids"]]) == text.encode():
-            at = _offsets(_utf8_sizes(text))
-            a_last, b_last = (np.array(spans)[:, 1] for spans in (a.offsets, b["offsets"]))
-            found = align(a_ids, byte_cuts(a_last, self.a_sizes[a_ids], at), b_ids, byte_cuts(b_last, self.b_sizes[b_ids], at[1:]),
-                          at[np.cumsum([len(p) for p in block])])
+        if (b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids))
+                == (" " + text).encode()):
+            a_ids, b_ids, at = np.array(a_ids), np.array(b_ids), _offsets(_utf8_sizes(" " + text))
+            a_ends = at[np.fromiter(chain.from_iterable(a.offsets), np.int64)[1::2]]
+            b_ends = np.array([p.end for p in b]) + 1
+            found = align(a_ids, byte_cuts(a_ends, self.a_sizes[a_ids]), b_ids, byte_cuts(b_ends, self.b_sizes[b_ids]),
+                          at[np.cumsum([len(p) + 1 for p in block])])
         if found is None and len(block) > 1:
             half = len(block) // 2
             return self._aligned(block[:half]) + self._aligned(block[half:])
         if found is None:
-            self.wrong.add(len(self.place))
+            self.wrong.append(len(self.place))
         self.place.update(zip(block, range(len(self.place), len(self.place) + len(block))))
         return [NOTHING if found is None else found]
 
@@ -204,11 +207,14 @@ def _texts(batches: Iterable[pa.RecordBatch], folder: str | None) -> Iterator[tu
                 tool.forget()
             cut = [tool.pieces(t) for t in texts.to_pylist()]
             tool.learn(chain.from_iterable(cut))
-            places = [[tool.place[p] for p in pieces] for pieces in cut]
+            sizes = np.array([len(p) for p in cut], dtype=np.int64)
+            places = np.fromiter(map(tool.place.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
             if tool.wrong:
-                places = [[] if tool.wrong.intersection(p) else p for p in places]
-            yield (ids, tool, np.fromiter(chain.from_iterable(places), dtype=np.int64),
-                   np.array([len(p) for p in places], dtype=np.int64))
+                text = np.repeat(np.arange(len(cut)), sizes)
+                without = np.unique(text[np.isin(places, tool.wrong)])
+                places = places[~np.isin(text, without)]
+                sizes[without] = 0
+            yield ids, tool, places, sizes
 
 
 def _links(tool: Aligner, places: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -49,23 +49,28 @@ def _kept(ci: Column, co: Column) -> Column:
     return ci.isNotNull() & co.isNotNull()
 
 
-def _counted_keys(bookings: DataFrame) -> DataFrame:
+def counted_keys(bookings: DataFrame) -> DataFrame:
     """Distinct (hotel, check-in, check-out) with the number of ``copies``."""
     return (bookings.select(HOTEL, CI, CO).where(F.col(HOTEL).isNotNull())
             .groupBy(HOTEL, CI, CO).agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _distinct_keys(bookings: DataFrame) -> DataFrame:
-    """The counted keys with the check-out of the key before within the same check-in
+def _distinct_keys(counted: DataFrame) -> DataFrame:
+    """Counted keys with the check-out of the key before within the same check-in
     day (null for the day's first key)."""
     in_day = Window.partitionBy(HOTEL, CI).orderBy(F.col(CO).asc_nulls_first())
-    return (_counted_keys(bookings).withColumn("day_rank", F.row_number().over(in_day))
+    return (counted.withColumn("day_rank", F.row_number().over(in_day))
             .withColumn("prev_in_day", F.lag(CO).over(in_day)))
 
 
 def hotel_stats(bookings: DataFrame) -> DataFrame:
     """``hotel_id, idle_days, checkin_count``: one row per hotel with a kept booking."""
-    keys = _distinct_keys(bookings)
+    return stats_of_keys(counted_keys(bookings))
+
+
+def stats_of_keys(counted: DataFrame) -> DataFrame:
+    """:func:`hotel_stats` from distinct ``hotel_id, srch_ci, srch_co`` and their ``copies``."""
+    keys = _distinct_keys(counted)
     ci, co, n = F.col(CI), F.col(CO), F.col("copies")
     kept = _kept(ci, co)
     # Gaps that do not depend on the previous day: later keys of the day and repeats.
@@ -94,7 +99,7 @@ def gap_keys(bookings: DataFrame) -> DataFrame:
     The window holds a hotel's distinct pairs of dates, however many bookings it has.
     """
     in_hotel = Window.partitionBy(HOTEL).orderBy(F.col(CI).asc_nulls_first(), F.col(CO).asc_nulls_first())
-    return (_counted_keys(bookings).withColumn("prev_checkout", F.lag(CO).over(in_hotel))
+    return (counted_keys(bookings).withColumn("prev_checkout", F.lag(CO).over(in_hotel))
             .where(_kept(F.col(CI), F.col(CO)))
             .withColumn("first_gap", _gap(F.col(CI), F.col("prev_checkout")).cast("int"))
             .withColumn("repeat_gap", _gap(F.col(CI), F.col(CO)).cast("int")))

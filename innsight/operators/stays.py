@@ -7,7 +7,7 @@ streaming queries in :mod:`innsight.streaming.stays`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_utc_time
@@ -65,6 +65,46 @@ def stay_baseline(enriched: DataFrame) -> DataFrame:
         "group_hotel_id", "durationSum", *COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
 
 
+VERSION = "saved_at"
+
+
+def baseline_versions(bookings: DataFrame) -> DataFrame:
+    """The stay profile of every hotel as known at the start of each month (UTC) in which bookings were made.
+
+    One row per hotel and month ``saved_at`` (seconds since 1970), from the
+    bookings made before it; a hotel has none before its first booking. Bookings
+    without a readable ``date_time`` count in none. Bookings are counted per
+    hotel and month once; the versions add these few rows up.
+    """
+    month = F.unix_timestamp(parse_utc_time(F.concat(F.substring("date_time", 1, 7), F.lit("-01 00:00:00"))))
+    timed = bookings.where(parse_utc_time("date_time").isNotNull()).withColumn("month", month)
+    months = sorted(r["month"] for r in timed.select("month").distinct().collect())
+    counts = with_stay(timed.where(F.col("hotel_id").isNotNull())).groupBy("hotel_id", "month").agg(*profile_aggs())
+    in_order = Window.partitionBy("hotel_id").orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = counts.select("hotel_id", "month", F.lead("month").over(in_order).alias("next"),
+                           *[F.sum(c).over(so_far).alias(c) for c in ("durationSum", *COUNT_COLS)])
+    known = F.filter(F.lit(months).cast("array<long>"),
+                     lambda m: (m > F.col("month")) & (m <= F.coalesce(F.col("next"), m)))
+    versions = totals.withColumn(VERSION, F.explode(known)).drop("month", "next")
+    return with_top_class(versions, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
+
+
+def seeded_as_of(bookings: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Each booking with its hotel's row in the newest baseline saved at or before it was made.
+
+    ``baselines`` holds every saved version, told apart by ``saved_at``. Only the
+    times of the versions come to the driver. Hotels not in that baseline drop out.
+    """
+    times = [r[VERSION] for r in baselines.select(VERSION).distinct().collect()]
+    made = F.unix_timestamp(parse_utc_time("date_time"))
+    newest = F.array_max(F.filter(F.lit(times).cast("array<long>"), lambda t: t <= made))
+    booked = bookings.select("id", "hotel_id", "date_time", newest.alias(VERSION))
+    return booked.join(baselines, ["hotel_id", VERSION]).select(
+        "id", "hotel_id", "date_time", F.timestamp_seconds(VERSION).alias("baseline_time"), "durationSum", *COUNT_COLS,
+        "most_popular_stay_cnt", "most_popular_stay_type")
+
+
 def salted_baseline(baseline: DataFrame, salts: int) -> DataFrame:
     """Each hotel's baseline once per ``salt`` from 0 to ``salts - 1``."""
     return baseline.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

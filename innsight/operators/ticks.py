@@ -74,3 +74,18 @@ def late_ticks(ticks: DataFrame, size: str = WINDOW, delay: str = DELAY) -> Data
     """Ticks dropped as late: ``arrival, time, symbol, value, window_start``."""
     return (with_lateness(ticks, size, delay).where("late")
             .select("arrival", "time", "symbol", "value", "window_start"))
+
+
+def price_bars(ticks: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Opening, highest, lowest and closing price and number of ticks per symbol and window,
+    with the close of the symbol's window before (null for its first).
+
+    Of several ticks at the first time the lowest price opens, of several at the last the highest closes.
+    """
+    at = F.struct("time", "value")
+    bars = ticks.groupBy("symbol", F.window("time", size).alias("w")).agg(
+        F.min(at)["value"].alias("open"), F.max("value").alias("high"), F.min("value").alias("low"),
+        F.max(at)["value"].alias("close"), F.count(F.lit(1)).alias("ticks"))
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("w.start"))
+    return bars.select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "open", "high", "low", "close", "ticks", before.alias("previous_close"))

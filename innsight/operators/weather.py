@@ -7,7 +7,7 @@ holding a decimal number. A day's mean is kept only when strictly above zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import parse_day
@@ -64,15 +64,15 @@ def weather_rejects(records: DataFrame) -> DataFrame:
     return weather_triage(records).where(F.col("status") == REJECTED).select("partition", "offset", "raw")
 
 
-def daily_sums(decoded: DataFrame) -> DataFrame:
-    """Per (geoHash, weather_date): sum and number of counting temperatures.
+def daily_sums(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Per (geoHash, weather_date): sum and number of counting temperatures, and ``more`` aggregates.
 
     Sums and counts are what a streaming aggregate keeps as state; the mean is
     taken from them after the aggregate.
     """
     d = with_reading(decoded)
     return (d.groupBy("geoHash", "weather_date")
-            .agg(exact_sum("reading").alias("reading_sum"), F.count("reading").alias("reading_count")))
+            .agg(exact_sum("reading").alias("reading_sum"), F.count("reading").alias("reading_count"), *more))
 
 
 def daily_means(sums: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.geohash import geohash
 from innsight.functions.messages import decode, encode
+from innsight.operators.weather import newest_hotels
 from innsight.schemas import BOOKING, HOTEL, HOTEL_MESSAGE_GEO, WEATHER, WEATHER_BY_DAY
 from innsight.sources import catalog
 from innsight.sources.files import AVRO, HOTEL_CSV_OPTIONS, read_avro, read_hotels_csv, write_partitioned
@@ -163,6 +164,35 @@ def enrich_hotel_topic(spark: SparkSession, folder: str, topic: Topic | None = N
     return _read_published(spark, topic, HOTEL_MESSAGE_GEO)
 
 
+CHANGE_FIELDS = ("name", "country", "city", "address", "geoHash")
+
+
+def publish_hotel_changes(spark: SparkSession, folder: str, topic: Topic | None = None, quarantine: str | None = None) -> DataFrame:
+    """Hotels of the list that are new or differ from their newest message, published to the hotel topic.
+
+    Returns each published hotel with its ``change`` (``new`` or ``changed``) and
+    the partition and offset of its message. Rows that agree in all fields count
+    as one; hotels whose rows don't agree are written to ``quarantine`` instead.
+    Hotels without id are left out.
+    """
+    work = new_work_dir(spark, "hotel_changes")
+    topic = topic or Topic(HOTEL_TOPIC, path=f"{work}/topic")
+    listed = (Tables(spark, folder).hotels.where(F.col("id").isNotNull()).withColumn("geoHash", geohash("longitude", "latitude"))
+              .select("id", F.struct(*CHANGE_FIELDS).alias("hotel")))
+    hotels = listed.groupBy("id").agg(F.min("hotel").alias("hotel"), F.max("hotel").alias("other"))
+    agree = F.col("hotel").eqNullSafe(F.col("other"))
+    (listed.join(hotels.where(~agree).select("id"), "id", "left_semi").distinct().select("id", "hotel.*")
+     .write.mode("overwrite").parquet(quarantine or f"{work}/quarantine"))
+    known = newest_hotels(read_topic(spark, topic)).select("id", F.struct(*CHANGE_FIELDS).alias("known"))
+    change = F.when(F.col("known").isNull(), "new").when(~F.col("known").eqNullSafe(F.col("hotel")), "changed")
+    changes = f"{work}/changes"
+    (hotels.where(agree).select("id", "hotel").join(known, "id", "left")
+     .withColumn("change", change).where("change IS NOT NULL").select("id", "change", "hotel.*").write.parquet(changes))
+    changed = spark.read.parquet(changes)
+    publish(as_records(changed, encode(*HOTEL_MESSAGE_GEO.fieldNames())), topic)
+    return changed.join(newest_hotels(read_topic(spark, topic)).select("id", "partition", "offset"), "id")
+
+
 def _read_published(spark: SparkSession, topic: Topic, schema) -> DataFrame:
     msgs = read_topic(spark, topic).select(decode(schema).alias("m"), F.col("value").cast("string").alias("value"))
     return msgs.select(*[F.col("m").getField(c).alias(c) for c in schema.fieldNames()], "value")

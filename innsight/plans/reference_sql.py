@@ -285,6 +285,21 @@ WHERE geoHash IS NULL OR weather_date IS NULL OR reading IS NULL"""
 
 DAILY_WEATHER = _with(_WEATHER_MSGS) + "\nSELECT weatherDate, geoHash, averageTemperature FROM daily"
 
+DAILY_WEATHER_CHANGES = _with(_WEATHER_MSGS.replace('SELECT "partition", "offset",', 'SELECT "partition", "offset", timestamp,')) + """,
+readings AS (
+  SELECT strftime(timestamp, '%Y-%m') AS month, weather_date, geoHash, reading FROM weather_msgs WHERE reading IS NOT NULL
+),
+touched AS (SELECT DISTINCT month, weather_date, geoHash FROM readings),
+means AS (
+  SELECT t.*, avg(r.reading) AS mean FROM touched t JOIN readings r
+    ON r.weather_date IS NOT DISTINCT FROM t.weather_date AND r.geoHash IS NOT DISTINCT FROM t.geoHash AND r.month <= t.month
+  GROUP BY ALL
+),
+steps AS (SELECT *, lag(mean) OVER (PARTITION BY weather_date, geoHash ORDER BY month) AS before FROM means)
+SELECT month, weather_date AS weatherDate, geoHash, CASE WHEN mean > 0 THEN 'set' ELSE 'withdrawn' END AS change,
+  CASE WHEN mean > 0 THEN mean END AS averageTemperature
+FROM steps WHERE mean > 0 OR before > 0"""
+
 HOTEL_WEATHER = _with(_HOTEL_MSGS, _WEATHER_MSGS, _HOTEL_WEATHER) + "\nSELECT * FROM hotel_weather"
 
 HOTELS_WITHOUT_WEATHER = _with(_HOTEL_MSGS, _WEATHER_MSGS) + """
@@ -294,6 +309,8 @@ WHERE geoHash IS NULL OR geoHash NOT IN (SELECT geoHash FROM daily WHERE geoHash
 ENRICHED_BOOKINGS = _with(_GAPS, _CLEAN, _HOTEL_MSGS, _WEATHER_MSGS, _HOTEL_WEATHER, _ENRICHED) + \
     "\nSELECT * FROM enriched"
 
+ENRICHED_BOOKINGS_BY_DAY = ENRICHED_BOOKINGS + f" WHERE {_day('srch_ci')} IS NOT NULL"
+
 WARM_DAY_CHECKINS_BY_CITY = _with(_GAPS, _CLEAN, _HOTEL_MSGS, _WEATHER_MSGS, _HOTEL_WEATHER, _ENRICHED) + """
 SELECT city, weatherDate, CAST(count(*) AS BIGINT) AS bookings, avg(averageTemperature) AS mean_temperature
 FROM enriched GROUP BY city, weatherDate"""
@@ -325,6 +342,46 @@ counts AS (
 )
 SELECT *, {_top([c + '_cnt' for c in _CLASSES], 'most_popular_stay_cnt', 'most_popular_stay_type')} FROM counts"""
 
+_BOOKED_AT = "CAST(try_strptime(date_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)"
+
+IDLE_DAYS_AS_BOOKED = f"""
+WITH booked AS (
+  SELECT hotel_id, srch_ci, srch_co, coalesce(strftime({_BOOKED_AT}, '%Y-%m'), 'none') AS month FROM bookings
+  WHERE hotel_id IS NOT NULL
+),
+deliveries AS (SELECT DISTINCT hotel_id, month FROM booked),
+ordered AS (
+  SELECT d.month, b.hotel_id, b.srch_ci, b.srch_co,
+    lag(b.srch_co) OVER (PARTITION BY b.hotel_id, d.month ORDER BY b.srch_ci ASC NULLS FIRST, b.srch_co ASC NULLS FIRST) AS prev_checkout
+  FROM deliveries d JOIN booked b ON b.hotel_id = d.hotel_id AND b.month <= d.month
+)
+SELECT nullif(month, 'none') AS month, hotel_id,
+  CAST(sum(greatest(coalesce(date_diff('day', {_day('prev_checkout')}, {_day('srch_ci')}), 0), 0)) AS BIGINT) AS idle_days,
+  CAST(count(*) AS BIGINT) AS checkin_count
+FROM ordered WHERE srch_ci IS NOT NULL AND srch_co IS NOT NULL GROUP BY ordered.month, hotel_id"""
+
+STAY_PROFILE_BY_ARRIVAL_WINDOW = _with(_STAYS) + f""",
+counts AS (
+  SELECT hotel_id, time_bucket(INTERVAL 10 MINUTE, TIMESTAMP '2018-01-01' + INTERVAL 2 MINUTE * (((id % 12) + 12) % 12),
+      TIMESTAMP '1970-01-01') AS window_start,
+    CAST(sum(nights) AS BIGINT) AS durationSum, {_counts()}
+  FROM stays WHERE hotel_id IS NOT NULL GROUP BY ALL
+)
+SELECT *, window_start + INTERVAL 10 MINUTE AS window_end,
+  {_top([c + '_cnt' for c in _CLASSES], 'most_popular_stay_cnt', 'most_popular_stay_type')} FROM counts"""
+
+SEEDED_BOOKINGS_AS_OF = _with(_STAYS) + f""",
+timed AS (SELECT *, date_trunc('month', {_BOOKED_AT}) AS month FROM stays WHERE {_BOOKED_AT} IS NOT NULL),
+baselines AS (
+  SELECT m.month AS saved, hotel_id, CAST(sum(nights) AS BIGINT) AS durationSum, {_counts()}
+  FROM (SELECT DISTINCT month FROM timed) m JOIN timed t ON t.month < m.month
+  WHERE hotel_id IS NOT NULL GROUP BY m.month, hotel_id
+)
+SELECT t.id, t.hotel_id, t.date_time, CAST(b.saved AS TIMESTAMP) AS baseline_time,
+  b.durationSum, {', '.join(f'b.{c}_cnt' for c in _CLASSES)},
+  {_top([f'b.{c}_cnt' for c in _CLASSES], 'most_popular_stay_cnt', 'most_popular_stay_type')}
+FROM timed t JOIN baselines b ON t.hotel_id = b.hotel_id AND t.month = b.saved"""
+
 STAY_PROFILE_BY_COUNTRY = _with(_STAYS, _HOTEL_MSGS) + f"""
 SELECT h.country, {_counts(cls='s.stay_type')}
 FROM stays s JOIN hotel_msgs h ON s.hotel_id = h.id GROUP BY h.country"""
@@ -373,6 +430,14 @@ SELECT t.arrival, t.window_start, t.window_end,
   (SELECT sum(k.value) FROM kept k WHERE k.window_start = t.window_start AND k.arrival <= t.arrival) AS sum
 FROM touched t"""
 
+TICK_PRICE_BARS = _with(_TICKS) + """,
+bars AS (
+  SELECT symbol, window_start, window_end, arg_min(value, (time, value)) AS open, max(value) AS high, min(value) AS low,
+    arg_max(value, (time, value)) AS close, count(*) AS ticks
+  FROM tick_windows GROUP BY symbol, window_start, window_end
+)
+SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY window_start) AS previous_close FROM bars"""
+
 TICK_WINDOW_APPEND = _with(_TICKS) + """
 SELECT window_start, window_end, sum(value) AS sum FROM kept
 WHERE window_end <= (SELECT max(time) FROM ticks) - INTERVAL 500 MILLISECOND
@@ -401,6 +466,7 @@ def reference_sql() -> dict[str, str]:
         "hotel_idle_days": HOTEL_IDLE_DAYS,
         "booking_idle_gaps": BOOKING_IDLE_GAPS,
         "idle_days_by_month": IDLE_DAYS_BY_MONTH,
+        "idle_days_as_booked": IDLE_DAYS_AS_BOOKED,
         "top_hotels_by_checkins": TOP_HOTELS_BY_CHECKINS,
         "checkins_by_city": CHECKINS_BY_CITY,
         "checkins_by_country": CHECKINS_BY_COUNTRY,
@@ -422,12 +488,14 @@ def reference_sql() -> dict[str, str]:
         "daily_weather_stream": DAILY_WEATHER,
         "daily_weather_restart": DAILY_WEATHER,
         "daily_weather_batches": DAILY_WEATHER,
+        "daily_weather_changes": DAILY_WEATHER_CHANGES,
         "hotel_weather": HOTEL_WEATHER,
         "hotel_weather_stream": HOTEL_WEATHER,
         "hotel_weather_restart": HOTEL_WEATHER,
         "hotels_without_weather": HOTELS_WITHOUT_WEATHER,
         "enriched_bookings": ENRICHED_BOOKINGS,
         "enriched_bookings_stream": ENRICHED_BOOKINGS,
+        "enriched_bookings_live": ENRICHED_BOOKINGS_BY_DAY,
         "warm_day_checkins_by_city": WARM_DAY_CHECKINS_BY_CITY,
         "checkins_by_temperature_band": CHECKINS_BY_TEMPERATURE_BAND,
         "stay_weather": STAY_WEATHER,
@@ -437,6 +505,8 @@ def reference_sql() -> dict[str, str]:
         "stay_profile_by_country": STAY_PROFILE_BY_COUNTRY,
         "stay_profile_by_city": STAY_PROFILE_BY_CITY,
         "stay_counts_by_booking_window": STAY_COUNTS_BY_BOOKING_WINDOW,
+        "stay_profile_by_arrival_window": STAY_PROFILE_BY_ARRIVAL_WINDOW,
+        "seeded_bookings_as_of": SEEDED_BOOKINGS_AS_OF,
         "stay_baseline": STAY_BASELINE,
         "stay_baseline_stream": STAY_BASELINE,
         "seeded_bookings": SEEDED_BOOKINGS,
@@ -452,6 +522,9 @@ def reference_sql() -> dict[str, str]:
         "tick_window_sums": TICK_WINDOW_SUMS,
         "tick_window_restart": TICK_WINDOW_SUMS,
         "tick_window_changelog": TICK_WINDOW_CHANGELOG,
+        "compact_tick_changelog": TICK_WINDOW_CHANGELOG,
+        "late_ticks_stream": TICK_LATE_DROPS,
+        "tick_price_bars": TICK_PRICE_BARS,
         "tick_window_append": TICK_WINDOW_APPEND,
         "tick_window_complete": TICK_WINDOW_COMPLETE,
         "tick_sums_by_symbol_window": TICK_SUMS_BY_SYMBOL_WINDOW,

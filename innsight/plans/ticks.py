@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight.operators import ticks as ot
 from innsight.plans.tables import Tables
 from innsight.session import new_work_dir
+from innsight.sources.batch_log import BatchLog
 from innsight.streaming import ticks as stt
 from innsight.streaming.runner import run_to_end
 
@@ -38,6 +39,11 @@ def tick_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     return ot.late_ticks(ot.parse_ticks(Tables(spark, folder).tick_lines, ot.DROP))
 
 
+def tick_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening, highest, lowest and closing prices per symbol and 10-second window."""
+    return ot.price_bars(ot.parse_ticks(Tables(spark, folder).tick_lines, ot.DROP))
+
+
 class TickRun:
     """One streaming run over a deliveries folder, with its checkpoints and outputs.
 
@@ -75,6 +81,19 @@ class TickRun:
         return stt.final_values(stt.read_changelog(self.spark, f"{self.work}/changelog", self.by,
                                                    with_batch_id=True), self.by)
 
+    def compacted(self) -> DataFrame:
+        """Run update mode, then merge the changelog's small files; every emitted row."""
+        self._run_update()
+        log = f"{self.work}/changelog"
+        BatchLog(log).compact(self.spark, stt.changelog_schema(self.by))
+        return stt.read_changelog(self.spark, log, self.by)
+
+    def late(self) -> DataFrame:
+        """The ticks that come too late for their window."""
+        root = f"{self.work}/late"
+        run_to_end(stt.start_late_ticks(self.spark, self._lines(), f"{self.work}/_checkpoints/late", root))
+        return stt.read_late_ticks(self.spark, root)
+
     def append(self) -> DataFrame:
         """Run append mode; the windows emitted once the watermark passed them."""
         out = f"{self.work}/append"

@@ -10,6 +10,9 @@ whose log makes them exactly once across restarts.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,14 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 from innsight.operators.bookings import narrow
 from innsight.operators.stays import (COUNT_COLS, counts_by_booking_window, merge_aggs, merged_from_aggregate, profile_aggs,
                                       seeded_bookings, with_stay, with_top_class)
+from innsight.functions.dates import parse_day
 from innsight.operators.weather import enriched_bookings
 from innsight.schemas import (CLEAN_BOOKING, ENRICHED_BOOKING, MERGED_PROFILE, SEEDED_BOOKING,
                               STAY_BASELINE)
+from innsight.sources.batch_log import BatchLog
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
 from innsight.streaming.runner import start
-from innsight.streaming.ticks import BatchLog
 
+ARRIVAL_WINDOW = T.StructType([T.StructField("hotel_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               *(T.StructField(c, T.LongType()) for c in ("durationSum", *COUNT_COLS))])
 BOOKING_WINDOW = T.StructType([T.StructField("hotel_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
                                T.StructField("window_end", T.TimestampType()),
                                *(T.StructField(c, T.LongType()) for c in COUNT_COLS)])
@@ -67,6 +74,27 @@ def start_enriched(spark: SparkSession, clean: DataFrame, hotel_wx: DataFrame, c
     return start(writer, checkpoint, available_now=available_now, path=out)
 
 
+LEAD = "7 days"
+
+
+def start_enriched_live(spark: SparkSession, clean: DataFrame, hotel_wx: DataFrame, checkpoint: str, out: str,
+                        lead: str = LEAD, available_now: bool = True) -> StreamingQuery:
+    """Clean bookings and hotel weather joined while both stream in, appended as Avro.
+
+    Both arrive by day (check-in and weather day), neither more than ``lead``
+    ahead of the other. A row waits for partners of its day until both streams
+    are ``lead`` past it, then leaves the state; later ones are dropped. Rows
+    without a readable day are left out.
+    """
+    bookings = narrow(clean).withColumn("stay_day", parse_day("srch_ci").cast("timestamp")).where("stay_day IS NOT NULL")
+    weather = hotel_wx.withColumn("weather_day", parse_day("weatherDate").cast("timestamp")).where("weather_day IS NOT NULL")
+    joined = bookings.withWatermark("stay_day", lead).join(
+        weather.withWatermark("weather_day", lead),
+        (F.col("hotel_id") == F.col("idPk")) & (F.col("stay_day") == F.col("weather_day")))
+    writer = joined.select(*ENRICHED_BOOKING.fieldNames()).writeStream.outputMode("append").format(AVRO)
+    return start(writer, checkpoint, available_now=available_now, path=out)
+
+
 def _baseline_rows(agg: DataFrame) -> DataFrame:
     out = with_top_class(agg, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")
     return out.select(*[f.name for f in STAY_BASELINE.fields])
@@ -146,3 +174,50 @@ def read_booking_windows(spark: SparkSession, log: str) -> DataFrame:
     keys = ["hotel_id", "window_start", "window_end"]
     newest = F.max_by(F.struct(*COUNT_COLS), "batch_id").alias("newest")
     return BatchLog(log).read(spark, BOOKING_WINDOW).groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
+class ArrivalProfileSink:
+    """A ``foreachBatch`` function counting stay classes per hotel and window of processing time.
+
+    All rows of a micro-batch carry the time it was first processed. That time
+    is logged before anything else, so a replay counts into the same window and
+    replaces what its first try counted. Nothing is kept in state: each
+    micro-batch logs its own counts, and readers add them up.
+
+    ``clock`` gives the time in seconds since 1970 for a micro-batch's id, by
+    default that of the machine.
+    """
+
+    def __init__(self, root: str, size: str = "10 minutes", clock: Callable[[int], float] | None = None):
+        self.times, self.counts = BatchLog(f"{root}/times", 1), BatchLog(f"{root}/counts")
+        self.size = size
+        self.clock = clock or (lambda batch_id: time.time())
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = self.times.read(spark, ARRIVAL_TIME).where(F.col("batch_id") == batch_id).first()
+        at = seen["seconds"] if seen else float(self.clock(batch_id))
+        if not seen:
+            self.times(spark.createDataFrame([(at,)], ARRIVAL_TIME), batch_id)
+        counts = (with_stay(batch.where(F.col("hotel_id").isNotNull())).withColumn("arrived_at", F.lit(at).cast("timestamp"))
+                  .groupBy("hotel_id", F.window("arrived_at", self.size).alias("w")).agg(*profile_aggs()))
+        self.counts(counts.select("hotel_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                  "durationSum", *COUNT_COLS), batch_id)
+
+
+ARRIVAL_TIME = T.StructType([T.StructField("seconds", T.DoubleType())])
+
+
+def start_arrival_windows(spark: SparkSession, bookings: DataFrame, checkpoint: str, root: str, size: str = "10 minutes",
+                          clock: Callable[[int], float] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stay profiles per hotel and window of processing time, kept while bookings stream in."""
+    return start(bookings.writeStream.foreachBatch(ArrivalProfileSink(root, size, clock)), checkpoint,
+                 available_now=available_now)
+
+
+def read_arrival_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The stay profile of every hotel and window of processing time."""
+    keys = ["hotel_id", "window_start", "window_end"]
+    sums = [F.sum(c).alias(c) for c in ("durationSum", *COUNT_COLS)]
+    profile = ArrivalProfileSink(root).counts.read(spark, ARRIVAL_WINDOW).groupBy(*keys).agg(*sums)
+    return with_top_class(profile, COUNT_COLS, "most_popular_stay_cnt", "most_popular_stay_type")

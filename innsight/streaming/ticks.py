@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from innsight.functions.sums import exact_sum
 from innsight.operators.ticks import DELAY, DROP, WINDOW, parse_ticks
-from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot, snapshot_path
+from innsight.schemas import TICK
+from innsight.sources.batch_log import BatchLog
+from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
 from innsight.streaming.runner import SINGLE_STATEFUL_OPERATOR, session_settings, start
 
 
@@ -60,31 +61,6 @@ def windowed(lines: DataFrame, mode: str = DROP, size: str = WINDOW, delay: str
                       F.col("w.end").alias("window_end"), "sum")
 
 
-class BatchLog:
-    """A ``foreachBatch`` sink appending each micro-batch's rows to a log table.
-
-    Rows of batch ``n`` go to folder ``batch_id=n``. A write publishes its files
-    only when its job commits, and a replayed batch overwrites its own folder,
-    so every batch is in the log once.
-    """
-
-    def __init__(self, root: str, partitions: int | None = None):
-        self.root = root.rstrip("/")
-        self.partitions = partitions
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch.coalesce(self.partitions) if self.partitions else batch
-        out.write.mode("overwrite").parquet(snapshot_path(self.root, batch_id))
-
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """All logged rows, with their ``batch_id``."""
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        try:
-            return spark.read.schema(full).option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
-        except AnalysisException:
-            return spark.createDataFrame([], full)
-
-
 def _stream_settings(state_partitions: int | None) -> dict[str, str]:
     settings = dict(SINGLE_STATEFUL_OPERATOR)
     if state_partitions:
@@ -168,3 +144,41 @@ WINDOW_SUMS = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def read_complete(spark: SparkSession, snapshots: str) -> DataFrame:
     return read_newest_snapshot(spark, snapshots, WINDOW_SUMS, fmt="parquet")
+
+
+class LateTickSink:
+    """A ``foreachBatch`` function that keeps the ticks which the windowed sums drop as late.
+
+    The watermark of a micro-batch is the newest tick time of all earlier ones
+    minus ``delay``. Each micro-batch logs its newest time, so the rule holds
+    across restarts, and a replayed one comes to the same result.
+    """
+
+    def __init__(self, root: str, size: str = WINDOW, delay: str = DELAY):
+        self.times, self.late = BatchLog(f"{root}/times", 1), BatchLog(f"{root}/late")
+        self.size, self.delay = size, delay
+
+    def __call__(self, ticks: DataFrame, batch_id: int) -> None:
+        spark = ticks.sparkSession
+        self.times(ticks.agg(F.max("time").alias("newest")), batch_id)
+        earlier = self.times.read(spark, NEWEST_TIME).where(F.col("batch_id") < batch_id)
+        newest = earlier.agg(F.unix_micros(F.max("newest"))).first()[0]
+        watermark = F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"INTERVAL {self.delay}")
+        window = F.window("time", self.size)
+        late = ticks.withColumn("window_start", window.start).withColumn("window_end", window.end).where(F.col("window_end") <= watermark)
+        self.late(late.select(*LATE_TICK.fieldNames()), batch_id)
+
+
+NEWEST_TIME = T.StructType([T.StructField("newest", T.TimestampType())])
+LATE_TICK = T.StructType([T.StructField("arrival", T.IntegerType()), *TICK.fields, T.StructField("window_start", T.TimestampType())])
+
+
+def start_late_ticks(spark: SparkSession, lines: DataFrame, checkpoint: str, root: str, mode: str = DROP,
+                     available_now: bool = True) -> StreamingQuery:
+    """Late ticks as a stream output of their own, next to the windowed sums that drop them."""
+    return start(parse_ticks(lines, mode).writeStream.foreachBatch(LateTickSink(root)), checkpoint, available_now=available_now)
+
+
+def read_late_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Every late tick: ``arrival, time, symbol, value, window_start``."""
+    return LateTickSink(root).late.read(spark, LATE_TICK).drop("batch_id")

@@ -9,14 +9,15 @@ joined as a stream to the newest complete snapshot, read as a static table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.functions.messages import decode, encode
-from innsight.operators.weather import daily_means, daily_sums, decode_hotels, decode_weather, hotel_weather
+from innsight.operators.weather import daily_means, daily_sums, decode_hotels, decode_weather, hotel_weather, with_reading
 from innsight.schemas import DAILY_WEATHER, HOTEL_WEATHER
+from innsight.sources.batch_log import BatchLog
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot, snapshot_path
 from innsight.sources.topics import Topic, as_records, publish, read_topic
@@ -59,6 +60,50 @@ def read_daily_weather(spark: SparkSession, snapshots: str) -> DataFrame:
     return read_newest_snapshot(spark, snapshots, DAILY_WEATHER)
 
 
+WEATHER_SUMS = T.StructType([
+    T.StructField("geoHash", T.StringType()), T.StructField("weather_date", T.StringType()),
+    T.StructField("reading_sum", T.DoubleType()), T.StructField("reading_count", T.LongType()),
+    T.StructField("sent_until", T.TimestampType())])
+
+
+def start_weather_changes(spark: SparkSession, weather_records: DataFrame, checkpoint: str, log: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Running daily means that write only what a micro-batch changed.
+
+    Each micro-batch logs the new sums of the cells and days it brought a
+    temperature for. :func:`read_weather_changes` makes changes of them, and
+    :func:`read_changed_weather` the means as they are now.
+    """
+    readings = with_reading(decode_weather(weather_records, keep=("timestamp",))).where(F.col("reading").isNotNull())
+    sums = daily_sums(readings, F.max("timestamp").alias("sent_until"))
+    return start(sums.writeStream.outputMode("update").foreachBatch(BatchLog(log)), checkpoint, available_now=available_now)
+
+
+SET, WITHDRAWN = "set", "withdrawn"
+
+
+def read_weather_changes(spark: SparkSession, log: str) -> DataFrame:
+    """What every micro-batch changed: ``batch_id, sent_until, weatherDate, geoHash, change, averageTemperature``.
+
+    A mean above zero is ``set``; one that no longer is, is ``withdrawn`` and
+    null. ``sent_until`` is the newest message time seen for the cell and day.
+    """
+    in_order = Window.partitionBy("geoHash", "weather_date").orderBy("batch_id")
+    mean = F.col("reading_sum") / F.col("reading_count")
+    steps = BatchLog(log).read(spark, WEATHER_SUMS).withColumn("mean", mean).withColumn("before", F.lag("mean").over(in_order))
+    warm = F.col("mean") > 0
+    return steps.where(warm | (F.col("before") > 0)).select(
+        "batch_id", "sent_until", F.col("weather_date").alias("weatherDate"), "geoHash",
+        F.when(warm, SET).otherwise(WITHDRAWN).alias("change"), F.when(warm, F.col("mean")).alias("averageTemperature"))
+
+
+def read_changed_weather(spark: SparkSession, log: str) -> DataFrame:
+    """The daily means after the last micro-batch."""
+    newest = F.max_by(F.struct("reading_sum", "reading_count"), "batch_id").alias("newest")
+    rows = BatchLog(log).read(spark, WEATHER_SUMS).groupBy("geoHash", "weather_date").agg(newest)
+    return daily_means(rows.select("geoHash", "weather_date", "newest.*"))
+
+
 def read_published_daily(spark: SparkSession, topic: Topic, last_batch_only: bool = True) -> DataFrame:
     """Published daily-weather messages decoded: ``weatherDate, geoHash,
     averageTemperature, key, batch_id``; only the last micro-batch's by default.

@@ -137,7 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if nothing was learned. A text too short for an n-gram any language
-    knows gets the language with most training text, with score 0.
+    knows gets the language with most training text, with score 0. A column
+    named like ``into`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.table, model.false_rate))
 

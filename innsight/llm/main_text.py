@@ -45,9 +45,14 @@ _DROPPED_NAMES = frozenset(
     "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split())
 _HEADER_NAMES = frozenset(("header",))
+# Words that say which part or place a name means; with one of the above they still name what surrounds an article.
+_NEUTRAL_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry footer group head header holder icon "
+    "icons inline inner item items js label left links list main media outer page panel post posts reader right section "
+    "site slot story stories text title tools top unit user widget wrap wrapper zone".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}}
-_NUMBER, _WORDS = re.compile(r"\d+"), re.compile(r"[a-z]+")
+_NUMBER, _WORDS = re.compile(r"\d+"), re.compile(r"[a-z]{2,}")
 _ROOTS = ("article", "main")
 _MOST_DEPTH = 256
 """Elements nested deeper belong to the container at this depth."""
@@ -70,8 +75,9 @@ def _dropped(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
         return False, path
     names = _DROPPED_NAMES if in_article else _DROPPED_NAMES | _HEADER_NAMES
     for name in (*classes, found.get("id", ""), found.get("role", "")):
-        words = _WORDS.findall(name)
-        if words and words[0] not in ("has", "no", "with") and (words[0] in names or words[-1] in names):
+        words = set(_WORDS.findall(name))
+        # "share-buttons" is about sharing, "share-price" is not.
+        if words & names and words <= names | _NEUTRAL_WORDS:
             return True, path
     return False, path
 
@@ -81,6 +87,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     blocks, pieces, linked = [], [], 0
     # Open elements: tag, path of the innermost container, whether dropped, whether in an article.
     stack = [("", "", False, False)]
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -94,6 +101,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     def close(depth: int) -> None:
         if any(e[0] not in _INLINE for e in stack[depth:]):
             end_block()
+        opened.subtract(e[0] for e in stack[depth:])
         del stack[depth:]
 
     def add(text: str) -> None:
@@ -112,9 +120,8 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
             continue
         tag = tag.lower()
         if slash:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
         elif tag in ("br", "wbr", "hr", "img"):
             if tag == "hr":
                 end_block()
@@ -125,7 +132,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
             if tag not in _INLINE:
                 end_block()
                 ends = _CLOSED_BY.get(tag, ())
-                for k in range(len(stack) - 1, 0, -1):
+                for k in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ("p", *ends)) else ():
                     if stack[k][0] == "p" or stack[k][0] in ends:
                         close(k)
                         break
@@ -136,13 +143,29 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
             if tag not in _INLINE and tag not in _BLOCK and len(stack) < _MOST_DEPTH:
                 path = f"{path}/{name}"
             stack.append((tag, path, dropped or off, in_article or tag in _ROOTS))
+            opened[tag] += 1
     add(html[at:])
     end_block()
     return blocks
 
 
+def _root(steps: list[str]) -> int | None:
+    """The place of the first article or main element in a path."""
+    return next((k for k, step in enumerate(steps) if step.split(".")[0] in _ROOTS), None)
+
+
+def _running(blocks: list[tuple[str, str, int]]) -> bool:
+    """Whether there is text, and little of it in links."""
+    return 5 * sum(linked for *_, linked in blocks) < sum(len(text) for _, text, _ in blocks)
+
+
 def best_container(blocks: list[tuple[str, str, int]]) -> str:
-    """The path with the most running text; text counts less for each container between it and the path."""
+    """The path with the most running text; text counts less for each container between it and the path.
+
+    Inside an article or main element, that is the path. Elsewhere an article
+    may be spread over several containers: as long as what else the container
+    around them holds is running text too, that one is taken instead.
+    """
     scores: Counter[str] = Counter()
     for path, text, linked in blocks:
         score = max(0, len(text) - 2 * linked)
@@ -155,16 +178,33 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str:
         return ""
     best = min(scores, key=lambda p: (-scores[p], p))
     steps = best.split("/")
-    root = next((k for k, step in enumerate(steps) if step.split(".")[0] in _ROOTS), len(steps) - 1)
-    return "/".join(steps[:root + 1])
+    root = _root(steps)
+    if root is not None:
+        return "/".join(steps[:root + 1])
+    around = best
+    while (around := around.rpartition("/")[0]) and around.rpartition("/")[2].split(".")[0] not in ("html", "body"):
+        others = [b for b in blocks if _inside(b[0], around) and not _inside(b[0], best)]
+        if others and not _running(others):
+            break
+        best = around if others else best
+    return best
+
+
+def _inside(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + "/")
 
 
 def text_at(html: str, path: str | None) -> str:
-    """Blocks under ``path``, one a line; those of the page's own best container if it has none there."""
+    """Blocks under ``path``, one a line; those of the page's own best container if it has none there.
+
+    Without an article or main element, running text directly in the
+    containers around ``path``, such as a title, belongs to the article as well.
+    """
     blocks = text_blocks(html)
     for root in (path, best_container(blocks)):
-        if root is not None and (found := [t for p, t, _ in blocks if p == root or p.startswith(root + "/")]):
-            return "\n".join(found)
+        if root is not None and any(_inside(p, root) for p, *_ in blocks):
+            alone = _root(root.split("/")) is None
+            return "\n".join([b[1] for b in blocks if _inside(b[0], root) or alone and _inside(root, b[0]) and _running([b])])
     return ""
 
 
@@ -174,7 +214,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by a line break. Null html is empty. Pages without a
-    host in their url (null, or no ``://``) vote together.
+    host in their url (null, or no ``://``) vote together. A column named like
+    ``into`` is replaced.
     """
 
     @F.arrow_udf("string")

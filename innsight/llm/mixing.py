@@ -64,9 +64,10 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (1,), share: f
     ``times`` holds the virtual finish time of each copy of the document that
     the mix takes: none, one, or up to ``rounds`` of them. Null is a source of
     its own, and a null size is 0. Documents of a source without any words are
-    taken once. Rows that are equal in all columns are interchangeable.
+    taken once. Rows that are equal in all columns are interchangeable. A
+    column named like ``into`` is replaced.
     """
-    row = free_name(docs, "_row")
+    row, queue = free_name(docs, "_row"), free_name(docs, "_queue")
     rows = docs.withColumn(row, F.struct(F.coalesce(size, F.lit(0)).cast("long").alias("size"),
                                          F.col(source_col).alias("source"),
                                          F.xxhash64(F.lit(seed), row_hash(docs)).alias("ticket")))
@@ -80,25 +81,25 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (1,), share: f
     slices = slices.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).alias("slices")
     slices = saved(slices.join(targets.alias("t"), F.col("slices.source").eqNullSafe(F.col("t.source"))).select(
         F.struct("slices.source", "part", "before", "source_size", "target").alias("slice"))
-        .withColumnRenamed("slice", into))
+        .withColumnRenamed("slice", queue))
 
     def queued(rows: DataFrame) -> DataFrame:
-        """``rows`` with ``into``, its times being those of every round."""
-        at = F.col(into)
+        """``rows`` with ``queue``, its times being those of every round."""
+        at = F.col(queue)
         placed = rows.join(slices, source.eqNullSafe(at["source"]) & (part == at["part"]))
         sent = at["before"] + F.sum(f"{row}.size").over(
             Window.partitionBy(at["source"], at["part"]).orderBy(f"{row}.ticket")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        placed = placed.withColumn(into, at.withField("before", sent))
+        placed = placed.withColumn(queue, at.withField("before", sent))
         times = F.array(*[(at["before"] + at["source_size"] * r) / at["target"] for r in range(rounds)])
-        return placed.withColumn(into, F.struct(
+        return placed.withColumn(queue, F.struct(
             F.col(f"{row}.size").alias("size"), at["source_size"].alias("source_size"), at["target"].alias("target"),
             F.when(at["target"] > 0, times).otherwise(F.array(F.lit(0.0))).alias("times"))).drop(row)
 
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    end = _last_tick(queued(slim).select(F.explode(f"{into}.times").alias("time"), f"{into}.size"), budget)
-    taken = F.filter(F.col(into)["times"], lambda t: _tick(t) <= end)
-    return queued(rows).withColumn(into, F.col(into).withField("times", taken))
+    end = _last_tick(queued(slim).select(F.explode(f"{queue}.times").alias("time"), f"{queue}.size"), budget)
+    taken = F.filter(F.col(queue)["times"], lambda t: _tick(t) <= end)
+    return queued(rows).withColumn(into, F.col(queue).withField("times", taken)).drop(queue)
 
 
 def _tick(time: Column) -> Column:

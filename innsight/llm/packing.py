@@ -9,13 +9,14 @@ spread over many tasks and only its last batch is not full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.text import free_name, row_hash
+from innsight.llm.text import free_name, row_hash, saved
 
 BUCKETS = 16
 TOKEN_BUDGET = 65536
@@ -76,37 +77,53 @@ def length_buckets(docs: DataFrame, length: Column, buckets: int = BUCKETS) -> l
     return best_buckets(*columns.T, buckets)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, token_budget: int = TOKEN_BUDGET,
-         part_rows: int = PART_ROWS, into: str = "pack") -> DataFrame:
+         part_rows: int = PART_ROWS, into: str = "pack", order: Column | None = None) -> DataFrame:
     """``docs`` with a column ``into``: a struct of ``tokens``, ``length``, ``batch`` and ``slot``.
 
     ``length`` is what the document is padded to, ``batch`` names its batch
     and ``slot`` is its place in there, from 0. A batch holds as many documents
     as fit the budget at that length; a document longer than the budget is a
-    batch of its own. A null length is 0. An empty table stays empty.
+    batch of its own. A null length is 0. An empty table stays empty. A column
+    named like ``into`` is replaced.
+
+    Inside a bucket, documents follow ``order``, a struct of ``part`` and
+    ``row`` such as :func:`~innsight.llm.text.file_order` gives, each part small
+    enough for one task. By default they are shuffled.
     """
-    found = length_buckets(docs, length, buckets)
-    row = free_name(docs, "_row")
-    tokens = F.coalesce(length, F.lit(0)).cast("long")
-    bucket = sum((F.when(tokens > b.length, 1).otherwise(0) for b in found[:-1]), F.lit(0))
-    rows = docs.withColumn(row, F.struct(tokens.alias("tokens"), bucket.alias("bucket"), row_hash(docs).alias("hash")))
+    row, spot = free_name(docs, "_row"), free_name(docs, "_spot")
+    key = F.struct(F.lit("").alias("part"), row_hash(docs).alias("row")) if order is None else order
+    # A row's length, part and place depend on the row alone, so they are the same when it is read again.
+    rows = docs.withColumn(row, F.struct(F.coalesce(length, F.lit(0)).cast("long").alias("tokens"), key.alias("order")))
+    slim = saved(rows.select(row))
+    found = length_buckets(slim, F.col(row)["tokens"], buckets)
     lengths = F.array(*[F.lit(b.length).cast("long") for b in found] or [F.lit(0).cast("long")])
     most = [max(1, min(part_rows, PART_BATCHES * token_budget // max(1, b.length))) for b in found]
     parts = F.array(*[F.lit(-(-b.docs // m)) for b, m in zip(found, most)] or [F.lit(1)])
-    at = F.col(row)
-    at = at.withField("length", F.get(lengths, at["bucket"])).withField(
-        "part", F.pmod(at["hash"], F.get(parts, at["bucket"])))
-    rows = rows.withColumn(row, at)
-    at = F.col(row)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        """``rows`` with the bucket of each row, and its part there."""
+        def place(r: Column) -> Column:
+            bucket = sum((F.when(r["tokens"] > b.length, 1).otherwise(0) for b in found[:-1]), F.lit(0))
+            part = F.pmod(r["order"]["row"], F.get(parts, bucket)).cast("string") if order is None else r["order"]["part"]
+            return F.struct(r["tokens"].alias("tokens"), r["order"]["row"].alias("row"), bucket.alias("bucket"),
+                            F.get(lengths, bucket).alias("length"), part.alias("part"))
+        return rows.withColumn(row, once(F.col(row), place))
+
+    at, before = F.col(row), F.col(spot)
     earlier = Window.partitionBy("bucket").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (rows.groupBy(at["bucket"].alias("bucket"), at["part"].alias("part")).count()
-              .select(F.struct("bucket", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("docs")).alias(into)))
-    rows = rows.join(before, (at["bucket"] == F.col(into)["bucket"]) & (at["part"] == F.col(into)["part"]))
-    place = F.col(into)["docs"] + F.row_number().over(
-        Window.partitionBy(at["bucket"], at["part"]).orderBy(at["hash"])) - 1
+    counts = (placed(slim).groupBy(at["bucket"].alias("bucket"), at["part"].alias("part")).count()
+              .select(F.struct("bucket", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("docs")).alias(spot)))
+    # Plain equality would add a filter on both keys, which counts every row's length again.
+    same = at["bucket"].eqNullSafe(before["bucket"]) & at["part"].eqNullSafe(before["part"])
+    rows = placed(rows).join(counts, same)
+    place = before["docs"] + F.row_number().over(Window.partitionBy(at["bucket"], at["part"]).orderBy(at["row"])) - 1
     fits = F.greatest(F.floor(F.lit(token_budget) / F.greatest(at["length"], F.lit(1))), F.lit(1))
-    rows = rows.withColumn(into, place)
-    return rows.withColumn(into, F.struct(
+    return rows.withColumn(spot, place).withColumn(into, F.struct(
         at["tokens"].alias("tokens"), at["length"].alias("length"),
-        F.concat_ws("-", at["bucket"], F.floor(F.col(into) / fits)).alias("batch"),
-        (F.col(into) % fits).alias("slot"))).drop(row)
+        F.concat_ws("-", at["bucket"], F.floor(before / fits)).alias("batch"), (before % fits).alias("slot"))).drop(row, spot)

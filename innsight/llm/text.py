@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from innsight.session import checkpoint_root, new_work_dir
 
@@ -58,6 +59,26 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+FILE_PART_BITS = 14
+"""Rows of a file that :func:`file_order` keeps in one part, in bits."""
+
+
+def file_order(docs: DataFrame) -> Column | None:
+    """The place of each row in the files that ``docs`` was read from: a struct of ``part`` and ``row``.
+
+    Files sort by name, so a table that was written in order keeps it. None if
+    ``docs`` doesn't come straight from files.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        part = F.concat_ws("/", file["file_path"], F.lpad(F.shiftright(file["row_index"], FILE_PART_BITS).cast("string"), 12, "0"))
+        order = F.struct(part.alias("part"), file["row_index"].alias("row"))
+        docs.select(order).schema  # fails here without files
+    except AnalysisException:
+        return None
+    return order
+
+
 def row_hash(df: DataFrame) -> Column:
     """A long that tells rows of ``df`` apart, whatever their order; map columns are left out."""
     return F.xxhash64(*[F.col(f"`{f.name}`") for f in df.schema if "map<" not in f.dataType.simpleString()])

@@ -228,7 +228,7 @@ def _score_counts(texts: DataFrame, known: DataFrame, model: ToxicityModel, fitt
     """How many labelled texts there are by language, step of raw score, class, and whether the network was fitted on them.
 
     ``fitted`` holds the hashes of id and text of those it was fitted on.
-    Texts are scored before their labels are joined, so only scores are shuffled.
+    Only labelled texts are scored.
     """
     shared = _shared(texts.sparkSession, model)
 
@@ -239,8 +239,8 @@ def _score_counts(texts: DataFrame, known: DataFrame, model: ToxicityModel, fitt
         return pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(step),
                                            pa.array(np.isin(order.to_numpy(), fitted))], ["language", "step", "fitted"])
 
-    placed = texts.where("text IS NOT NULL").select("id", place("text", F.xxhash64("id", "text")).alias("place"))
-    return (placed.join(known.where("toxic IS NOT NULL"), "id").select("place.*", "toxic")
+    labelled = texts.where("text IS NOT NULL").join(known.where("toxic IS NOT NULL"), "id")
+    return (labelled.select(place("text", F.xxhash64("id", "text")).alias("place"), "toxic").select("place.*", "toxic")
             .groupBy("language", "step", "fitted", "toxic").count().toArrow())
 
 
@@ -286,7 +286,10 @@ def _shared(spark: SparkSession, model: ToxicityModel) -> Callable[[], ToxicityM
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "score") -> DataFrame:
-    """``docs`` with ``into``: a score from 0 to 1 of the text alone; 0.5 and more is toxic. Null counts as empty."""
+    """``docs`` with ``into``: a score from 0 to 1 of the text alone; 0.5 and more is toxic. Null counts as empty.
+
+    A column named like ``into`` is replaced.
+    """
     shared = _shared(docs.sparkSession, model)
 
     @F.arrow_udf("double")

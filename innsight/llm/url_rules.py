@@ -59,13 +59,14 @@ def with_rule(urls: DataFrame, rules: DataFrame, host: str, path: str, into: str
     labels = F.split("h", r"\.")
     count = F.size(labels)
     ends = F.transform(F.sequence(F.lit(1), count), lambda k: F.array_join(F.slice(labels, k, count), "."))
+    key = free_name(urls, "_key")
     hosts = urls.select(F.col(host).alias("h")).distinct().select("h", F.explode(ends).alias("host"))
     rule = F.struct((F.length("host") + F.length("path")).alias("length"), (F.col("verdict") == ALLOW).alias("allows"),
                     F.concat("host", "path").alias("rule"), "verdict", "path")
     fitting = hosts.join(rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict"), "host") \
-        .groupBy("h").agg(F.collect_set(rule).alias(into))
+        .groupBy(F.col("h").alias(key)).agg(F.collect_set(rule).alias(into))
     best = F.array_max(F.filter(F.col(into), lambda r: F.startswith(F.col(path), r["path"])))
-    return (urls.join(fitting, F.col(host) == F.col("h"), "left").drop("h")
+    return (urls.join(fitting, F.col(host) == F.col(key), "left").drop(key)
             .withColumn(into, best).withColumn(into, F.when(F.col(into).isNotNull(), F.struct(
                 F.col(into)["rule"].alias("rule"), F.col(into)["verdict"].alias("verdict")))))
 
@@ -78,7 +79,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, aliases: DataFrame, url_col: s
     ``aliases`` has pairs ``url``, ``alias``. A url's own rule decides. Without
     one, it is blocked if a rule blocks any of its aliases, and allowed
     otherwise. Null urls and urls without ``://`` have an empty host and path,
-    fit no rule and have no aliases.
+    fit no rule and have no aliases. A column named like ``into`` is replaced.
     """
     pairs = aliases.where(F.col("url").contains("://") & F.col("alias").contains("://"))
     groups = connected_components(pairs.select(url_address(F.col("url")).alias("a"),
@@ -86,13 +87,13 @@ def judge_urls(urls: DataFrame, rules: DataFrame, aliases: DataFrame, url_col: s
     known = groups.withColumns({"host": url_host(F.col("node")), "path": url_path(F.col("node"))})
     known = with_rule(known, rules, "host", "path", "own")
     blocked = known.groupBy("component").agg(F.bool_or(F.col("own.verdict") == BLOCK).alias("blocked")).where("blocked")
-    address, host, path, own = (free_name(urls, n) for n in ("_address", "_host", "_path", "_own"))
+    address, host, path, own, listed = (free_name(urls, n) for n in ("_address", "_host", "_path", "_own", "_listed"))
     blocked = known.join(blocked, "component").select(F.col("node").alias(address), "blocked")
-    blocked = blocked.withColumnRenamed("blocked", into)
+    blocked = blocked.withColumnRenamed("blocked", listed)
     rows = urls.withColumns({address: url_address(F.col(url_col)), host: url_host(F.col(url_col)),
                              path: url_path(F.col(url_col))})
     rows = with_rule(rows, rules, host, path, own).join(blocked, address, "left")
-    verdict = F.coalesce(F.col(own)["verdict"], F.when(F.col(into), F.lit(BLOCK)), F.lit(ALLOW))
+    verdict = F.coalesce(F.col(own)["verdict"], F.when(F.col(listed), F.lit(BLOCK)), F.lit(ALLOW))
     return rows.withColumn(into, F.struct(F.col(host).alias("host"), F.col(path).alias("path"),
                                           F.col(own)["rule"].alias("rule"), verdict.alias("verdict"))
-                           ).drop(address, host, path, own)
+                           ).drop(address, host, path, own, listed)

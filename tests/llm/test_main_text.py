@@ -1,5 +1,7 @@
 """Main text of pages: what belongs to an article and what surrounds it. All pages are made up for the test."""
 
+import time
+
 import pytest
 
 from innsight.llm.main_text import best_container, extract_main_text, text_at, text_blocks
@@ -33,6 +35,28 @@ def test_article_without_its_surroundings(article, expected):
     assert read(page(article)) == expected
 
 
+@pytest.mark.parametrize("name, kept", [
+    ("share-price", True), ("social-history", True), ("related-work", True), ("comment-on-law", True), ("search-results", True),
+    ("share-buttons", False), ("ad-300x250", False), ("ad_slot top", False), ("related-posts", False), ("user-comments", False),
+    ("newsletter", False)])
+def test_class_names_that_only_contain_a_word_are_kept(name, kept):
+    found = read(page(f"<article><p>{LONG}</p><div class='{name}'>More.</div></article>"))
+    assert found == (f"{LONG}\nMore." if kept else LONG)
+
+
+def test_article_spread_over_containers():
+    menu = "<div class=links><a href=1>One thing</a> <a href=2>Another thing</a></div>"
+    parts = f"<h1>Title</h1><div class=intro>In short.</div><div class=wrap><div class=body><p>{LONG}</p><p>{LONG}</p></div></div>"
+    assert read(page(f"<div class=page>{parts}</div>{menu}")) == f"Title\nIn short.\n{LONG}\n{LONG}"
+    assert read(f"<body><h1>Title</h1>{menu}<div class=body><p>{LONG}</p></div></body>") == f"Title\n{LONG}"
+
+
+def test_many_unclosed_elements_take_seconds():
+    started = time.process_time()
+    assert read("<div>" * 100_000 + "</span>" * 100_000 + "deep" + "<b>" * 100_000 + "</i>" * 100_000) == "deep"
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("html, expected", [
     ("", ""), ("plain & simple", "plain & simple"), ("<p>a<p>b", "a\nb"), ("<nav>menu</nav>", ""), ("a < b <", "a < b <"),
     ("<p>x<!-- open", "x"), ("<script>open", ""), ("</div></p>x</b>", "x"), ("<a href='unclosed>x", "<a href='unclosed>x"),

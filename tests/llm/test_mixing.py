@@ -71,3 +71,10 @@ def test_null_sources_repeated_rows_and_empty_table(spark):
     assert sorted(map(tuple, mixed(docs, F.col("size"), share=1.0).collect()), key=repr) == [
         (1, None, 3), (1, None, 3), (2, "a", None)]
     assert mixed(docs.limit(0), F.col("size")).count() == 0
+
+
+def test_column_named_like_the_result_is_replaced(spark, docs):
+    named = docs.withColumn("mix", F.lit("old")).withColumn("_queue", F.lit(1))
+    found = mix(named, F.lit(3), (5, 2, 1), 1.5)
+    assert found.columns == named.columns and found.schema["mix"].dataType.typeName() == "struct"
+    assert found.count() == docs.count()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from innsight.llm.packing import best_buckets, length_buckets, pack
+from innsight.llm.text import file_order
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -57,3 +58,29 @@ def test_empty_table_and_only_empty_documents(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, "")], "doc_id long, text string")
     assert pack(docs.limit(0), F.length("text")).count() == 0
     assert {r["pack"]["tokens"] for r in pack(docs, F.length("text")).collect()} == {0}
+
+
+def test_documents_keep_the_order_of_their_files(spark, work):
+    spark.range(30_000).select("id", (F.col("id") % 7 + 1).alias("n"), F.lit(1).alias("pack")).repartitionByRange(4, "id") \
+        .sortWithinPartitions("id").write.parquet(work)
+    docs = spark.read.parquet(work)
+    found = pack(docs, F.col("n"), buckets=3, token_budget=500, order=file_order(docs)).select("id", "pack.*").collect()
+    assert len(found) == 30_000
+    by_bucket = {}
+    for r in found:
+        bucket, batch = map(int, r["batch"].split("-"))
+        by_bucket.setdefault(bucket, []).append((batch, r["slot"], r["id"]))
+    assert len(by_bucket) == 3
+    for places in by_bucket.values():
+        ids = [i for *_, i in sorted(places)]
+        assert ids == sorted(ids)
+
+
+def test_length_is_computed_once(spark):
+    docs = spark.createDataFrame([("a b",), ("c",)], "text string").repartition(2)
+    plan = pack(docs, F.regexp_count("text", F.lit("[a-z]")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[a-z]") == 1
+
+
+def test_rows_without_files_have_no_file_order(spark):
+    assert file_order(spark.range(3)) is None

@@ -26,6 +26,19 @@ def test_run_over_tables_with_nulls(spark, odd):
     assert packed.count() > 0 and packed.where("pack.batch IS NULL").count() == 0
 
 
+def test_batches_follow_the_mix(spark, sf0001, work):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    corpus_pipeline.mixed_sources(spark, docs, sf0001).write.parquet(work)
+    packed = corpus_pipeline.packed(spark, spark.read.parquet(work), sf0001).select("doc_id", "pack.*").collect()
+    places, sizes = {}, {}
+    for r in packed:
+        bucket, batch = map(int, r["batch"].split("-"))
+        sizes[bucket] = sizes.get(bucket, 0) + 1
+        places.setdefault((bucket, r["doc_id"]), []).append(batch * (65536 // max(1, r["length"])) + r["slot"])
+    apart = [abs(at[0] - at[1]) / sizes[bucket] for (bucket, _), at in places.items() if len(at) == 2 and sizes[bucket] > 9]
+    assert len(apart) > 20 and sum(apart) / len(apart) > 0.3
+
+
 @pytest.mark.parametrize("job, table", [
     (queries.near_duplicate_documents, "documents"), (queries.packed_documents, "documents"), (queries.mixed_documents, "documents"),
     (queries.page_texts, "pages"), (queries.document_languages, "documents"), (queries.document_toxicity, "documents"),

@@ -60,3 +60,10 @@ def test_one_host_with_most_pages(spark, rules):
     urls = spark.range(5000).select(F.concat(F.lit("http://a.com/"), F.when(F.col("id") % 2 == 0, "de/").otherwise("x/"), "id").alias("url"))
     judged = url_rules.judge_urls(urls, rules, spark.createDataFrame([], "url string, alias string"))
     assert judged.where("judged.verdict = 'block'").count() == 2500
+
+
+def test_column_named_like_the_result_is_replaced(spark, rules):
+    urls = spark.createDataFrame([("http://a.com/de/x", 1, 2, 3)], "url string, h int, judged int, _listed int")
+    none = spark.createDataFrame([], "url string, alias string")
+    found = url_rules.judge_urls(urls, rules, none)
+    assert found.columns == urls.columns and found.first()["judged"]["verdict"] == "block"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight.llm import exact_dedup, mixing, packing, queries, simhash, toxicity
-from innsight.llm.text import free_name, word_count
+from innsight.llm.text import file_order, free_name, word_count
 from innsight.session import new_work_dir, read_table
 
 
@@ -39,8 +39,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their length, batch and place in it, in a column ``pack``."""
-    return packing.pack(docs, word_count(F.col("text")), into=free_name(docs, "pack"))
+    """The documents with their length, batch and place in it, in a column ``pack``; batches follow the order of the mix."""
+    return packing.pack(docs, word_count(F.col("text")), into=free_name(docs, "pack"), order=file_order(docs))
 
 
 STAGES = [

@@ -33,6 +33,8 @@ PREFIXES = (4, 6)
 EPOCHS, BATCH, RATE = 3, 32, 0.05
 PRIOR = 5.0
 """Texts by which the starting evidence of a hashed feature is drawn to none."""
+ID_SLOTS = 1 << 23
+"""Slots of the bitmap of labelled ids."""
 LEAST_CALIBRATED = 20
 """Toxic texts a language needs for a threshold of its own; others share one."""
 STEPS, FARTHEST = 128, 64
@@ -228,19 +230,34 @@ def _score_counts(texts: DataFrame, known: DataFrame, model: ToxicityModel, fitt
     """How many labelled texts there are by language, step of raw score, class, and whether the network was fitted on them.
 
     ``fitted`` holds the hashes of id and text of those it was fitted on.
-    Only labelled texts are scored.
+    Texts are scored where they lie, and only scores are shuffled to their
+    labels. A bitmap of hashed ids, of fixed size, tells which texts surely have
+    no label; those aren't scored.
     """
     shared = _shared(texts.sparkSession, model)
+    known = known.where("toxic IS NOT NULL")
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS)) + 1
+    taken = np.zeros(ID_SLOTS, dtype=bool)
+    for page, bits in (known.groupBy(F.bitmap_bucket_number(slot).alias("page"))
+                       .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect()):
+        found = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+        taken[(page - 1) * len(found):page * len(found)] = found
+    labelled = texts.sparkSession.sparkContext.broadcast(np.packbits(taken))
 
     @F.arrow_udf("struct<language int, step int, fitted boolean>")
-    def place(texts: pa.Array, order: pa.Array) -> pa.Array:
-        raw, language = shared().raw(texts)
+    def place(texts: pa.Array, order: pa.Array, slot: pa.Array) -> pa.Array:
+        some = np.flatnonzero(np.unpackbits(labelled.value)[slot.to_numpy() - 1])
+        raw, language = shared().raw(texts.take(some))
         step = np.floor(np.clip(raw, -FARTHEST, FARTHEST) * STEPS).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(step),
-                                           pa.array(np.isin(order.to_numpy(), fitted))], ["language", "step", "fitted"])
-
-    labelled = texts.where("text IS NOT NULL").join(known.where("toxic IS NOT NULL"), "id")
-    return (labelled.select(place("text", F.xxhash64("id", "text")).alias("place"), "toxic").select("place.*", "toxic")
+        places = pa.StructArray.from_arrays(
+            [pa.array(language.astype(np.int32)), pa.array(step), pa.array(np.isin(order.to_numpy()[some], fitted))],
+            ["language", "step", "fitted"])
+        back = np.full(len(texts), -1)
+        back[some] = np.arange(len(some))
+        return places.take(pa.array(back, mask=back < 0))
+
+    placed = texts.where("text IS NOT NULL").select("id", place("text", F.xxhash64("id", "text"), slot).alias("place"))
+    return (placed.where("place IS NOT NULL").join(known, "id").select("place.*", "toxic")
             .groupBy("language", "step", "fitted", "toxic").count().toArrow())
 
 

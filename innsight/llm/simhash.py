@@ -18,8 +18,13 @@ The more fingerprints there are, the more bits a band must have to keep its
 shards small. So the bits are cut into more blocks for larger tables, and a
 band is every choice of all but ``max_bits`` blocks: fingerprints that differ
 in ``max_bits`` bits agree on at least one. The trees come from a bounded
-sample; where they would leave a shard too full, it is dealt out further by
-the value of its band, on which linked fingerprints agree.
+sample and stay small however large the table is; where they would leave a
+shard too full, it is dealt out further by the value of its band, on which
+linked fingerprints agree.
+
+Many fingerprints that are all close to each other can't be told apart by any
+tree. A shard that they crowd is cut into blocks, and every pair of blocks is
+compared in a group of its own.
 """
 
 from __future__ import annotations
@@ -44,6 +49,12 @@ SHARD_ROWS = 2048
 """Fingerprints per shard that the trees aim for."""
 SAMPLE_ROWS = 65536
 """Fingerprints the trees are built from; every fingerprint is searched."""
+MOST_LEAVES = 1024
+"""Leaves that the trees of a forest aim for at most, together."""
+OVERLAP_LEVELS = 6
+"""Levels of splits that copy points; deeper ones would copy more than they part."""
+CROWDED = 8192
+"""Fingerprints compared in one group; larger shards are cut into blocks."""
 MOST_BANDS = 126
 HASH_SEED = 42
 ALL_BITS = (1 << 64) - 1
@@ -138,30 +149,31 @@ class VantageForest:
     def __init__(self, sample: np.ndarray, rows: int, max_bits: int = MAX_BITS, bands: int | None = None,
                  shard_rows: int = SHARD_ROWS):
         self.max_bits, self.leaves = max_bits, 0
-        wanted = shard_rows * len(sample) / max(rows, 1)
-        self.least = max(8, wanted)
-        self.deals = max(1, round(self.least / wanted)) if wanted else 1
-        """Parts that a shard is dealt into by the value of its band."""
         if bands:
             cuts = np.linspace(0, 64, bands + 1).astype(int).tolist()
             masks, radius = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])], max_bits // bands
         else:
             masks, radius = band_masks(rows, max_bits, shard_rows), 0
+        wanted = shard_rows * len(sample) / max(rows, 1)
+        self.least = max(8, wanted, len(sample) * len(masks) / MOST_LEAVES)
+        self.deals = max(1, round(self.least / wanted)) if wanted else 1
+        """Parts that a shard is dealt into by the value of its band."""
         self.trees = [(np.uint64(m), radius, self._grow(np.sort(sample), np.uint64(m), radius)) for m in masks]
 
-    def _grow(self, points: np.ndarray, mask: np.uint64, radius: int):
+    def _grow(self, points: np.ndarray, mask: np.uint64, radius: int, overlaps: int = 0):
         """A leaf number, or ``(vantage, mask, split, radius, near side, far side)``."""
-        if len(points) > self.least:
+        if len(points) > self.least and overlaps < OVERLAP_LEVELS:
+            deeper = overlaps + (radius > 0)
             for vantage in points[np.linspace(0, len(points) - 1, 4).astype(int)]:
                 d = np.bitwise_count((points ^ vantage) & mask).astype(int)
                 split = int(np.median(d))
                 split -= split == d.max()
                 near, far = points[d <= split], points[d > split - radius]
                 if 0 < len(near) and max(len(near), len(far)) < 0.9 * len(points):
-                    return (vantage, mask, split, radius, self._grow(near, mask, radius),
-                            self._grow(far, mask, radius))
+                    return (vantage, mask, split, radius, self._grow(near, mask, radius, deeper),
+                            self._grow(far, mask, radius, deeper))
             if mask != np.uint64(ALL_BITS):
-                return self._grow(points, np.uint64(ALL_BITS), self.max_bits)
+                return self._grow(points, np.uint64(ALL_BITS), self.max_bits, overlaps)
         self.leaves += 1
         return self.leaves - 1
 
@@ -198,8 +210,24 @@ def shard_links(points: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     return root
 
 
+def comparisons(shards: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """``(task, fp)``: the groups to compare so that all fingerprints of every shard meet.
+
+    A shard of up to ``crowded`` rows is one group. A larger one is cut into
+    blocks of half that size, and each pair of its blocks is a group.
+    """
+    full = saved(shards.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > crowded)
+                 .select("shard", F.ceil(2 * F.col("n") / crowded).alias("blocks")))
+    block = F.pmod(F.xxhash64("fp"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.xxhash64("shard", F.least(block, other), F.greatest(block, other)))
+    return shards.join(full, "shard", "left").select(
+        F.explode(F.when(F.col("blocks").isNull(), F.array(F.xxhash64("shard"))).otherwise(pairs)).alias("task"), "fp")
+
+
 def fingerprint_groups(fps: DataFrame, max_bits: int = MAX_BITS, bands: int | None = None,
-                       shard_rows: int = SHARD_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                       shard_rows: int = SHARD_ROWS, sample_rows: int = SAMPLE_ROWS,
+                       crowded: int = CROWDED) -> DataFrame:
     """``(fp, group)`` for every fingerprint linked to a different one; ``group`` is the same for all reachable.
 
     ``fps`` holds each fingerprint once; it is read several times.
@@ -214,14 +242,14 @@ def fingerprint_groups(fps: DataFrame, max_bits: int = MAX_BITS, bands: int | No
             shard, at = forest.shards(fp.view(np.uint64))
             yield pa.record_batch([pa.array(shard), pa.array(fp[at])], names=["shard", "fp"])
 
-    def linked(shard: pa.Table) -> pa.Table:
-        fp = shard.column("fp").to_numpy()
+    def linked(group: pa.Table) -> pa.Table:
+        fp = group.column("fp").to_numpy()
         root = shard_links(fp.view(np.uint64), max_bits)
         hangs = root != np.arange(len(root))
         return pa.table({"a": fp[hangs], "b": fp[root[hangs]]})
 
-    links = (points.mapInArrow(dealt, "shard long, fp long")
-             .groupBy("shard").applyInArrow(linked, "a long, b long"))
+    links = (comparisons(points.mapInArrow(dealt, "shard long, fp long"), crowded)
+             .groupBy("task").applyInArrow(linked, "a long, b long"))
     return connected_components(links).select(F.col("node").alias("fp"), F.col("component").alias("group"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.operators import bookings as bk
+from innsight.operators import forecast
 from innsight.operators import occupancy as occ
 from innsight.operators.weather import decode_hotels
 from innsight.plans.tables import Tables
@@ -52,6 +53,11 @@ def nightly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return occ.nightly_occupancy(Tables(spark, folder).bookings)
 
 
+def checkin_forecast(spark: SparkSession, folder: str, start: str = "2017-10-01") -> DataFrame:
+    """Expected and actual check-ins per hotel for the three months from ``start``."""
+    return forecast.checkin_forecast(Tables(spark, folder).bookings, start)
+
+
 def top_hotels_by_checkins(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k hotels with most check-ins, ranked."""
     return occ.top_hotels(hotel_idle_days(spark, folder), k)

@@ -460,6 +460,46 @@ RELOADED_WEATHER_DAYS = "SELECT lng, lat, avg_tmpr_c, wthr_date FROM weather WHE
 WEATHER_DAY_SLICE = "SELECT lng, lat, avg_tmpr_c FROM weather WHERE wthr_date = '2016-10-01'"
 
 
+# Every hotel against every measuring point.
+NEAREST_WEATHER_POINT = """
+WITH points AS (
+  SELECT lat, lng, count(*) AS readings FROM weather
+  WHERE avg_tmpr_c IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 GROUP BY lat, lng
+), places AS (
+  SELECT DISTINCT id, latitude, longitude FROM hotels
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), far AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - latitude) / 2), 2)
+    + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(lng - longitude) / 2), 2)))) AS km
+  FROM places, points
+)
+SELECT id, latitude, longitude, lat AS point_lat, lng AS point_lng, km AS distance_km, readings FROM far
+QUALIFY row_number() OVER (PARTITION BY id, latitude, longitude ORDER BY round(km, 6), lat, lng) = 1"""
+
+CHECKIN_FORECAST = f"""
+WITH days AS (
+  SELECT hotel_id, date_trunc('month', {_day("srch_ci")}) AS m FROM bookings WHERE hotel_id IS NOT NULL
+), counts AS (
+  SELECT hotel_id, m, count(*) AS n, pow(0.5, date_diff('month', m, DATE '2017-10-01') / 12) AS w
+  FROM days WHERE m IS NOT NULL GROUP BY ALL
+), past AS (SELECT * FROM counts WHERE m < DATE '2017-10-01'),
+everyone AS (SELECT m, any_value(w) AS w, sum(n) AS n FROM past GROUP BY m),
+ahead AS (SELECT CAST(DATE '2017-10-01' + to_months(k) AS DATE) AS month FROM (SELECT unnest([0, 1, 2]) AS k)),
+shares AS (SELECT hotel_id, sum(w * n) / (SELECT sum(w * n) FROM everyone) AS share FROM past GROUP BY hotel_id),
+expected AS (
+  SELECT hotel_id, month, share * coalesce(
+    (SELECT sum(w * n) / sum(w) FROM everyone WHERE month(m) = month(ahead.month)),
+    (SELECT sum(w * n) / sum(w) FROM everyone)) AS by_share,
+  FROM shares, ahead
+)
+SELECT e.hotel_id, e.month, by_share * (30 + coalesce(b.n, 0)) / (30 + by_share) AS expected, coalesce(a.n, 0) AS actual
+FROM expected e LEFT JOIN counts a ON a.hotel_id = e.hotel_id AND a.m = e.month
+LEFT JOIN counts b ON b.hotel_id = e.hotel_id AND b.m = e.month - INTERVAL 1 YEAR"""
+
+BOOKING_LEDGER = f"""
+SELECT DISTINCT ON (id) *, year({_day("srch_ci")}) AS date_year, month({_day("srch_ci")}) AS date_month FROM bookings"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name; jobs with equal results share one statement."""
     return {
@@ -499,6 +539,9 @@ def reference_sql() -> dict[str, str]:
         "warm_day_checkins_by_city": WARM_DAY_CHECKINS_BY_CITY,
         "checkins_by_temperature_band": CHECKINS_BY_TEMPERATURE_BAND,
         "stay_weather": STAY_WEATHER,
+        "nearest_weather_point": NEAREST_WEATHER_POINT,
+        "checkin_forecast": CHECKIN_FORECAST,
+        "booking_ledger": BOOKING_LEDGER,
         "weather_readings_per_day": WEATHER_READINGS_PER_DAY,
         "stay_class_per_booking": STAY_CLASS_PER_BOOKING,
         "stay_class_counts": STAY_CLASS_COUNTS,

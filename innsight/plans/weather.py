@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import weather as wx
 from innsight.operators.bookings import counted_stays, narrow
+from innsight.operators.nearest import measuring_points, nearest_points, on_globe
 from innsight.operators.occupancy import hotel_stats
 from innsight.plans.occupancy import clean_bookings_rows, hotel_messages
 from innsight.plans.tables import Tables
@@ -120,3 +121,13 @@ def stay_weather(spark: SparkSession, folder: str) -> DataFrame:
 def weather_readings_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and mean Celsius per day of the raw weather readings."""
     return wx.readings_per_day(Tables(spark, folder).weather)
+
+
+def nearest_weather_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The measuring point nearest to each hotel, how far it is and how many readings it has."""
+    t, path = Tables(spark, folder), f"{new_work_dir(spark, 'nearest')}/points"
+    measuring_points(t.weather).write.parquet(path)
+    hotels = t.hotels.select("id", "latitude", "longitude").where(on_globe("latitude", "longitude")).distinct()
+    near = nearest_points(hotels.select("latitude", "longitude").distinct(), spark.read.parquet(path))
+    return hotels.join(near, ["latitude", "longitude"]).select(
+        "id", "latitude", "longitude", "point_lat", "point_lng", "distance_km", "readings")

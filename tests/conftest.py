@@ -87,6 +87,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         v = v.replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)  # DuckDB's data frames hold days as timestamps
     return v
 
 

@@ -94,7 +94,12 @@ class VectorIndex:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    """One row per vector, each scaled by a power of two to about length 1.
+
+    That changes no cosine, and squares of very small or large numbers stay in range.
+    """
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:

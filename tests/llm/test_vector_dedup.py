@@ -57,3 +57,13 @@ def test_only_unusable_vectors_and_empty_table(spark):
     df = spark.createDataFrame([(1, None, 1), (1, None, 1), (None, [1.0], 1)], "vec_id long, embedding array<float>, label int")
     assert sorted(map(tuple, vector_groups(df).collect()), key=repr) == [(1, 0, 1, True), (1, 0, 1, True), (None, 0, None, True)]
     assert vector_groups(df.limit(0)).count() == 0
+
+
+def test_very_small_and_large_numbers(spark):
+    """Vectors link by their direction alone, also where squares leave the range of a double."""
+    rows = [(1, [0.0, 1e-200, 0.0]), (2, [0.0, 1e200, 1e190]), (3, [0.0, 3.0, 0.0]), (4, [5e-324, 0.0, 0.0]), (5, [1e308, 1e290, 0.0]),
+            (6, [1e-300, 1e-300, 1e-300]), (7, [0.0, 0.0, -2.0])]
+    found = vector_dedup.vector_groups(spark.createDataFrame([(i, v, 0) for i, v in rows],
+                                                             "vec_id long, embedding array<double>, label int"))
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {
+        1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}

@@ -22,6 +22,7 @@ _TAILS = r"(\|(?:start|message|end|im_start|im_end|endoftext)\|>|/?s>|/?INST\])"
 _PLAIN, _ESCAPED = rf"([<\[])(\\*){_TAILS}", rf"([<\[])\\(\\*){_TAILS}"
 _TURN = re.compile(r"<\|start\|>(.*?)<\|message\|>(.*?)<\|end\|>", re.DOTALL)
 SLICE_BYTES = 4 << 20
+LONG_BYTES, BLOCK_BYTES = 4 << 10, 1 << 20
 FORMATTED = "conv_id {id}, text string, loss_spans array<struct<start: long, end: long>>"
 
 
@@ -100,9 +101,20 @@ def assemble(talks: pa.ListArray, learn_from: str) -> tuple[pa.Array, pa.Array]:
 
 
 def _scatter(out: np.ndarray, starts: np.ndarray, lengths: np.ndarray, segment: pa.Array) -> None:
-    """Copy the strings of ``segment`` (or its only one, each time) to ``starts`` in ``out``."""
+    """Copy the strings of ``segment`` (or its only one, each time) to ``starts`` in ``out``.
+
+    Long strings are copied one by one. Short ones go together, by an index for
+    each byte, in blocks that keep these indices small.
+    """
     offsets = np.frombuffer(segment.buffers()[1], dtype=np.int32)[segment.offset:segment.offset + len(segment) + 1]
     data = np.frombuffer(segment.buffers()[2] or b"", dtype=np.uint8)
     source = np.broadcast_to(offsets[:-1], len(starts)).astype(np.int64)
-    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out[np.repeat(starts, lengths) + within] = data[np.repeat(source, lengths) + within]
+    long = lengths > LONG_BYTES
+    for to, at, size in zip(starts[long], source[long], lengths[long]):
+        out[to:to + size] = data[at:at + size]
+    short = np.flatnonzero(~long)
+    blocks = np.cumsum(lengths[short]) // BLOCK_BYTES
+    for rows in np.split(short, np.flatnonzero(np.diff(blocks)) + 1):
+        sizes = lengths[rows]
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        out[np.repeat(starts[rows], sizes) + within] = data[np.repeat(source[rows], sizes) + within]

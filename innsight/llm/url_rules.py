@@ -15,6 +15,7 @@ from innsight.llm.components import connected_components
 from innsight.llm.text import ascii_lower, free_name
 
 ALLOW, BLOCK = "allow", "block"
+SALTS = 16
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
 
 
@@ -53,22 +54,32 @@ def with_rule(urls: DataFrame, rules: DataFrame, host: str, path: str, into: str
     """``urls`` with ``into``: the longest rule that fits, a struct of ``rule`` and ``verdict``, or null.
 
     A rule fits its host and all subdomains, if the path starts with the
-    rule's. Rules are first gathered per distinct host, so each url meets them
-    in one row. Of equally long rules, the one that allows wins.
+    rule's. A path is cut to each length that the host's rules have, and what
+    is left is looked up, so a host may have any number of rules. Rules for
+    whole domains fit a large part of all urls; they are dealt over salts. Of
+    equally long rules, the one that allows wins.
     """
     labels = F.split("h", r"\.")
     count = F.size(labels)
     ends = F.transform(F.sequence(F.lit(1), count), lambda k: F.array_join(F.slice(labels, k, count), "."))
-    key = free_name(urls, "_key")
-    hosts = urls.select(F.col(host).alias("h")).distinct().select("h", F.explode(ends).alias("host"))
-    rule = F.struct((F.length("host") + F.length("path")).alias("length"), (F.col("verdict") == ALLOW).alias("allows"),
-                    F.concat("host", "path").alias("rule"), "verdict", "path")
-    fitting = hosts.join(rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict"), "host") \
-        .groupBy(F.col("h").alias(key)).agg(F.collect_set(rule).alias(into))
-    best = F.array_max(F.filter(F.col(into), lambda r: F.startswith(F.col(path), r["path"])))
-    return (urls.join(fitting, F.col(host) == F.col(key), "left").drop(key)
-            .withColumn(into, best).withColumn(into, F.when(F.col(into).isNotNull(), F.struct(
-                F.col(into)["rule"].alias("rule"), F.col(into)["verdict"].alias("verdict")))))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    listed = (rules.groupBy(ascii_lower(F.col("host")).alias("host"), F.col("path").alias("start"))
+              .agg(F.bool_or(F.col("verdict") == ALLOW).alias("allows")))
+    lengths = listed.groupBy("host").agg(F.collect_set(F.length("start")).alias("lengths"))
+
+    addresses = urls.select(F.col(host).alias("h"), F.col(path).alias("p")).distinct()
+    tried = (addresses.select("h", "p", F.pmod(F.hash("p"), F.lit(SALTS)).alias("salt"), F.explode(ends).alias("host"))
+             .join(lengths.select("*", salts), ["host", "salt"])
+             .select("h", "p", "salt", "host", F.explode("lengths").alias("n")).where(F.length("p") >= F.col("n"))
+             .select("h", "p", "salt", "host", F.left("p", F.col("n")).alias("start")))
+    rule = F.struct((F.length("host") + F.length("start")).alias("length"), "allows", F.concat("host", "start").alias("rule"))
+    own_host, own_path = free_name(urls, "_h"), free_name(urls, "_p")
+    best = (tried.join(listed.select("*", salts), ["host", "start", "salt"])
+            .groupBy(F.col("h").alias(own_host), F.col("p").alias(own_path)).agg(F.max(rule).alias("best"))
+            .select(own_host, own_path, F.struct("best.rule", F.when(F.col("best.allows"), ALLOW).otherwise(BLOCK)
+                                                 .alias("verdict")).alias(into)))
+    return (urls.join(best, (F.col(host) == F.col(own_host)) & (F.col(path) == F.col(own_path)), "left")
+            .drop(own_host, own_path))
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, aliases: DataFrame, url_col: str = "url",

@@ -1,5 +1,7 @@
 """Chat formatting: exact round trips and loss spans. All turns are made up for the test."""
 
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -46,3 +48,31 @@ def test_conversations_with_odd_rows(turns):
 
 def test_empty_table(turns):
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_spans_and_texts_equal_a_plain_version():
+    talks = [[("user", "a\n</s>"), ("assistant", "é😀 ok"), ("assistant", "")], [], [("assistant", "x" * 9000), ("user", "y" * 5000)]]
+    text, spans = [], []
+    for talk in talks:
+        made, found = "", []
+        for role, said in talk:
+            made += f"<|start|>{role}<|message|>"
+            said = said.replace("</s>", "<\\/s>")
+            if role == "assistant":
+                found.append({"start": len(made), "end": len(made) + len(said)})
+            made += f"{said}<|end|>"
+        text.append(made)
+        spans.append(found)
+    rows = [[{"turn": i, "role": r, "text": t} for i, (r, t) in enumerate(talk)] for talk in talks]
+    found = chat.assemble(pa.array(rows, TYPE), "assistant")
+    assert [f.to_pylist() for f in found] == [text, spans]
+
+
+@pytest.mark.parametrize("turns, size", [(1, 50_000_000), (20_000, 2_500)])
+def test_memory_stays_near_the_size_of_the_text(turns, size):
+    talk = pa.array([[{"turn": i, "role": "assistant", "text": "x" * size} for i in range(turns)]], TYPE)
+    tracemalloc.start()
+    text, _ = chat.assemble(talk, "assistant")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(text[0].as_py()) > turns * size and peak < 2.5 * turns * size

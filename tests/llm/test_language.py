@@ -1,6 +1,7 @@
 """Language identification: n-grams, filters, and accuracy on texts not learned from."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +60,21 @@ def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "text string, lang string")
     docs = spark.createDataFrame([("some text",)], "text string")
     assert identify_languages(docs, learn_languages(none)).first()["language"] == ("und", 0.0)
+
+
+def test_filters_equal_plain_sets_of_n_grams(spark, model):
+    def grams(text):
+        seen = " " + "".join(c.lower() if c.isalpha() else " " for c in text) + " "
+        raw = seen.encode()
+        return [raw[i:i + 4] for i in range(len(raw) - 3) if b"  " not in raw[i:i + 4]]
+
+    rng = random.Random(3)
+    counts = {lang: Counter(g for _ in range(50) for g in grams(" ".join(rng.choices(WORDS[lang], k=20)))) for lang in WORDS}
+    share = {lang: {g: n / c.total() for g, n in c.items()} for lang, c in counts.items()}
+    usual = {lang: {g for g, s in own.items() if s >= 2e-5 and s >= 0.05 * max(o.get(g, 0) for o in share.values())}
+             for lang, own in share.items()}
+    texts = [" ".join(rng.choices(WORDS["aa"] + WORDS["bb"] + WORDS["cc"] + ["xyzzy"], k=9)) for _ in range(200)]
+    total, known = model.known(pa.array(texts))
+    plain = [[sum(g in usual[lang] for g in grams(t)) for lang in model.languages] for t in texts]
+    assert total.tolist() == [len(grams(t)) for t in texts]
+    assert known == pytest.approx(np.array(plain), abs=0.1)

@@ -1,8 +1,11 @@
 """Main text of pages: what belongs to an article and what surrounds it. All pages are made up for the test."""
 
+import html
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from innsight.llm.main_text import best_container, extract_main_text, text_at, text_blocks
 
@@ -51,6 +54,17 @@ def test_article_spread_over_containers():
     assert read(f"<body><h1>Title</h1>{menu}<div class=body><p>{LONG}</p></div></body>") == f"Title\n{LONG}"
 
 
+BLOCK = st.lists(st.sampled_from(["a", "<b>", "&amp;", "é", "x > y", '"', "nav", "  ", "\n", "\xa0", "😀"]), max_size=9).map(" ".join)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["p", "h2", "blockquote", "div", "li", "pre"]), BLOCK), max_size=8))
+def test_written_articles_are_read_back(blocks):
+    article = "".join(f"<{tag}>{html.escape(text)}</{tag}>" for tag, text in [("p", LONG), *blocks])
+    expected = [" ".join(text.split()) for _, text in [("p", LONG), *blocks]]
+    assert read(page(f"<article>{article}</article>")) == "\n".join(t for t in expected if t)
+
+
 def test_many_unclosed_elements_take_seconds():
     started = time.process_time()
     assert read("<div>" * 100_000 + "</span>" * 100_000 + "deep" + "<b>" * 100_000 + "</i>" * 100_000) == "deep"

@@ -1,9 +1,13 @@
 """Mixing: targets by hand, shares and budget of the mix."""
 
+import math
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.llm.mixing import mix, mixed, repeating_weights, target_sizes
+from innsight.llm.mixing import TICKS, mix, mixed, repeating_weights, target_sizes
+from innsight.llm.text import row_hash
 
 
 def targets(spark, sizes, weights, share, rounds=2):
@@ -78,3 +82,28 @@ def test_column_named_like_the_result_is_replaced(spark, docs):
     found = mix(named, F.lit(3), (5, 2, 1), 1.5)
     assert found.columns == named.columns and found.schema["mix"].dataType.typeName() == "struct"
     assert found.count() == docs.count()
+
+
+def test_mix_equals_a_plain_queue(spark):
+    docs = spark.range(300).select("id", F.when(F.col("id") % 10 > 0, F.concat(F.lit("s"), F.col("id") % 10 % 4)).alias("source"),
+                                   (F.col("id") * 37 % 90).alias("size"))
+    found = {r["id"]: r["mix"] for r in mix(docs, F.col("size"), (5, 2, 1), 1.5).collect()}
+    queues = {}
+    for r in docs.withColumn("ticket", F.xxhash64(F.lit(0), row_hash(docs))).collect():
+        queues.setdefault(r["source"], []).append((r["ticket"] % 2 ** 64, r["id"], r["size"]))
+    copies = []
+    for queue in queues.values():
+        sent, target = 0, found[queue[0][1]]["target"]
+        for _ in range(2):
+            for _, doc, size in sorted(queue):
+                sent += size
+                copies.append((math.ceil(sent / target * TICKS * (1 - 1e-12)), sent / target, doc, size))
+    budget, total, times = 1.5 * sum(size for *_, size in copies) / 2, 0, {doc: [] for doc in found}
+    for _, step in groupby(sorted(copies), key=lambda c: c[0]):
+        step = list(step)
+        total += sum(size for *_, size in step)
+        if total > budget * (1 + 1e-12):
+            break
+        for _, time, doc, _ in step:
+            times[doc].append(time)
+    assert {doc: m["times"] for doc, m in found.items()} == {doc: pytest.approx(t) for doc, t in times.items()}

@@ -105,3 +105,16 @@ def test_one_class_or_no_labels_score_nothing(spark):
     for labels in ([], [(1, 0), (2, 0)]):
         model = learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert model.net is None and {r["score"] for r in score_toxicity(docs, model).collect()} == {0.0}
+
+
+def test_scores_equal_a_plain_forward_pass():
+    rng = np.random.default_rng(2)
+    net = TextNet(rng.normal(size=PAD))
+    for made in ["one two three two", "", "four", "a b c d e f g"]:
+        features, first = hashed_words(pa.array([made]))
+        none = np.zeros(net.embedding.shape[1])
+        words = [none, *[sum(net.embedding[h] for h in word) for word in features], none, none]
+        pooled = [max(sum(f[k, n] @ words[i + k] for k in range(len(f))) for i in range(len(features) + 1))
+                  for f in net.filters for n in range(f.shape[1])]
+        score = sum(o * max(0, p + b) for o, p, b in zip(net.out, pooled, net.bias)) + net.level[0]
+        assert net.raw(features, first)[0] == pytest.approx(score, rel=1e-4, abs=1e-5)

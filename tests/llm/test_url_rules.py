@@ -1,5 +1,7 @@
 """Url rules: parsing, the longest rule, and blocks that reach other addresses."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,31 @@ def test_column_named_like_the_result_is_replaced(spark, rules):
     none = spark.createDataFrame([], "url string, alias string")
     found = url_rules.judge_urls(urls, rules, none)
     assert found.columns == urls.columns and found.first()["judged"]["verdict"] == "block"
+
+
+def test_rules_equal_a_plain_loop(spark):
+    rng = random.Random(5)
+    hosts = ["net", "a.net", "b.a.net", "ba.net", "org", "a.org"]
+    paths = ["/" + "".join(rng.choices("ab/é", k=rng.randint(0, 5))) for _ in range(60)] + [""]
+    listed = [(rng.choice(hosts).upper(), rng.choice(paths), rng.choice(["allow", "block"])) for _ in range(60)]
+    urls = {f"http://{h}{p}" for h in hosts for p in paths}
+
+    def plain(url):
+        host, slash, path = url.removeprefix("http://").partition("/")
+        fits = [(len(h + p), v == "allow", h.lower() + p, v) for h, p, v in listed
+                if f".{host}".endswith(f".{h.lower()}") and (slash + path).startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    judged = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                                  spark.createDataFrame(listed, "host string, path string, verdict string"),
+                                  spark.createDataFrame([], "url string, alias string"))
+    found = {r["url"]: (r["judged"]["rule"], r["judged"]["verdict"]) for r in judged.collect()}
+    assert found == {u: plain(u) for u in urls}
+
+
+def test_a_host_with_very_many_rules(spark):
+    rules = spark.range(200_000).select(F.lit("a.com").alias("host"), F.concat(F.lit("/"), F.col("id") * 2, F.lit("/")).alias("path"),
+                                        F.lit("block").alias("verdict"))
+    urls = spark.range(20_000).select(F.concat(F.lit("http://www.a.com/"), "id", F.lit("/x")).alias("url"))
+    judged = url_rules.judge_urls(urls, rules, spark.createDataFrame([], "url string, alias string"))
+    assert judged.where("judged.verdict = 'block'").count() == 10_000

@@ -67,12 +67,11 @@ def counts_per_month(bookings: DataFrame, stats: DataFrame, keys: list[str]) ->
     return clean.groupBy(*keys).agg(F.sum("bookings").alias("bookings"))
 
 
-def counted_stays(bookings: DataFrame, stats: DataFrame) -> DataFrame:
-    """Clean bookings as one row per ``hotel_id, srch_ci, srch_co``, with the number of
+def counted_stays(bookings: DataFrame) -> DataFrame:
+    """One row per ``hotel_id, srch_ci, srch_co`` of the bookings with a hotel, with the number of
     ``bookings`` and the sum of their ``srch_children_cnt`` (null if all are null)."""
-    stays = (bookings.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", "srch_ci", "srch_co")
-             .agg(F.count(F.lit(1)).alias("bookings"), F.sum("srch_children_cnt").alias("srch_children_cnt")))
-    return stays.join(stats.select("hotel_id"), "hotel_id")
+    return (bookings.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id", "srch_ci", "srch_co")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("srch_children_cnt").alias("srch_children_cnt")))
 
 
 def narrow(df: DataFrame) -> DataFrame:

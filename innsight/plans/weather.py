@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from innsight.operators import weather as wx
 from innsight.operators.bookings import counted_stays, narrow
 from innsight.operators.nearest import measuring_points, nearest_points, on_globe
-from innsight.operators.occupancy import hotel_stats
+from innsight.operators.occupancy import stats_of_keys
 from innsight.plans.occupancy import clean_bookings_rows, hotel_messages
 from innsight.plans.tables import Tables
 from innsight.schemas import ENRICHED_BOOKING, HOTEL_WEATHER
@@ -91,15 +91,17 @@ def enriched_bookings(spark: SparkSession, folder: str, out: str | None = None)
     return read_avro(spark, out, schema=ENRICHED_BOOKING)
 
 
-def clean_stays(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean bookings counted per hotel and dates."""
-    b = Tables(spark, folder).bookings
-    return counted_stays(b, hotel_stats(b))
+def clean_stays(counted: DataFrame) -> DataFrame:
+    """Those of the bookings counted per hotel and dates whose hotel has stats."""
+    stats = stats_of_keys(counted.select("hotel_id", "srch_ci", "srch_co", F.col("bookings").alias("copies")))
+    return counted.join(stats.select("hotel_id"), "hotel_id")
 
 
-def enriched_stays(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean bookings counted per hotel and dates, then joined to the weather of the check-in day."""
-    return wx.enriched_counts(clean_stays(spark, folder), hotel_weather_rows(spark, folder))
+def enriched_stays(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
+    """Clean bookings counted per hotel and dates (``clean``, if at hand), joined to the weather of the check-in day."""
+    if clean is None:
+        clean = clean_stays(counted_stays(Tables(spark, folder).bookings))
+    return wx.enriched_counts(clean, hotel_weather_rows(spark, folder))
 
 
 def warm_day_checkins_by_city(spark: SparkSession, folder: str) -> DataFrame:

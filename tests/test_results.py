@@ -98,7 +98,7 @@ def test_baseline_and_temperature_reports_weigh_counted_stays(spark):
     b = bookings(spark, STAYS)
     hotels = spark.createDataFrame([(7, "2017-03-01", 4.0, "Rome", "Italy"), (7, "2017-03-02", 7.0, "Rome", "Italy")],
                                    "idPk long, weatherDate string, averageTemperature double, city string, country string")
-    enriched = wx.enriched_counts(bk.counted_stays(b, occ.hotel_stats(b)), hotels)
+    enriched = wx.enriched_counts(bk.counted_stays(b).join(occ.hotel_stats(b), "hotel_id"), hotels)
     assert found(wx.warm_day_checkins_by_city(enriched)) == [("Rome", "2017-03-01", 3, 4.0), ("Rome", "2017-03-02", 1, 7.0)]
     assert found(wx.checkins_by_temperature_band(enriched)) == [("Italy", 0.0, 3, 4.0), ("Italy", 5.0, 1, 7.0)]
     row = st.stay_baseline(enriched).first()

@@ -23,9 +23,9 @@ from innsight.session import checkpoint_root
 class Topic:
     """Where a topic lives: a Kafka topic on ``servers``, or a folder of record files.
 
-    ``files`` narrows a folder to the record files whose names match the glob,
-    for a topic kept as one file beside other tables. Messages published to a
-    folder are dealt over ``partitions``.
+    ``files`` narrows a folder to the record files, or folders of them, whose
+    names match the glob, for a topic kept as one table beside others. Messages
+    published to a folder are dealt over ``partitions``.
     """
 
     name: str
@@ -39,6 +39,11 @@ class Topic:
         return self.servers is not None
 
 
+def _records_at(topic: Topic) -> str:
+    """Where the record files are: a pattern if ``files`` is set, as file streams take a lone file only that way."""
+    return f"{topic.path.rstrip('/')}/{{{topic.files}}}" if topic.files else topic.path
+
+
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """All messages of the topic from the earliest offset, as a bounded table."""
     if topic.is_kafka:
@@ -48,10 +53,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
                 .option("startingOffsets", "earliest")
                 .option("endingOffsets", "latest")
                 .load())
-    reader = spark.read.schema(MESSAGE_RECORD)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
-    return reader.parquet(topic.path)
+    return spark.read.schema(MESSAGE_RECORD).parquet(_records_at(topic))
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
@@ -69,11 +71,9 @@ def read_topic_stream(spark: SparkSession, topic: Topic, max_per_trigger: int |
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
     reader = spark.readStream.schema(MESSAGE_RECORD)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(topic.path)
+    return reader.parquet(_records_at(topic))
 
 
 def as_records(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 
 from innsight.operators.stays import merged_profile
 from innsight.operators.weather import daily_weather, decode_hotels, hotel_weather
+from innsight.plans.streams import publish_daily_weather
+from innsight.plans.tables import Tables
 from innsight.schemas import DAILY_WEATHER, MESSAGE_RECORD, SEEDED_BOOKING
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
@@ -185,3 +188,22 @@ def test_running_hotel_join_picks_up_newer_daily_snapshot(spark, work, sf0001):
     want = hotel_weather(decode_hotels(first_hotels, keep=()), first_daily).unionByName(
         hotel_weather(decode_hotels(second_hotels, keep=()), second_daily))
     assert rows(sw.read_hotel_weather_batches(spark, f"{work}/hw")) == rows(want)
+
+
+def test_topic_beside_other_tables_is_a_file_or_a_folder(spark, work):
+    """Messages made up for the test, once as one file and once as a folder of several."""
+    records = spark.range(6).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.format_string('{"geoHash":"u%d","weather_date":"2017-08-01","temperature":5}', "id").cast("binary").alias("value"),
+        F.lit("weather").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    records.repartition(3).write.parquet(f"{work}/folder/weather_feed.parquet")
+    records.coalesce(1).write.parquet(f"{work}/one")
+    part = next(f for f in _files(f"{work}/one".removeprefix("file:")))
+    os.makedirs(f"{work}/file".removeprefix("file:"))
+    shutil.copy(part, f"{work}/file/weather_feed.parquet".removeprefix("file:"))
+    for name in ("folder", "file"):
+        spark.range(3).write.parquet(f"{work}/{name}/other.parquet")
+        assert read_topic(spark, Tables(spark, f"{work}/{name}").weather_topic).count() == 6
+        published = publish_daily_weather(spark, f"{work}/{name}")
+        assert sorted(r["geoHash"] for r in published.collect()) == [f"u{k}" for k in range(6)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
 
 import pytest
@@ -213,6 +214,14 @@ def test_each_booking_carries_the_newest_baseline_saved_before_it(spark):
     assert rows(found, ["id", "saved", "durationSum", "short_stay_cnt"]) == sorted(want, key=repr)
 
 
+def test_booking_times_are_not_parsed_once_per_baseline_version(spark):
+    """The search through the versions holds no parsing of the booking's time."""
+    df = bookings(spark, *[(i, f"2016-0{1 + i}-02 10:00:00", "2017-01-01", "2017-01-02", 1) for i in range(5)])
+    plan = seeded_as_of(df, baseline_versions(df))._jdf.queryExecution().optimizedPlan().toString()
+    searches = re.findall(r"filter\(.*?lambdafunction\(\((.*?) <= (.*?)\), ", plan)
+    assert searches and all("date_time" not in part for search in searches for part in search)
+
+
 # ---- numbered topics ---------------------------------------------------------------
 
 def test_published_messages_continue_their_offsets(spark, work):

@@ -14,18 +14,26 @@ from innsight.functions.dates import OK, day_state, parse_day
 from innsight.schemas import BOOKING, NARROW_BOOKING
 
 
+# Number of keys that one hotel's bookings are dealt over when they meet its stats.
+SALTS = 16
+
+
 def clean_bookings(bookings: DataFrame, stats: DataFrame) -> DataFrame:
     """All 20 booking columns plus ``clean_hotel_id, idle_days, checkin_count,
     date_year, date_month`` for every booking whose hotel has stats.
 
-    Year and month are null when the check-in is missing or malformed. The
-    join is left to the optimizer; a hotel holding many bookings is split by
-    adaptive skew-join handling when the join shuffles.
+    Year and month are null when the check-in is missing or malformed. Each
+    hotel's stats are there once per salt, and its bookings are dealt over the
+    salts, so no task has to take all bookings of a busy hotel. Adaptive
+    skew-join handling alone leaves a hotel whole up to a fixed size.
     """
-    s = stats.select(F.col("hotel_id").alias("clean_hotel_id"), "idle_days", "checkin_count")
+    s = stats.select(F.col("hotel_id").alias("clean_hotel_id"), "idle_days", "checkin_count",
+                     F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    dealt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
     ci = parse_day("srch_ci")
     return (bookings.select(*[f.name for f in BOOKING.fields])
-            .join(s, F.col("hotel_id") == F.col("clean_hotel_id"), "inner")
+            .join(s, (F.col("hotel_id") == F.col("clean_hotel_id")) & (dealt == F.col("salt")), "inner")
+            .drop("salt")
             .withColumn("date_year", F.year(ci))
             .withColumn("date_month", F.month(ci)))
 

@@ -15,6 +15,7 @@ from innsight.operators import occupancy as occ
 from innsight.operators.expand import repeat_rows
 from innsight.plans.occupancy import read_clean_bookings, write_clean_bookings
 from innsight.schemas import BOOKING
+from innsight.streaming.runner import session_settings
 
 # Worked example: (hotel, check-in, check-out) in 2017; made up for the test.
 EXAMPLE = [
@@ -135,3 +136,16 @@ def test_idle_days_property_against_brute_force(spark):
         assert as_dict(occ.hotel_stats(bookings_df(spark, list(reversed(triples))))) == as_dict(brute_stats(b))
 
     check()
+
+
+def test_busy_hotels_bookings_are_dealt_over_tasks(spark):
+    """Bookings made up for the test: one hotel holds nearly all."""
+    made = spark.range(400).select("id", F.when(F.col("id") < 390, 1).otherwise(F.col("id")).alias("hotel_id"),
+                                   F.lit("2017-01-05").alias("srch_ci"), F.lit("2017-01-06").alias("srch_co"))
+    made = made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in BOOKING.fields])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        tasks = (bk.clean_bookings(made, occ.hotel_stats(made)).where("hotel_id = 1")
+                 .groupBy(F.spark_partition_id().alias("task")).count().collect())
+    assert sum(r["count"] for r in tasks) == 390
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 300

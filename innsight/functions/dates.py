@@ -8,15 +8,20 @@ is malformed and parses to null instead of failing the job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FORMAT = "yyyy-MM-dd"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 OK, MISSING, MALFORMED = "ok", "missing", "malformed"
 
 
 def parse_day(col: Column | str) -> Column:
-    """The date a ``yyyy-MM-dd`` string names; null when missing or malformed."""
-    return F.try_to_date(F.col(col) if isinstance(col, str) else col, DAY_FORMAT)
+    """The date a ``yyyy-MM-dd`` string names; null when missing or malformed.
+
+    A cast reads a day several times faster than a format does, but takes other
+    spellings too, so the spelling is checked first.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(DAY), c.try_cast("date"))
 
 
 def day_state(col: Column | str) -> Column:
@@ -38,4 +43,4 @@ def parse_utc_time(col: Column | str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` string read as an instant in UTC, whatever the session
     time zone; null when it does not read."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit(TIME_FORMAT + "X"))
+    return F.when(c.rlike(TIME), F.concat(c, F.lit("Z")).try_cast("timestamp"))

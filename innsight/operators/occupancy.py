@@ -19,10 +19,8 @@ hotel can hold a large share of all bookings. Instead:
    partial aggregation combines map-side, so a hot hotel is reduced before any
    shuffle. Repeated equal pairs are interchangeable: the first copy follows
    the previous key, every further copy follows an equal copy.
-2. A window per ``(hotel, check-in)`` orders the distinct check-outs of one
-   check-in day and gives each key its predecessor inside the day.
-3. A window per hotel over one summary row per distinct check-in day hands
-   each day the last check-out of the day before it.
+2. The days are read from their texts once per distinct key.
+3. A window per hotel hands each key the check-out of the key before it.
 
 Each window partition holds distinct date strings of one hotel, not bookings,
 so its size does not grow with the booking volume.
@@ -39,10 +37,9 @@ from innsight.operators.expand import repeat_rows
 HOTEL, CI, CO = "hotel_id", "srch_ci", "srch_co"
 
 
-def _gap(ci: Column, prev_co: Column) -> Column:
-    """Days from ``prev_co`` to ``ci``; 0 when unknown or negative."""
-    d = F.datediff(parse_day(ci), parse_day(prev_co))
-    return F.when(d > 0, d).otherwise(F.lit(0))
+def _gap(day: str, since: str) -> Column:
+    """Days from column ``since`` to column ``day``; 0 when unknown or negative."""
+    return F.greatest(F.datediff(day, since), F.lit(0))
 
 
 def _kept(ci: Column, co: Column) -> Column:
@@ -55,14 +52,6 @@ def counted_keys(bookings: DataFrame) -> DataFrame:
             .groupBy(HOTEL, CI, CO).agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _distinct_keys(counted: DataFrame) -> DataFrame:
-    """Counted keys with the check-out of the key before within the same check-in
-    day (null for the day's first key)."""
-    in_day = Window.partitionBy(HOTEL, CI).orderBy(F.col(CO).asc_nulls_first())
-    return (counted.withColumn("day_rank", F.row_number().over(in_day))
-            .withColumn("prev_in_day", F.lag(CO).over(in_day)))
-
-
 def hotel_stats(bookings: DataFrame) -> DataFrame:
     """``hotel_id, idle_days, checkin_count``: one row per hotel with a kept booking."""
     return stats_of_keys(counted_keys(bookings))
@@ -70,25 +59,13 @@ def hotel_stats(bookings: DataFrame) -> DataFrame:
 
 def stats_of_keys(counted: DataFrame) -> DataFrame:
     """:func:`hotel_stats` from distinct ``hotel_id, srch_ci, srch_co`` and their ``copies``."""
-    keys = _distinct_keys(counted)
-    ci, co, n = F.col(CI), F.col(CO), F.col("copies")
-    kept = _kept(ci, co)
-    # Gaps that do not depend on the previous day: later keys of the day and repeats.
-    inner = F.when(kept, F.when(F.col("day_rank") > 1, _gap(ci, F.col("prev_in_day"))).otherwise(0)
-                   + (n - 1) * _gap(ci, co)).otherwise(0)
-    per_day = (keys.groupBy(HOTEL, CI).agg(
-        F.sum(inner).alias("inner_gaps"),
-        F.max(F.when(F.col("day_rank") == 1, kept)).alias("first_kept"),
-        F.max(CO).alias("last_co"),
-        F.sum(F.when(kept, n).otherwise(0)).alias("kept_rows"),
-    ))
-    by_day = Window.partitionBy(HOTEL).orderBy(F.col(CI).asc_nulls_first())
-    first_gap = F.when(F.col("first_kept"), _gap(ci, F.lag("last_co").over(by_day))).otherwise(0)
-    return (per_day.withColumn("day_gaps", F.col("inner_gaps") + first_gap)
-            .groupBy(HOTEL)
-            .agg(F.sum("day_gaps").cast("long").alias("idle_days"),
-                 F.sum("kept_rows").cast("long").alias("checkin_count"))
-            .where(F.col("checkin_count") > 0))
+    return _gaps_of_keys(counted).groupBy(HOTEL).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    """Idle days and check-ins of :func:`gap_keys`."""
+    return [F.sum(F.col("first_gap") + (F.col("copies") - 1) * F.col("repeat_gap")).cast("long").alias("idle_days"),
+            F.sum("copies").cast("long").alias("checkin_count")]
 
 
 def gap_keys(bookings: DataFrame) -> DataFrame:
@@ -98,11 +75,16 @@ def gap_keys(bookings: DataFrame) -> DataFrame:
 
     The window holds a hotel's distinct pairs of dates, however many bookings it has.
     """
+    return _gaps_of_keys(counted_keys(bookings))
+
+
+def _gaps_of_keys(counted: DataFrame) -> DataFrame:
     in_hotel = Window.partitionBy(HOTEL).orderBy(F.col(CI).asc_nulls_first(), F.col(CO).asc_nulls_first())
-    return (counted_keys(bookings).withColumn("prev_checkout", F.lag(CO).over(in_hotel))
+    return (counted.withColumns({"ci_day": parse_day(CI), "co_day": parse_day(CO)})
+            .withColumns({"prev_checkout": F.lag(CO).over(in_hotel), "prev_day": F.lag("co_day").over(in_hotel)})
             .where(_kept(F.col(CI), F.col(CO)))
-            .withColumn("first_gap", _gap(F.col(CI), F.col("prev_checkout")).cast("int"))
-            .withColumn("repeat_gap", _gap(F.col(CI), F.col(CO)).cast("int")))
+            .withColumns({"first_gap": _gap("ci_day", "prev_day"), "repeat_gap": _gap("ci_day", "co_day")})
+            .drop("ci_day", "co_day", "prev_day"))
 
 
 def idle_gaps(bookings: DataFrame) -> DataFrame:
@@ -123,9 +105,7 @@ def idle_days_by_month(bookings: DataFrame) -> DataFrame:
     keys = gap_keys(bookings)
     day = parse_day(CI)
     return (keys.groupBy(HOTEL, F.year(day).alias("date_year"), F.month(day).alias("date_month"))
-            .agg(F.sum(F.col("first_gap") + (F.col("copies") - 1) * F.col("repeat_gap")).cast("long")
-                 .alias("idle_days"),
-                 F.sum("copies").cast("long").alias("checkin_count")))
+            .agg(*_totals()))
 
 
 def top_hotels(stats: DataFrame, k: int = 20) -> DataFrame:

@@ -26,6 +26,20 @@ def test_parse_day_is_strict(spark, text, expected):
     assert got == expected
 
 
+def test_days_and_times_read_as_by_their_formats_without_a_formatter(spark):
+    days = ["2017-02-28", "2017-02-28\n", " 2017-02-28", "2017-02-28 ", "2017-2-28", "2017-02-8 ", "2017-02-8T", "2017-02", "2017",
+            "0000-01-01", "0001-01-01", "9999-12-31", "2017-02-28T00", "+2017-02-28", "1900-02-29", "２017-02-28", "2017-00-10"]
+    times = [f"{d} {t}" for d in ("2017-03-12", "2017-02-30", "0000-01-01", "0001-01-01")
+             for t in ("02:30:00", "23:59:59", "24:00:00", "12:60:00", "12:00:60", "1:00:00", "12:00", "12:00:00.5", "12:00:00Z", "12:00:00 ")]
+    df = spark.createDataFrame([(t,) for t in days + times], "s string")
+    got = df.select("s", F.unix_date(parse_day("s")).alias("day"), F.unix_micros(parse_utc_time("s")).alias("time"),
+                    F.unix_date(F.try_to_date("s", "yyyy-MM-dd")).alias("day_by_format"),
+                    F.unix_micros(F.try_to_timestamp(F.concat("s", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))).alias("time_by_format")).collect()
+    assert [(r.s, r.day, r.time) for r in got] == [(r.s, r.day_by_format, r.time_by_format) for r in got]
+    plan = df.select(parse_day("s"), parse_utc_time("s"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower()
+
+
 def test_day_state(spark):
     df = spark.createDataFrame([("2017-01-01",), (None,), ("2017-02-30",)], "s string")
     assert [r.st for r in df.select(day_state("s").alias("st")).collect()] == ["ok", "missing", "malformed"]

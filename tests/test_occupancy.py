@@ -149,3 +149,10 @@ def test_busy_hotels_bookings_are_dealt_over_tasks(spark):
                  .groupBy(F.spark_partition_id().alias("task")).count().collect())
     assert sum(r["count"] for r in tasks) == 390
     assert len(tasks) > 2 and max(r["count"] for r in tasks) < 300
+
+
+def test_hotel_stats_read_each_day_once(spark):
+    rows = [(7, "2017-01-01", "2017-01-03"), (7, "2017-01-05", "2017-01-06"), (7, "2017-01-05", "2017-01-06"), (7, "2017-01-09", None)]
+    stats = occ.hotel_stats(spark.createDataFrame(rows, "hotel_id long, srch_ci string, srch_co string"))
+    assert [tuple(r) for r in stats.collect()] == [(7, 2, 3)]
+    assert stats._jdf.queryExecution().optimizedPlan().toString().upper().count("RLIKE") == 2

@@ -143,15 +143,26 @@ def nightly_occupancy(bookings: DataFrame, most_nights: int = 30) -> DataFrame:
     """Stays, rooms and guests per hotel and night, over stays of 1 to ``most_nights`` nights.
 
     A stay takes every night from check-in to the day before check-out; null
-    room and guest numbers add 0. Equal stays are added up before they are
-    spread over their nights, so a busy hotel stays small.
+    room and guest numbers add 0. Stays are added on the day they begin and
+    taken off on the day they end; running sums give the nights between. So no
+    task holds a row for every night of every stay, and a hotel's window has
+    one row per day at most.
     """
-    def total(*names: str) -> Column:
-        return F.sum(sum((F.coalesce(F.col(n), F.lit(0)) for n in names), F.lit(0))).cast("long")
-
-    dates = bookings.where(F.col("hotel_id").isNotNull()).withColumns({"ci": parse_day("srch_ci"), "co": parse_day("srch_co")})
-    stays = (dates.where(F.datediff("co", "ci").between(1, most_nights)).groupBy("hotel_id", "ci", "co")
-             .agg(F.count(F.lit(1)).alias("stays"), total("srch_rm_cnt").alias("rooms"),
-                  total("srch_adults_cnt", "srch_children_cnt").alias("guests")))
-    nights = stays.withColumn("night", F.explode(F.sequence("ci", F.date_sub("co", 1))))
-    return nights.groupBy("hotel_id", "night").agg(*[F.sum(c).alias(c) for c in ("stays", "rooms", "guests")])
+    def number(*names: str) -> Column:
+        return sum((F.coalesce(F.col(n), F.lit(0)) for n in names), F.lit(0)).cast("long")
+
+    counts = ["stays", "rooms", "guests"]
+    stays = (bookings.where(F.col("hotel_id").isNotNull())
+             .select("hotel_id", parse_day("srch_ci").alias("ci"), parse_day("srch_co").alias("co"), F.lit(1).cast("long").alias("stays"),
+                     number("srch_rm_cnt").alias("rooms"), number("srch_adults_cnt", "srch_children_cnt").alias("guests"))
+             .where(F.datediff("co", "ci").between(1, most_nights)))
+    begin = F.struct(F.col("ci").alias("day"), *counts)
+    end = F.struct(F.col("co").alias("day"), *[(-F.col(c)).alias(c) for c in counts])
+    changes = (stays.select("hotel_id", F.inline(F.array(begin, end))).groupBy("hotel_id", "day")
+               .agg(*[F.sum(c).alias(c) for c in counts]))
+    by_day = Window.partitionBy("hotel_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select("hotel_id", "day", F.lead("day").over(by_day).alias("next"),
+                            *[F.sum(c).over(so_far).alias(c) for c in counts])
+    return levels.where(F.col("stays") > 0).select(
+        "hotel_id", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("night"), *counts)

@@ -156,3 +156,17 @@ def test_hotel_stats_read_each_day_once(spark):
     stats = occ.hotel_stats(spark.createDataFrame(rows, "hotel_id long, srch_ci string, srch_co string"))
     assert [tuple(r) for r in stats.collect()] == [(7, 2, 3)]
     assert stats._jdf.queryExecution().optimizedPlan().toString().upper().count("RLIKE") == 2
+
+
+def test_nights_are_not_spread_out_before_they_are_added_up(spark):
+    rows = [(7, "2017-01-01", "2017-01-31", 1, 2, None), (7, "2017-01-01", "2017-01-03", 2, 1, 1), (7, "2017-01-03", "2017-01-04", None, 3, 0),
+            (7, "2017-02-10", "2017-02-11", 1, 1, 1), (7, "2017-02-11", "2017-02-11", 1, 1, 1), (7, "2017-03-01", "2017-04-01", 1, 1, 1),
+            (8, "2017-01-02", "2017-01-03", 1, 1, 0), (8, None, "2017-01-03", 1, 1, 0), (None, "2017-01-02", "2017-01-03", 1, 1, 0)]
+    stays = spark.createDataFrame(rows, "hotel_id long, srch_ci string, srch_co string, srch_rm_cnt int, srch_adults_cnt int, srch_children_cnt int")
+    nights = occ.nightly_occupancy(stays)
+    found = {(r["hotel_id"], str(r["night"])): (r["stays"], r["rooms"], r["guests"]) for r in nights.collect()}
+    january = {(7, f"2017-01-{d:02d}"): (1, 1, 2) for d in range(4, 31)}
+    assert found == january | {(7, "2017-01-01"): (2, 3, 4), (7, "2017-01-02"): (2, 3, 4), (7, "2017-01-03"): (2, 1, 5),
+                               (7, "2017-02-10"): (1, 1, 2), (8, "2017-01-02"): (1, 1, 1)}
+    plan = nights._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Aggregate")  # the plan's last steps come first

@@ -170,10 +170,9 @@ def start_booking_windows(spark: SparkSession, bookings: DataFrame, checkpoint:
 
 
 def read_booking_windows(spark: SparkSession, log: str) -> DataFrame:
-    """The newest counts of every hotel and window."""
+    """The newest counts of every hotel and window: the highest, as counts only grow."""
     keys = ["hotel_id", "window_start", "window_end"]
-    newest = F.max_by(F.struct(*COUNT_COLS), "batch_id").alias("newest")
-    return BatchLog(log).read(spark, BOOKING_WINDOW).groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    return BatchLog(log).read(spark, BOOKING_WINDOW).groupBy(*keys).agg(*[F.max(c).alias(c) for c in COUNT_COLS])
 
 
 class ArrivalProfileSink:

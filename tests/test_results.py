@@ -16,6 +16,7 @@ from innsight.operators import weather as wx
 from innsight.plans import occupancy, stays, weather
 from innsight.plans.ticks import TickRun
 from innsight.schemas import BOOKING
+from innsight.sources.batch_log import BatchLog
 from innsight.sources.catalog import drop_table, save_bucketed
 from innsight.sources.files import AVRO
 from innsight.sources.snapshots import SnapshotSink, read_newest_snapshot
@@ -150,6 +151,15 @@ def test_booking_windows_as_a_stream(spark, work):
     assert found(counts) == found(st.counts_by_booking_window(rows))
 
 
+def test_newest_booking_windows_are_found_without_sorting(spark, work):
+    start, end = dt.datetime(2017, 1, 1, 10), dt.datetime(2017, 1, 1, 10, 10)
+    for batch_id, counts in enumerate([(0, 1, 0, 0, 0), (0, 1, 2, 0, 0)]):
+        BatchLog(f"{work}/log")(spark.createDataFrame([(7, start, end, *counts)], ss.BOOKING_WINDOW), batch_id)
+    newest = ss.read_booking_windows(spark, f"{work}/log")
+    assert found(newest.select(*st.COUNT_COLS)) == [(0, 1, 2, 0, 0)]
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tick_sums_from_text_files(spark, work):
     start = 1_488_360_600_000
     deliveries = ([f"{start},A,0.1", f"{start + 1},B,0.2", "", f"{start + 10_000},A,5", "922337203685477599,A,1.0"],
